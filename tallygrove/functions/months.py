@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygrove.functions.names import text_array
+
 # English month abbreviations in calendar order.
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -29,4 +31,4 @@ def parse_month(text: Column) -> Column:
 
 def month_name(month_no: Column) -> Column:
     """``Jan`` to ``Dec`` for 1 to 12."""
-    return F.get(F.lit(list(MONTH_NAMES)), month_no - 1)
+    return F.get(text_array(MONTH_NAMES), month_no - 1)

@@ -1,7 +1,9 @@
-"""Column names that come from data, and so may hold dots, spaces or backticks."""
+"""Names and constants in SQL text. They may come from data, and so hold dots, spaces or quotes."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def named(name: str) -> Column:
-    """The top-level column called exactly ``name``."""
-    return F.col(identifier(name))
-
-
 def string_literal(text: str) -> str:
     """``text`` as a string constant in SQL text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"array({', '.join(map(string_literal, texts))})")

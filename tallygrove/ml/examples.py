@@ -1,4 +1,4 @@
-"""Labelled rows, split and stored once for any number of fits."""
+"""Labelled rows, split and prepared once for any number of fits."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.draws import DEFAULT_SEED
 from tallygrove.functions.numbers import all_finite, is_binary
+from tallygrove.ml.features import FEATURES, feature_preparation
 from tallygrove.operators.frequency import group_count
 from tallygrove.operators.sampling import assign_splits
 from tallygrove.storage import materialize
@@ -19,7 +20,7 @@ from tallygrove.storage import materialize
 SPLIT_WEIGHTS = {"train": 0.7, "test": 0.2997, "predict": 0.0003}
 
 # A fit runs a job per tree level. Below the first size a task is all overhead; above the second it is slow to retry.
-_FEWEST_ROWS_PER_TASK = 2_500
+_FEWEST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 # Declares both classes, so that MLlib needs no scan to count them and copes with rows of one class only.
@@ -28,31 +29,31 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with a ``key``, finite feature ``columns`` and a ``label`` of 0 or 1, each in one split."""
+    """What a classifier is fitted and measured on.
+
+    ``rows`` have a ``key``, finite feature ``columns``, a ``label`` of 0 or 1 and a ``split_name``, and ``sizes``
+    counts them by split. ``vectors`` holds the key, label and prepared features of the train split.
+    """
 
     rows: DataFrame
     key: str
     columns: tuple[str, ...]
     sizes: Mapping[str, int]
+    vectors: DataFrame
 
     def split(self, name: str) -> DataFrame:
         """The rows of one split."""
         return self.rows.where(F.col("split_name") == name)
 
-    def size_columns(self, *names: str) -> list[Column]:
-        """A constant column ``n_<name>`` with the size of each named split."""
-        return [F.lit(self.sizes[name]).cast("bigint").alias(f"n_{name}") for name in names]
-
-    @property
-    def train(self) -> DataFrame:
-        """The rows to fit on."""
-        return self.split("train")
-
     @property
     def test(self) -> DataFrame:
         """The rows to measure on."""
         return self.split("test")
 
+    def size_columns(self, *names: str) -> list[Column]:
+        """A constant column ``n_<name>`` with the size of each named split."""
+        return [F.lit(self.sizes[name]).cast("bigint").alias(f"n_{name}") for name in names]
+
 
 def prepare_examples(
     df: DataFrame,
@@ -62,19 +63,25 @@ def prepare_examples(
     weights: Mapping[str, float] = SPLIT_WEIGHTS,
     seed: int = DEFAULT_SEED,
 ) -> Examples:
-    """Keep the usable rows of ``df``, split them by key and store them in the shared folder.
+    """Keep the usable rows of ``df``, split them by key, and store the train vectors in the shared folder.
 
-    MLlib draws its samples per partition and in row order. The rows are therefore laid out by key, which makes a
+    MLlib draws its samples per partition and in row order. The vectors are therefore laid out by key, which makes a
     seeded fit independent of the order of the input and of which executors survive.
     """
     usable = df.where(all_finite(columns) & is_binary(F.col(label)))
     labelled = usable.select(key, *columns, F.col(label).cast("int").alias("label", metadata=_TWO_CLASSES))
     rows = assign_splits(labelled, key, weights, seed)
     sizes = dict.fromkeys(weights, 0) | dict(group_count(rows, "split_name").collect())
-    n_tasks = _task_count(sum(sizes.values()), df.sparkSession.sparkContext.defaultParallelism)
-    return Examples(materialize(rows.repartition(n_tasks, key).sortWithinPartitions(key)), key, tuple(columns), sizes)
+    if not sizes["train"]:
+        raise ValueError("The train split has no row with finite features and a label of 0 or 1")
+
+    n_tasks = tasks_per_fit(sizes["train"], df.sparkSession.sparkContext.defaultParallelism)
+    train = rows.where(F.col("split_name") == "train").repartition(n_tasks, key).sortWithinPartitions(key)
+    vectors = materialize(feature_preparation(columns).transform(train).select(key, "label", FEATURES))
+    return Examples(rows, key, tuple(columns), sizes, vectors)
 
 
-def _task_count(n_rows: int, n_cores: int) -> int:
+def tasks_per_fit(n_rows: int, n_cores: int) -> int:
+    """Into how many partitions to cut the rows of a fit that has ``n_cores`` to itself."""
     worth_a_task = math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)
-    return max(1, min(n_cores, worth_a_task), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    return max(min(n_cores, worth_a_task), math.ceil(n_rows / _MOST_ROWS_PER_TASK))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.frequency import group_count
-from tallygrove.operators.profiling import column_ranges, describe_columns, finite_values
+from tallygrove.operators.profiling import column_ranges, describe_columns, finite_values, number_columns
 from tallygrove.storage import materialize
 
 HISTOGRAM_BINS = 36
@@ -29,16 +29,16 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
     """
     if bins < 1:
         raise ValueError("A histogram needs at least one bin")
-    ranges = materialize(column_ranges(df, columns)).where("n > 0").withColumnRenamed("n", "_n_values")
+    ranges = _of_filled_columns(column_ranges(df, columns), columns).withColumnRenamed("n", "_n_values")
     low, span, bin_no = F.col("min_value"), F.col("max_value") - F.col("min_value"), F.col("bin_no")
 
     # Both broadcast tables are bounded by the arguments: one row per column, and one per column and bin.
-    values = finite_values(df, columns).join(F.broadcast(ranges), "column_name")
+    values = finite_values(df, columns).join(F.broadcast(ranges), "column_no")
     bin_of_value = F.when(span > 0, F.least(F.floor((F.col("value") - low) / span * bins), F.lit(bins - 1)))
-    counts = group_count(values, "column_name", bin_of_value.otherwise(0).cast("int").alias("bin_no"))
+    counts = group_count(values, "column_no", bin_of_value.otherwise(0).cast("int").alias("bin_no"))
     every_bin = ranges.withColumn("bin_no", _numbers_below(bins, span))
     n = F.zeroifnull("n")
-    return every_bin.join(F.broadcast(counts), ["column_name", "bin_no"], "left").select(
+    return every_bin.join(F.broadcast(counts), ["column_no", "bin_no"], "left").select(
         "column_name",
         "bin_no",
         (low + span * bin_no / bins).alias("low_edge"),
@@ -64,21 +64,21 @@ def kernel_density(
         raise ValueError("A density curve needs at least two points and a positive bandwidth")
     low, span, width = F.col("min_value"), F.col("max_value") - F.col("min_value"), F.col("bandwidth")
     chosen = F.col("stddev") * F.pow("n", -0.2) if bandwidth is None else F.lit(float(bandwidth))
-    stats = materialize(describe_columns(df, columns)).where("n > 0").withColumn("bandwidth", F.when(span > 0, chosen))
+    stats = _of_filled_columns(describe_columns(df, columns), columns).withColumn("bandwidth", F.when(span > 0, chosen))
     grid = stats.withColumn("point_no", _numbers_below(points, span))
     grid = grid.withColumn("grid_value", low + span * F.col("point_no") / (points - 1))
 
     # All broadcast tables are bounded by the arguments: one row per column, or one per column and point.
-    values = finite_values(df, columns).join(F.broadcast(stats.where(width > 0)), "column_name")
+    values = finite_values(df, columns).join(F.broadcast(stats.where(width > 0)), "column_no")
     cells = _cell_moments(values.withColumn("_scaled", (F.col("value") - low) / width))
     sums = (
-        cells.join(F.broadcast(grid), "column_name")
+        cells.join(F.broadcast(grid), "column_no")
         .withColumn("_z", (F.col("grid_value") - low) / width - F.col("_centre"))
-        .groupBy("column_name", "point_no")
+        .groupBy("column_no", "point_no")
         .agg(F.sum(_kernel_sum_of_cell()).alias("_kernel_sum"))
     )
     density = F.try_divide("_kernel_sum", F.col("n") * width * math.sqrt(2 * math.pi))
-    return grid.join(F.broadcast(sums), ["column_name", "point_no"], "left").select(
+    return grid.join(F.broadcast(sums), ["column_no", "point_no"], "left").select(
         "column_name",
         "point_no",
         "grid_value",
@@ -87,6 +87,11 @@ def kernel_density(
     )
 
 
+def _of_filled_columns(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The statistics of the columns that have values, computed once for their several uses."""
+    return materialize(number_columns(stats.where("n > 0"), columns))
+
+
 def _numbers_below(count: int, span: Column) -> Column:
     """A row for each of 0 to ``count - 1``; only for 0 where the column is constant."""
     return F.explode(F.sequence(F.lit(0), F.when(span > 0, count - 1).otherwise(0)))
@@ -97,7 +102,7 @@ def _cell_moments(values: DataFrame) -> DataFrame:
     centred = values.withColumn("_centre", F.rint(F.col("_scaled") * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH)
     weighted = centred.withColumn("_d", F.expr("_scaled - _centre")).withColumn("_weight", F.expr("exp(-_d * _d / 2)"))
     moments = [F.expr(f"sum(_weight{' * _d' * k}) AS _m{k}") for k in range(_SERIES_TERMS)]
-    return weighted.groupBy("column_name", "_centre").agg(*moments)
+    return weighted.groupBy("column_no", "_centre").agg(*moments)
 
 
 def _kernel_sum_of_cell() -> Column:

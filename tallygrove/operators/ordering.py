@@ -6,12 +6,13 @@ slices. Each slice is totalled in its own task, and only one row per slice is ne
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.operators.joins import lookup_join
+from tallygrove.session import shuffle_partitions
 from tallygrove.storage import materialize
 
 SLICE = "_slice"
@@ -26,10 +27,16 @@ def cut_into_slices(df: DataFrame, order: Sequence[Column | str], by: Sequence[s
     return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def sum_in_slice(amount: Column | str, order: Sequence[Column | str], by: Sequence[str] = ()) -> Column:
-    """The sum of ``amount`` from the start of the row's slice up to and including the row."""
+def sum_within_slices(
+    sliced: DataFrame, amounts: Mapping[str, Column | str], order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each amount's sum from the start of the row's slice through the row, under the name given for it.
+
+    Slices are dealt out to tasks in turn. Left to the window, they would be hashed, and some tasks would get several.
+    """
     so_far = Window.partitionBy(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(amount).over(so_far)
+    dealt = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    return dealt.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 
 def sum_before_slice(amount: Column | str, by: Sequence[str] = ()) -> Column:
@@ -48,14 +55,15 @@ def running_totals(
     """Add ``<amount>_so_far``, summed along ``order`` through each row, and ``<amount>_total`` for its group.
 
     ``order`` must have no ties within a group. Where the distribution of the rows is known, ``slices`` can give
-    each row's slice outright, which saves sampling, a shuffle and a checkpoint.
+    each row's slice as an integer, which saves sampling, a shuffle and a checkpoint.
     """
     sliced = materialize(cut_into_slices(df, order, by)) if slices is None else df.withColumn(SLICE, slices)
-    in_slice = {name: sum_in_slice(name, order, by) for name in amounts}
+    summed = sum_within_slices(sliced, {f"{name}_so_far": name for name in amounts}, order, by)
 
-    if slices is None and sliced.rdd.getNumPartitions() <= 1:
-        totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(SLICE, *by)) for name in amounts}
-        return sliced.withColumns(totals | {f"{name}_so_far": in_slice[name] for name in amounts}).drop(SLICE)
+    is_one_slice = slices is None and sliced.rdd.getNumPartitions() <= 1
+    if is_one_slice:
+        group = Window.partitionBy(SLICE, *by)
+        return summed.withColumns({f"{name}_total": F.sum(name).over(group) for name in amounts}).drop(SLICE)
 
     per_slice = sliced.groupBy(SLICE, *by).agg(*[F.sum(name).alias(name) for name in amounts])
     carried = per_slice.select(
@@ -65,8 +73,8 @@ def running_totals(
         *[F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in amounts],
     )
     return (
-        lookup_join(sliced, carried, [SLICE, *by], null_safe=True)
-        .withColumns({f"{name}_so_far": F.col(f"_before_{name}") + in_slice[name] for name in amounts})
+        lookup_join(summed, carried, [SLICE, *by], null_safe=True)
+        .withColumns({f"{name}_so_far": F.col(f"_before_{name}") + F.col(f"{name}_so_far") for name in amounts})
         .drop(SLICE, *[f"_before_{name}" for name in amounts])
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.functions.names import identifier, named, string_literal
+from tallygrove.functions.names import identifier, string_literal, text_array
 from tallygrove.functions.numbers import all_finite, finite_sql
 
 
@@ -82,10 +82,22 @@ def column_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The table in long form: ``keep``, ``column_name`` and ``value`` for every finite value of the columns."""
-    doubles = df.selectExpr(*keep, *[f"double({name}) AS {name}" for name in map(identifier, columns)])
-    values = doubles.unpivot(list(keep), [named(name) for name in columns], "column_name", "value")
-    return values.where(all_finite(["value"]))
+    """The table in long form: ``keep``, ``column_no`` and ``value`` for every finite value of the columns.
+
+    Columns go by their position in ``columns``, because grouping and joining on a number is twice as fast.
+    """
+    doubles = ", ".join(f"double({identifier(name)})" for name in columns)
+    return df.selectExpr(*keep, f"posexplode(array({doubles})) AS (column_no, value)").where(all_finite(["value"]))
+
+
+def name_columns(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
+    """Replace ``column_no`` with the name at that position of ``columns``."""
+    return df.withColumn("column_no", F.get(text_array(columns), "column_no")).withColumnRenamed("column_no", name)
+
+
+def number_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``column_no``, the position of ``column_name`` in ``columns``."""
+    return df.withColumn("column_no", (F.array_position(text_array(columns), F.col("column_name")) - 1).cast("int"))
 
 
 def _finite_or_null(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

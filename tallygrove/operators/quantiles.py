@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here a sketch first brackets each wanted
 quantile. Values outside the brackets only need counting, which happens before the shuffle, so about one value in
-fifty is sorted, and that across many tasks.
+a hundred is sorted, and that across many tasks.
 """
 
 from __future__ import annotations
@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from tallygrove.operators.frequency import group_count
 from tallygrove.operators.joins import lookup_join
 from tallygrove.operators.ordering import running_totals
-from tallygrove.operators.profiling import finite_values
+from tallygrove.operators.profiling import finite_values, name_columns
+from tallygrove.operators.sketches import QUANTILE_RANK_ERROR, sketched_quantiles
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # Tukey's rule: outliers lie more than this many interquartile ranges beyond a quartile.
 WHISKER = 1.5
 
-# The sketch misplaces a rank by at most n / accuracy. Brackets reach three times as far, which also takes in
-# both neighbours of an interpolated position once a group has more than 2 * accuracy values.
-_BRACKET_ACCURACY = 1000
-_BRACKET_REACH = 3 / _BRACKET_ACCURACY
+# A bracket reaches twice as far as the sketch can be off. In a group of the given size, the spare half is two values,
+# which takes in both neighbours of an interpolated position. Smaller groups are sorted whole.
+_BRACKET_REACH = 2 * QUANTILE_RANK_ERROR
+_FEWEST_TO_BRACKET = 2 / QUANTILE_RANK_ERROR
 
 
 def exact_quantiles(
@@ -35,69 +36,66 @@ def exact_quantiles(
 
     The quantile at p lies at position ``p * (n - 1)`` of the sorted values and is interpolated linearly.
     """
-    keys = [*by, "column_name"]
-    values = finite_values(df, columns, by)
-    ends = _bracket_ends(sorted(quantiles.values()))
-    brackets = values.groupBy(*keys).agg(
-        F.when(F.count("*") > 2 * _BRACKET_ACCURACY, F.percentile_approx("value", ends, _BRACKET_ACCURACY)).alias("_ends")
-    )
-    snapped = _attach(values, brackets, by).withColumn("_snapped", _snap_to_brackets(len(ends) // 2))
-    counts = group_count(snapped, *keys, "_snapped", F.signum(F.col("value") - F.col("_snapped")).alias("_moved"))
-    ranked = running_totals(counts, ["n"], ["_snapped", "_moved"], keys)
-    return ranked.groupBy(*keys).agg(
-        F.max("n_total").alias("n"), *[_interpolate(p).alias(name) for name, p in quantiles.items()]
-    )
+    return name_columns(_quantiles_of(finite_values(df, columns, by), quantiles, by), columns)
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), whisker: float = WHISKER) -> DataFrame:
     """Exact quartiles, the most extreme values within the fences, and the number of values outside them."""
-    values = _attach(finite_values(df, columns, by), exact_quantiles(df, columns, QUARTILES, by), by)
+    values = finite_values(df, columns, by)
+    fenced = _attach(values, _quantiles_of(values, QUARTILES, by), by)
     inside = F.when(_outlier_side(whisker).isNull(), F.col("value"))
-    return values.groupBy(*by, "column_name").agg(
+    stats = fenced.groupBy(*by, "column_no").agg(
         *[F.first(name).alias(name) for name in ("n", *QUARTILES)],
         F.min(inside).alias("whisker_low"),
         F.max(inside).alias("whisker_high"),
         F.count_if(inside.isNull()).alias("n_outliers"),
     )
+    return name_columns(stats, columns)
 
 
 def outliers(df: DataFrame, columns: Sequence[str], keep: Sequence[str], whisker: float = WHISKER) -> DataFrame:
     """Every ``value`` outside its column's fences, with the ``side`` (``low`` or ``high``) and its row's ``keep``."""
-    values = _attach(finite_values(df, columns, keep), exact_quantiles(df, columns, QUARTILES))
-    marked = values.select(*keep, "column_name", "value", _outlier_side(whisker).alias("side"))
-    return marked.where(F.col("side").isNotNull())
+    values = finite_values(df, columns, keep)
+    marked = _attach(values, _quantiles_of(values, QUARTILES)).select(*values.columns, _outlier_side(whisker).alias("side"))
+    return name_columns(marked.where(F.col("side").isNotNull()), columns)
 
 
-def sketched_box_stats(
-    df: DataFrame, columns: Sequence[str], accuracy: int = 2000, whisker: float = WHISKER
-) -> DataFrame:
-    """Box plot numbers with no sort: the quartiles are observed values within ``n / accuracy`` ranks of exact.
+def sketched_box_stats(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER) -> DataFrame:
+    """Box plot numbers with no sort: the quartiles are observed values whose ranks are within 0.1% of exact.
 
     ``n``, ``min_value``, ``max_value`` and, for those quartiles, ``n_outliers`` are exact.
     """
     values = finite_values(df, columns)
-    sketched = values.groupBy("column_name").agg(
-        F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("_found")
-    )
-    quartiles = sketched.select("column_name", *[F.get("_found", at).alias(name) for at, name in enumerate(QUARTILES)])
-    return (
-        _attach(values, quartiles)
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            *[F.first(name).alias(name) for name in QUARTILES],
-            F.max("value").alias("max_value"),
-            F.count(_outlier_side(whisker)).alias("n_outliers"),
-        )
+    sketched = sketched_quantiles(values, "value", list(QUARTILES.values()), ["column_no"])
+    quartiles = [F.get("quantiles", position).alias(name) for position, name in enumerate(QUARTILES)]
+    fenced = _attach(values, sketched.select("column_no", *quartiles))
+    stats = fenced.groupBy("column_no").agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("min_value"),
+        *[F.first(name).alias(name) for name in QUARTILES],
+        F.max("value").alias("max_value"),
+        F.count(_outlier_side(whisker)).alias("n_outliers"),
     )
+    return name_columns(stats, columns)
+
+
+def _quantiles_of(values: DataFrame, quantiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    keys = [*by, "column_no"]
+    ends = _bracket_ends(sorted(quantiles.values()))
+    sketched = sketched_quantiles(values, "value", ends, keys)
+    brackets = sketched.select(*keys, F.when(F.col("n") > _FEWEST_TO_BRACKET, F.col("quantiles")).alias("_ends"))
+    snapped = _attach(values, brackets, by).withColumn("_snapped", _snap_to_brackets(len(quantiles)))
+    counts = group_count(snapped, *keys, "_snapped", F.signum(F.col("value") - F.col("_snapped")).alias("_moved"))
+    ranked = running_totals(counts, ["n"], ["_snapped", "_moved"], keys)
+    found = [_interpolate(probability).alias(name) for name, probability in quantiles.items()]
+    return ranked.groupBy(*keys).agg(F.max("n_total").alias("n"), *found)
 
 
 def _attach(values: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each value the statistics of its column and group. Without groups they are one row per column."""
     if by:
-        return lookup_join(values, stats, [*by, "column_name"], null_safe=True)
-    return values.join(F.broadcast(stats), "column_name")
+        return lookup_join(values, stats, [*by, "column_no"], null_safe=True)
+    return values.join(F.broadcast(stats), "column_no")
 
 
 def _bracket_ends(probabilities: Sequence[float]) -> list[float]:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.draws import DEFAULT_SEED, uniform_draw
+from tallygrove.functions.names import text_array
 from tallygrove.operators.ordering import number_rows
 from tallygrove.session import shuffle_partitions
 
-# Slices reach partitions by hash, so it takes several to each for an even load.
+# Many short slices sort faster than one long one.
 _SLICES_PER_PARTITION = 32
 
 
@@ -28,7 +29,7 @@ def shuffle_rows(df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame
     """Add ``place``, the row's position from 1 in a random order. ``key`` must be unique."""
     n_slices = shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION
     drawn = df.withColumn("_draw", uniform_draw(F.col(key), seed))
-    return number_rows(drawn, ["_draw", key], slices=F.floor(F.col("_draw") * n_slices)).drop("_draw")
+    return number_rows(drawn, ["_draw", key], slices=(F.col("_draw") * n_slices).cast("int")).drop("_draw")
 
 
 def assign_splits(df: DataFrame, key: str, weights: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -39,4 +40,4 @@ def assign_splits(df: DataFrame, key: str, weights: Mapping[str, float], seed: i
     bounds = [float(so_far / sum(shares)) for so_far in accumulate(shares[:-1])]
     position = sum(((F.col("_draw") >= bound).cast("int") for bound in bounds), F.lit(0))
     drawn = df.withColumn("_draw", uniform_draw(F.col(key), seed))
-    return drawn.withColumn("split_name", F.get(F.lit(list(weights)), position)).drop("_draw")
+    return drawn.withColumn("split_name", F.get(text_array(weights), position)).drop("_draw")

@@ -1,9 +1,9 @@
-"""Approximate counting in one pass and fixed memory, for tables whose distinct values are too many to shuffle."""
+"""Approximate counts and quantiles in one pass and fixed memory, where distinct values are too many to shuffle."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# A KLL sketch (Karnin, Lang and Liberty 2016) of this size misplaces a quantile by about 0.015% of the values.
+# QUANTILE_RANK_ERROR is some seven times that, and can be taken as a bound.
+_QUANTILE_SKETCH_SIZE = 8000
+QUANTILE_RANK_ERROR = 0.001
+
 # A frequent-items sketch that tracks m items is off by at most this many N / m after N occurrences.
 _ERROR_PER_TRACKED_ITEM = 3.5
 
@@ -56,6 +61,23 @@ def frequent_items(df: DataFrame, column: str, min_share: float, tolerance: floa
     )
 
 
+def sketched_quantiles(df: DataFrame, column: str, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Per group, the number ``n`` of values in a column of finite doubles and the array of its ``quantiles``.
+
+    Each is an observed value whose rank is within :data:`QUANTILE_RANK_ERROR` of the one asked for. The sketch
+    holds a few thousand values exactly; beyond that it is randomised, and so differs a little from run to run.
+    """
+    lanes = df.withColumn("_lane", _lane()).groupBy(*by, "_lane")
+    sketches = lanes.agg(F.kll_sketch_agg_double(column, _QUANTILE_SKETCH_SIZE).alias("_sketch"))
+    merged = sketches.groupBy(*by).agg(F.kll_merge_agg_double("_sketch", _QUANTILE_SKETCH_SIZE).alias("_sketch"))
+    ranks = F.expr(f"array({', '.join(f'{float(p)!r}D' for p in probabilities)})")
+    return merged.select(
+        *by,
+        F.kll_sketch_get_n_double("_sketch").alias("n"),
+        F.kll_sketch_get_quantile_double("_sketch", ranks).alias("quantiles"),
+    )
+
+
 def _lane() -> Column:
     return F.spark_partition_id() % _MERGE_LANES
 

@@ -13,9 +13,11 @@ from tallygrove.operators.frequency import group_count
 def latest_versions(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the ``precedence`` columns of the row that is greatest in them, compared in order with null lowest.
 
-    This is an aggregate, so each task passes on one row per key, and it also runs on a stream.
+    This is an aggregate, so each task passes on one row per key, and it also runs on a stream. Spark sorts for
+    it, which is quicker on a leading hash than on ids that all begin alike.
     """
-    return df.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("_latest")).select(*keys, "_latest.*")
+    latest = df.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*precedence)).alias("_latest"))
+    return latest.select(*keys, "_latest.*")
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str], details: Sequence[str]) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import LABEL, SENSORS, read_table
+from tallygrove.functions.names import text_array
 from tallygrove.functions.numbers import all_finite
 from tallygrove.operators import roc
-from tallygrove.operators.profiling import finite_values
+from tallygrove.operators.profiling import finite_values, name_columns
 
 MAIN_SENSOR = "s01"
 
@@ -19,8 +20,8 @@ ALARM_THRESHOLDS = {"s01": 0.5, "s02": 0.4}
 
 
 def sensor_scores(readings: DataFrame) -> DataFrame:
-    """``label``, ``sensor`` and ``score`` for each finite sensor value."""
-    return finite_values(readings, SENSORS, keep=[LABEL]).toDF("label", "sensor", "score")
+    """``label``, the sensor's ``column_no`` and ``score`` for each finite sensor value."""
+    return finite_values(readings, SENSORS, keep=[LABEL]).toDF("label", "column_no", "score")
 
 
 def alarm_scores(readings: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
@@ -50,14 +51,15 @@ def binned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of the twelve sensors alone separates faults, as the exact area under its ROC curve."""
-    areas = roc.area_under_roc(sensor_scores(read_table(spark, data_dir, "fault_readings")), by=["sensor"])
-    sensors = spark.tvf.explode(F.lit(list(SENSORS))).toDF("sensor")
-    return sensors.join(areas, "sensor", "left").fillna(0, ["n_positive", "n_negative"])
+    areas = roc.area_under_roc(sensor_scores(read_table(spark, data_dir, "fault_readings")), by=["column_no"])
+    sensors = spark.tvf.posexplode(text_array(SENSORS)).toDF("column_no", "sensor")
+    return sensors.join(areas, "column_no", "left").drop("column_no").fillna(0, ["n_positive", "n_negative"])
 
 
 def best_alarm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sensor, the threshold at which an alarm on it is right most often."""
-    return roc.best_thresholds(sensor_scores(read_table(spark, data_dir, "fault_readings")), by=["sensor"])
+    best = roc.best_thresholds(sensor_scores(read_table(spark, data_dir, "fault_readings")), by=["column_no"])
+    return name_columns(best, SENSORS, "sensor")
 
 
 def alarm_accuracy_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:

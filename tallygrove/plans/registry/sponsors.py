@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import read_table
@@ -53,13 +53,14 @@ def subtract_pharma_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_non_pharma_sponsors_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's ten leading sponsors that are neither parent nor subsidiary, ignoring case, quotes and spacing.
 
-    Rows are counted by spelling first, so that a name is cleaned once rather than once per row.
+    Rows are counted by spelling first, so that a name is cleaned once rather than once per row. The cleaned name
+    comes out of a generator, or Spark would move the tests on it, and the cleaning with them, ahead of that count.
     """
     spellings = group_count(read_table(spark, data_dir, "trials"), "file_year", "sponsor")
-    counts = spellings.groupBy("file_year", clean_name("sponsor").alias("sponsor")).agg(F.sum("n").alias("n"))
-    names = read_table(spark, data_dir, "pharma").select(F.explode(F.array("company", "parent_company")).alias("name"))
-    companies = distinct_values(names.select(clean_name("name")), "sponsor")
-    others = counts.where(F.col("sponsor") != "").join(companies, "sponsor", "left_anti")
+    cleaned = spellings.withColumn("sponsor", _cleaned_names("sponsor")).where(F.col("sponsor") != "")
+    counts = cleaned.groupBy("file_year", "sponsor").agg(F.sum("n").alias("n"))
+    companies = read_table(spark, data_dir, "pharma").select(_cleaned_names("company", "parent_company"))
+    others = counts.join(distinct_values(companies, "sponsor"), "sponsor", "left_anti")
     return top_k(others, "sponsor", TOP_SPONSORS, by=["file_year"]).select("file_year", "place", "sponsor", "n")
 
 
@@ -75,3 +76,7 @@ def sponsor_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drug company with its ownership group, the group's size and the trial rows that the group sponsors."""
     return ownership_groups(read_table(spark, data_dir, "pharma"), read_table(spark, data_dir, "trials"))
+
+
+def _cleaned_names(*columns: str) -> Column:
+    return F.explode(F.array(*map(clean_name, columns)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.datasets import COMPLETED, PHARMA_FILE, REPORT_YEAR, TRIAL_FILE, Layout, table_location
 from tallygrove.functions.months import MONTH_NAMES, parse_month
+from tallygrove.functions.names import text_array
 from tallygrove.functions.quoting import csv_options
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
 from tallygrove.plans.reports.trial_report import all_answers
@@ -73,7 +74,7 @@ def report_from_catalog(
     database = Database.open(spark, database_name)
     trials = _register(database, "trials", trial_location, TRIAL_FILE)
     _register(database, "pharma", pharma_location, PHARMA_FILE)
-    months = spark.tvf.posexplode(F.lit(list(MONTH_NAMES))).selectExpr("col AS month_name", "pos + 1 AS month_no")
+    months = spark.tvf.posexplode(text_array(MONTH_NAMES)).selectExpr("col AS month_name", "pos + 1 AS month_no")
     database.rebuild_managed("months", "month_name string, month_no int", months)
 
     tag = F.lit(f"{year:04d}")

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and a way to keep it busy with several jobs at once."""
+"""The Spark session that the command line uses, and ways to keep all its cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,6 +31,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is stored in fewer pieces than there are cores. A larger one is left as it is."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], parallelism: int
 ) -> list[Result]:

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygrove.functions.names import text_array
 from tallygrove.functions.numbers import WIDENING_TYPES, narrowest_type
 from tallygrove.functions.quoting import csv_options, parse_fields
 from tallygrove.functions.text import is_blank, split_literal
 from tallygrove.operators.joins import lookup_join
+from tallygrove.session import use_all_cores
 from tallygrove.storage import is_parquet, stage
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line_text string"
@@ -76,8 +78,8 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def header_names(lines: DataFrame, separator: str, defaults: Sequence[str]) -> list[str]:
     """Column names from the first file's header, or ``defaults`` unless it names that many different fields."""
-    header = parse_lines(lines.orderBy("file_name", "line_no").limit(1), separator, defaults).collect()
-    names = [name for row in header for name in row if name]
+    header = lines.agg(F.min_by("line_text", F.struct("file_name", "line_no")).alias("line_text"))
+    names = [name for name in parse_lines(header, separator, defaults).collect()[0] if name]
     return names if len({name.lower() for name in names}) == len(defaults) else list(defaults)
 
 
@@ -86,7 +88,7 @@ def mark_headers(lines: DataFrame) -> DataFrame:
 
     Files of one delivery nearly always share their header, and then this takes no join however many they are.
     """
-    firsts = headers(lines)
+    firsts, lines = headers(lines), use_all_cores(lines)
     least, greatest = firsts.agg(F.min("line_text"), F.max("line_text")).collect()[0]
     if least == greatest:
         return lines.withColumn("is_header", F.col("line_text") == F.lit(least))
@@ -108,7 +110,7 @@ def lines_after_first(lines: DataFrame) -> DataFrame:
     """The lines that a CSV reader takes for records: all but the first and the blank ones, header repeats too."""
     firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     least, greatest = firsts.agg(F.min("line_no"), F.max("line_no")).collect()[0]
-    filled = lines.where(~is_blank("line_text"))
+    filled = use_all_cores(lines).where(~is_blank("line_text"))
     if least == greatest:
         return filled.where(F.col("line_no") != F.lit(least))
     return lookup_join(filled, firsts, ["file_name", "line_no"], "left_anti")
@@ -148,6 +150,6 @@ def infer_file_schemas(lines: DataFrame, separator: str) -> DataFrame:
         "file_name",
         "field_no",
         "column_name",
-        F.coalesce(F.get(F.lit(list(WIDENING_TYPES)), "_type"), F.lit("string")).alias("data_type"),
+        F.coalesce(F.get(text_array(WIDENING_TYPES), "_type"), F.lit("string")).alias("data_type"),
         F.zeroifnull("n_values").alias("n_values"),
     )
