@@ -17,7 +17,13 @@ TRIAL_FIELDS = ("id", *STUDY_DETAILS)
 COMPLETED = "Completed"
 REPORT_YEAR = 2021
 
-SENSORS = tuple(f"s{number:02d}" for number in range(1, 13))
+
+def sensor_names(count: int) -> tuple[str, ...]:
+    """The column names ``s01``, ``s02`` and so on for a machine with ``count`` sensors."""
+    return tuple(f"s{number:02d}" for number in range(1, count + 1))
+
+
+SENSORS = sensor_names(12)
 LABEL = "fault_detected"
 
 

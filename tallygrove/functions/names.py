@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,8 +15,8 @@ def identifier(name: str) -> str:
 
 
 def string_literal(text: str) -> str:
-    """``text`` as a string constant in SQL text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string constant in SQL text. Braces are escaped because Spark would expand ``${setting}``."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def text_array(texts: Iterable[str]) -> Column:

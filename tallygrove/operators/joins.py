@@ -41,6 +41,8 @@ class LookupTable:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how} join")
         on = list(on or self.keys)
+        if [rows.schema[name].dataType for name in on] != [self.table.schema[name].dataType for name in self.keys]:
+            raise TypeError(f"The columns {on} do not have the types of the keys {self.keys}")
         keys = [f"_key_{position}" for position in range(len(on))]
         table = self.table.withColumnsRenamed(dict(zip(self.keys, keys, strict=True)))
         pairs = [(F.col(left), F.col(right)) for left, right in zip(on, keys, strict=True)]
@@ -48,13 +50,9 @@ class LookupTable:
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), matches, how).drop(*keys)
 
-        frequent = rows.select(F.xxhash64(*on).alias("hash")).freqItems(["hash"], _HOT_KEY_SHARE).first()[0]
-        n_salts = shuffle_partitions(rows.sparkSession)
-        salt = F.when(_hashes_to(on, frequent), F.spark_partition_id() % n_salts).otherwise(0)
-        last_salt = F.when(_hashes_to(keys, frequent), n_salts - 1).otherwise(0)
-        copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
-        joined = rows.withColumn("_salt", salt).join(copies, [*matches, F.col("_salt") == F.col("_copy")], how)
-        return joined.drop(*keys, "_salt", "_copy")
+        placed_rows, placed_table = _place_around_hot_keys(rows, on, table, keys)
+        joined = placed_rows.join(placed_table.hint("merge"), [*matches, F.col("_row_task") == F.col("_task")], how)
+        return joined.drop(*keys, "_row_task", "_task")
 
 
 def lookup_join(
@@ -82,9 +80,29 @@ def distinct_values(listed: DataFrame, name: str) -> DataFrame:
     return listed.toDF(name).where(F.col(name).isNotNull()).distinct()
 
 
-def _hashes_to(columns: Sequence[str], hashes: Sequence[int]) -> Column:
-    listed = ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"xxhash64({', '.join(map(identifier, columns))}) IN ({listed})") if hashes else F.lit(False)
+def _place_around_hot_keys(
+    rows: DataFrame, on: Sequence[str], table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Shuffle both sides by the hash of their key, except for the thousand or fewer keys that are frequent in ``rows``.
+
+    A row with such a key goes by the number of the partition it comes from, which a retried task reproduces.
+    """
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    frequent = rows.select(F.xxhash64(*on).alias("hash")).freqItems(["hash"], _HOT_KEY_SHARE).first()[0]
+
+    def is_hot(columns: Sequence[str]) -> Column:
+        hashes = ", ".join(f"{value}L" for value in frequent) or "NULL"
+        return F.expr(f"xxhash64({', '.join(map(identifier, columns))}) IN ({hashes})")
+
+    def by_hash(columns: Sequence[str]) -> Column:
+        return F.pmod(F.hash(*columns), F.lit(n_tasks))
+
+    row_task = F.when(is_hot(on), F.spark_partition_id() % n_tasks).otherwise(by_hash(on))
+    tasks = F.when(is_hot(keys), F.sequence(F.lit(0), F.lit(n_tasks - 1))).otherwise(F.array(by_hash(keys)))
+    return (
+        rows.withColumn("_row_task", row_task).repartitionById(n_tasks, "_row_task"),
+        table.withColumn("_task", F.explode(tasks)).repartitionById(n_tasks, "_task"),
+    )
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A KLL sketch (Karnin, Lang and Liberty 2016) of this size misplaces a quantile by about 0.015% of the values.
-# QUANTILE_RANK_ERROR is some seven times that, and can be taken as a bound.
+# A KLL sketch (Karnin, Lang and Liberty 2016) of this size rarely misplaces a quantile by 0.02% of the values.
+# QUANTILE_RANK_ERROR is five times that, and can be taken as a bound.
 _QUANTILE_SKETCH_SIZE = 8000
 QUANTILE_RANK_ERROR = 0.001
 
@@ -52,7 +52,8 @@ def frequent_items(df: DataFrame, column: str, min_share: float, tolerance: floa
     lanes = values.groupBy("_lane").agg(
         F.expr(f"approx_top_k_accumulate(_value, {tracked})").alias("_sketch"), F.count("*").alias("n_total")
     )
-    merged = lanes.agg(
+    # Spark cannot combine zero sketches, which an aggregate without a key would ask of it in an empty task.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"), F.sum("n_total").alias("n_total")
     )
     leaders = merged.select(F.inline(F.expr(f"approx_top_k_estimate(_sketch, {most_reported})")), "n_total")

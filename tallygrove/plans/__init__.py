@@ -3,14 +3,3 @@
 A *named query* is a function of ``(spark, data_dir)`` that returns a DataFrame. Where SQL can state its result, a
 file of the same name in the neighbouring ``sql`` folder does so in DuckDB's dialect, and the tests compare the two.
 """
-
-from __future__ import annotations
-
-from collections.abc import Callable
-from importlib.resources import files
-
-
-def equivalent_sql(query: Callable) -> str | None:
-    """The SQL that states a named query's result, if it has any."""
-    path = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None

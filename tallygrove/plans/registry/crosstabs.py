@@ -19,8 +19,8 @@ def crosstab_types_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosstab_types_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-table of study types and snapshots with one count column named after each year found."""
-    return types_by_snapshot(read_table(spark, data_dir, "trials")).wide()
+    """The cross-table of study types and snapshots with a count column ``year_<year>`` for each year found."""
+    return types_by_snapshot(read_table(spark, data_dir, "trials")).wide("year_")
 
 
 def crosstab_listed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
 PIVOT (SELECT study_type, file_year, count(*) AS n FROM trials GROUP BY ALL)
-ON file_year USING max(n)
+ON 'year_' || file_year USING max(n)
 GROUP BY study_type

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.datasets import FAULT_FILE, LABEL, table_location
+from tallygrove.datasets import LABEL, SENSORS, table_location
 from tallygrove.functions.numbers import parse_double
 from tallygrove.operators.distributions import histograms, kernel_density
 from tallygrove.operators.frequency import category_shares
@@ -17,19 +19,20 @@ from tallygrove.sources.published import publish_tables
 from tallygrove.storage import scratch_folder, stage
 
 
-def profile_fault_files(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+def profile_fault_files(spark: SparkSession, location: str, sensors: Sequence[str] = SENSORS) -> dict[str, DataFrame]:
     """Profile the files, which are parsed once. Every field, the label too, is read as a decimal number.
 
     ``summary`` has each column's statistics, with ``n_missing`` for anything but a finite number. ``schema`` has its
     type and its nulls and NaNs. ``class_balance``, ``label_box``, ``label_histogram`` and ``label_density`` describe
     the label.
     """
-    fields = sensor_fields(record_lines(read_lines(spark, location)))
+    fields = sensor_fields(record_lines(read_lines(spark, location)), sensors)
     records = stage(fields.withColumn(LABEL, parse_double(F.col(LABEL))), "fault-records")
     n_rows = F.lit(records.count()).cast("bigint")
-    summary = describe_columns(records, FAULT_FILE.fields).withColumns({"n_rows": n_rows, "n_missing": n_rows - F.col("n")})
+    counts = [n_rows.alias("n_rows"), (n_rows - F.col("n")).alias("n_missing")]
+    stats = describe_columns(records, records.columns)
     return {
-        "summary": summary.select("column_name", "n_rows", "n_missing", "mean", "stddev", "min_value", "max_value"),
+        "summary": stats.select("column_name", *counts, "mean", "stddev", "min_value", "max_value"),
         "schema": missing_profile(records),
         "class_balance": category_shares(records, LABEL),
         "label_box": box_stats(records, [LABEL]),

@@ -8,16 +8,27 @@ import warnings
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallygrove.datasets import SCHEMAS, table_location
+from tallygrove.operators.joins import BROADCAST_LIMIT_SETTING
 from tallygrove.sources.delimited import LINE_SCHEMA
 
+# Nothing counts as small: no broadcasts, no merging of shuffle partitions, and several splits per file.
+LARGE_TABLE_PLANS = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1",
+}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -78,6 +89,18 @@ def arrow_table(tuples: Iterable[tuple], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in tuples], fields)
 
 
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Store rows as the named tables of a data folder."""
+    for name, tuples in tables.items():
+        pq.write_table(arrow_table(tuples, SCHEMAS[name]), table_location(str(folder), name), row_group_size=64)
+    return str(folder)
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """A table of a data folder, read without Spark."""
+    return pq.read_table(table_location(data_dir, name)).to_pylist()
+
+
 def zipped(*members: tuple[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """An archive of the given names and contents. A name may repeat."""
     buffer = io.BytesIO()
