@@ -12,6 +12,7 @@ from tallygrove.plans.reports.catalog_report import report_from_catalog
 from tallygrove.plans.reports.fault_classification import classify_fault_files, score_fault_files
 from tallygrove.plans.reports.fault_profile import profile_fault_files
 from tallygrove.plans.reports.reconciliation import reconcile
+from tallygrove.plans.reports.table_profile import profile_files
 from tallygrove.plans.reports.trial_report import report_from_archives, report_from_files
 from tallygrove.queries import named_queries
 from tallygrove.session import build_session
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job, output, n_shown = arguments.pop("job"), arguments.pop("output"), arguments.pop("rows")
-    spark = build_session(arguments.pop("master"))
+    spark = build_session(arguments.pop("master"), dict(setting.split("=", 1) for setting in arguments.pop("conf")))
     tables = job(spark, **arguments)
     if output:
         tables = publish_tables(spark, tables, output)
@@ -78,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="publish the tables as a new version of this folder")
     common.add_argument("--rows", type=int, default=20, help="rows to print of each table (default: %(default)s)")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     year = argparse.ArgumentParser(add_help=False)
     year.add_argument("--year", type=int, default=REPORT_YEAR, help="year to report on (default: %(default)s)")
     delivery = argparse.ArgumentParser(add_help=False, parents=[year])
@@ -102,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     add("report-archives", report_from_archives, year).add_argument("location", help="zip files")
     add("report-catalog", report_from_catalog, delivery).add_argument("--database", dest="database_name")
     add("reconcile", reconcile, delivery)
+    profile = add("profile", profile_files)
+    profile.add_argument("location", help="delimited files with a header")
+    profile.add_argument("--separator", default=",", help="field separator (default: a comma)")
     add("profile-faults", profile_fault_files, fault_files, sensors)
     classify = add("classify-faults", classify_fault_files, fault_files, model, sensors)
     classify.add_argument("--replace-model", action="store_true", help="allow replacing a saved model")

@@ -8,9 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.operators.frequency import group_count
-from tallygrove.operators.profiling import column_ranges, describe_columns, finite_values, number_columns
-from tallygrove.storage import materialize
+from tallygrove.operators.profiling import column_ranges, describe_columns, finite_values, name_columns, number_columns
 
 HISTOGRAM_BINS = 36
 DENSITY_POINTS = 101
@@ -29,22 +27,26 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
     """
     if bins < 1:
         raise ValueError("A histogram needs at least one bin")
-    ranges = _of_filled_columns(column_ranges(df, columns), columns).withColumnRenamed("n", "_n_values")
-    low, span, bin_no = F.col("min_value"), F.col("max_value") - F.col("min_value"), F.col("bin_no")
-
-    # Both broadcast tables are bounded by the arguments: one row per column, and one per column and bin.
-    values = finite_values(df, columns).join(F.broadcast(ranges), "column_no")
+    low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
     bin_of_value = F.when(span > 0, F.least(F.floor((F.col("value") - low) / span * bins), F.lit(bins - 1)))
-    counts = group_count(values, "column_no", bin_of_value.otherwise(0).cast("int").alias("bin_no"))
-    every_bin = ranges.withColumn("bin_no", _numbers_below(bins, span))
-    n = F.zeroifnull("n")
-    return every_bin.join(F.broadcast(counts), ["column_no", "bin_no"], "left").select(
+    filled_bins = (
+        _values_with(column_ranges(df, columns), df, columns)
+        .groupBy("column_no", bin_of_value.otherwise(0).cast("int").alias("bin_no"))
+        .agg(*_carried("low", "span"), F.count("*").alias("n"))
+    )
+    per_column = filled_bins.groupBy("column_no").agg(
+        *_carried("low", "span"),
+        F.sum("n").alias("n_values"),
+        F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("counts"),
+    )
+    n = F.zeroifnull(F.try_element_at("counts", bin_no))
+    return name_columns(per_column.withColumn("bin_no", _numbers_below(bins)), columns).select(
         "column_name",
         "bin_no",
         (low + span * bin_no / bins).alias("low_edge"),
         (low + span * (bin_no + 1) / bins).alias("high_edge"),
         n.alias("n"),
-        F.try_divide(n / F.col("_n_values"), span / bins).alias("density"),
+        F.try_divide(n / F.col("n_values"), span / bins).alias("density"),
     )
 
 
@@ -62,52 +64,53 @@ def kernel_density(
     """
     if points < 2 or (bandwidth is not None and bandwidth <= 0):
         raise ValueError("A density curve needs at least two points and a positive bandwidth")
-    low, span, width = F.col("min_value"), F.col("max_value") - F.col("min_value"), F.col("bandwidth")
     chosen = F.col("stddev") * F.pow("n", -0.2) if bandwidth is None else F.lit(float(bandwidth))
-    stats = _of_filled_columns(describe_columns(df, columns), columns).withColumn("bandwidth", F.when(span > 0, chosen))
-    grid = stats.withColumn("point_no", _numbers_below(points, span))
-    grid = grid.withColumn("grid_value", low + span * F.col("point_no") / (points - 1))
-
-    # All broadcast tables are bounded by the arguments: one row per column, or one per column and point.
-    values = finite_values(df, columns).join(F.broadcast(stats.where(width > 0)), "column_no")
-    cells = _cell_moments(values.withColumn("_scaled", (F.col("value") - low) / width))
-    sums = (
-        cells.join(F.broadcast(grid), "column_no")
-        .withColumn("_z", (F.col("grid_value") - low) / width - F.col("_centre"))
+    stats = describe_columns(df, columns).withColumn("bandwidth", F.when(F.col("stddev") > 0, chosen))
+    curves = (
+        _cell_moments(_values_with(stats, df, columns))
+        .withColumn("point_no", _numbers_below(points))
+        .withColumn("grid_value", F.expr(f"low + span * point_no / {points - 1}"))
+        .withColumn("z", F.expr("(grid_value - low) / bandwidth - centre"))
         .groupBy("column_no", "point_no")
-        .agg(F.sum(_kernel_sum_of_cell()).alias("_kernel_sum"))
-    )
-    density = F.try_divide("_kernel_sum", F.col("n") * width * math.sqrt(2 * math.pi))
-    return grid.join(F.broadcast(sums), ["column_no", "point_no"], "left").select(
-        "column_name",
-        "point_no",
-        "grid_value",
-        "bandwidth",
-        F.when(density < NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"),
+        .agg(*_carried("grid_value", "bandwidth", "n"), F.sum(_kernel_sum_of_cell()).alias("kernel_sum"))
     )
+    density = F.col("kernel_sum") / (F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    reported = F.when(density < NEGLIGIBLE_DENSITY, 0.0).otherwise(density)
+    return name_columns(curves, columns).withColumn("density", reported).drop("n", "kernel_sum")
+
 
+def _values_with(stats: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each finite value with the ``stats`` of its column, which are one row per column, and its range."""
+    ranges = stats.selectExpr("*", "min_value AS low", "max_value - min_value AS span")
+    return finite_values(df, columns).join(F.broadcast(number_columns(ranges, columns)), "column_no")
 
-def _of_filled_columns(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The statistics of the columns that have values, computed once for their several uses."""
-    return materialize(number_columns(stats.where("n > 0"), columns))
 
+def _carried(*names: str) -> list[Column]:
+    """Aggregates that pass on columns which are constant within each group."""
+    return [F.first(name).alias(name) for name in names]
 
-def _numbers_below(count: int, span: Column) -> Column:
+
+def _numbers_below(count: int) -> Column:
     """A row for each of 0 to ``count - 1``; only for 0 where the column is constant."""
-    return F.explode(F.sequence(F.lit(0), F.when(span > 0, count - 1).otherwise(0)))
+    return F.expr(f"explode(sequence(0, if(span > 0, {count - 1}, 0)))")
 
 
 def _cell_moments(values: DataFrame) -> DataFrame:
-    """For each column and cell, the sums ``_m<k>`` of ``d^k exp(-d²/2)`` over its values."""
-    centred = values.withColumn("_centre", F.rint(F.col("_scaled") * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH)
-    weighted = centred.withColumn("_d", F.expr("_scaled - _centre")).withColumn("_weight", F.expr("exp(-_d * _d / 2)"))
-    moments = [F.expr(f"sum(_weight{' * _d' * k}) AS _m{k}") for k in range(_SERIES_TERMS)]
-    return weighted.groupBy("column_no", "_centre").agg(*moments)
+    """For each column and cell ``centre``, the sums ``m<k>`` of ``d^k exp(-d²/2)`` over the cell's values."""
+    moments = [F.expr(f"sum(weight{' * d' * k}) AS m{k}") for k in range(_SERIES_TERMS)]
+    return (
+        values.withColumn("scaled", F.expr("(value - low) / bandwidth"))
+        .withColumn("centre", F.rint(F.col("scaled") * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH)
+        .withColumn("d", F.expr("scaled - centre"))
+        .withColumn("weight", F.expr("exp(-d * d / 2)"))
+        .groupBy("column_no", "centre")
+        .agg(*_carried("low", "span", "bandwidth", "n"), *moments)
+    )
 
 
 def _kernel_sum_of_cell() -> Column:
-    """The series in ``_z``, by Horner's rule."""
-    series = f"_m{_SERIES_TERMS - 1}"
+    """The series in ``z``, by Horner's rule."""
+    series = f"m{_SERIES_TERMS - 1}"
     for k in range(_SERIES_TERMS - 1, 0, -1):
-        series = f"_m{k - 1} + _z / {k} * ({series})"
-    return F.expr(f"exp(-_z * _z / 2) * ({series})")
+        series = f"m{k - 1} + z / {k} * ({series})"
+    return F.expr(f"exp(-z * z / 2) * ({series})")

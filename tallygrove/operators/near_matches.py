@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.session import use_all_cores
+from tallygrove.storage import materialize
+
 
 def one_edit_join(left: DataFrame, left_name: str, right: DataFrame, right_name: str) -> DataFrame:
     """Join rows whose names differ by exactly one inserted, deleted or replaced code point.
@@ -13,16 +16,27 @@ def one_edit_join(left: DataFrame, left_name: str, right: DataFrame, right_name:
 
     Two names are at most one edit apart exactly when they fit a common pattern ``prefix ? suffix``, where the gap
     stands for one character or none. So this is an equi-join on the patterns of each name. Everything that meets in
-    it is a match, however many names share a long prefix, and nothing needs a cap.
+    it is a match, however many names share a long prefix, and nothing needs a cap. Patterns and names travel as
+    hashes, and the distance is checked at the end, so a collision of hashes cannot add a row.
     """
-    met = _with_patterns(left, left_name).join(_with_patterns(right, right_name).hint("merge"), "_pattern")
-    return met.drop("_pattern").distinct().where(F.levenshtein(left_name, right_name) == 1)
-
-
-def _with_patterns(df: DataFrame, column: str) -> DataFrame:
-    """A row for the hash of each of a name's 2 * length + 1 patterns: a gap between characters, or in place of one."""
+    left, right = materialize(left), materialize(right)
+    # Spark's size estimate ignores the fan-out into patterns, so it must be kept from broadcasting them.
+    met = _patterns(left, left_name, "_left").join(_patterns(right, right_name, "_right").hint("merge"), "_pattern")
+    return (
+        met.select("_left", "_right")
+        .distinct()
+        .join(left, F.xxhash64(left_name) == F.col("_left"))
+        .join(right, F.xxhash64(right_name) == F.col("_right"))
+        .where(F.levenshtein(left_name, right_name, 1) == 1)
+        .drop("_left", "_right")
+    )
+
+
+def _patterns(df: DataFrame, column: str, name_hash: str) -> DataFrame:
+    """A row for each of a name's 2 * length + 1 patterns: a gap between two characters, or in place of one."""
     name = F.col(column)
-    gaps = df.withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
+    hashed = use_all_cores(df).select(name, F.xxhash64(name).alias(name_hash))
+    gaps = hashed.withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
     prefix = F.substr(name, F.lit(1), F.shiftright("_gap", 1))
     suffix = F.substr(name, F.shiftright(F.col("_gap") + 1, 1) + 1)
-    return gaps.withColumn("_pattern", F.xxhash64(prefix, suffix)).drop("_gap")
+    return gaps.select(name_hash, F.xxhash64(prefix, suffix).alias("_pattern"))

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallygrove.datasets import COMPLETED, read_table
+from tallygrove.functions.months import month_name
+from tallygrove.operators.crosstab import CrossTable, conditional_counts, cross_table, widen
+from tallygrove.operators.frequency import counts_excluding, group_count, list_entries, monthly_counts
+from tallygrove.operators.ranking import top_k
+from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
 
-from tallygrove.datasets import read_table
-from tallygrove.operators.crosstab import CrossTable, conditional_counts, cross_table
+# The snapshots that the fixed cross-tables show, oldest first.
+SNAPSHOTS = ("2019", "2020", "2021")
 
 
 def types_by_snapshot(trials: DataFrame) -> CrossTable:
@@ -13,6 +23,13 @@ def types_by_snapshot(trials: DataFrame) -> CrossTable:
     return cross_table(trials, "study_type", "file_year")
 
 
+def leaders_with_history(counts: DataFrame, item: str, k: int, snapshots: Sequence[str] = SNAPSHOTS) -> DataFrame:
+    """From counts by item and snapshot, the ``k`` leaders of the last snapshot with a count column for each one."""
+    latest = f"year_{snapshots[-1]}"
+    wide = widen(counts, item, "file_year", snapshots).wide("year_")
+    return top_k(wide.where(F.col(latest).isNotNull()), item, k, count=latest)
+
+
 def crosstab_types_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-table of study types and snapshots cell by cell, with null where a type is absent."""
     return types_by_snapshot(read_table(spark, data_dir, "trials")).cells()
@@ -31,5 +48,27 @@ def crosstab_listed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sponsor_counts_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sponsor's rows in each of the snapshots 2019 to 2021, zero where it has none, and in total."""
-    columns = {f"year_{year}": year for year in ("2019", "2020", "2021")}
+    columns = {f"year_{year}": year for year in SNAPSHOTS}
     return conditional_counts(read_table(spark, data_dir, "trials"), "sponsor", "file_year", columns)
+
+
+def top_conditions_across_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five leading conditions of 2021, with their occurrences in each snapshot since 2019."""
+    entries = list_entries(read_table(spark, data_dir, "trials"), "conditions", "condition_name")
+    return leaders_with_history(group_count(entries, "file_year", "condition_name"), "condition_name", TOP_CONDITIONS)
+
+
+def top_sponsors_across_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading sponsors of 2021 that are not drug companies, with their rows in each snapshot since 2019."""
+    trials, pharma = read_table(spark, data_dir, "trials"), read_table(spark, data_dir, "pharma")
+    counts = counts_excluding(trials, "sponsor", pharma.select("parent_company"), by=["file_year"])
+    return leaders_with_history(counts, "sponsor", TOP_SPONSORS)
+
+
+def completed_months_across_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed studies per calendar month, with a column for each year as that year's own snapshot counted them."""
+    trials = read_table(spark, data_dir, "trials")
+    completed = trials.where((F.col("status") == COMPLETED) & F.col("file_year").isin(*SNAPSHOTS))
+    counts = monthly_counts(completed, "completion", F.col("file_year"), by=["file_year"])
+    wide = widen(counts, "month_no", "file_year", SNAPSHOTS).wide("year_")
+    return wide.select("month_no", month_name(F.col("month_no")).alias("month_name"), *wide.columns[1:])

@@ -27,7 +27,17 @@ _BATCH_ROWS = 4096
 _LONGEST_FILE_NAME = 200
 
 # What zipfile and its codecs raise for a cut-off, damaged, encrypted or unsupported archive.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def map_archives(

@@ -6,6 +6,7 @@ from tallygrove.cli import main
 from tallygrove.plans.reports.catalog_report import MONTHLY_VIEW, report_from_catalog
 from tallygrove.plans.reports.fault_profile import profile_fault_files
 from tallygrove.plans.reports.reconciliation import reconcile, reconcile_report_versions
+from tallygrove.plans.reports.table_profile import profile_files
 from tallygrove.plans.reports.trial_report import QUESTIONS, report_from_archives, report_from_files
 from tallygrove.queries import named_queries
 from tallygrove.sources.published import read_published
@@ -108,6 +109,15 @@ def test_fault_profile_of_files_with_other_sensors(spark, tmp_path):
     assert (report["label_histogram"].count(), report["label_density"].count()) == (36, 101)
 
 
+def test_profile_of_files_with_unknown_columns(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("name;weight (kg);n.o\nx;1.5;1\n;NaN;3\n")
+    report = profile_files(spark, str(tmp_path), separator=";")
+    types = [("n.o", "int", 0), ("name", "string", 1), ("weight (kg)", "double", 1)]
+    assert rows(report["schema"].select("column_name", "data_type", "n_missing")) == types
+    assert rows(report["box"].select("column_name", "median")) == [("n.o", 2.0), ("weight (kg)", 1.5)]
+    assert [report[name].count() for name in ("summary", "histogram", "density")] == [2, 36 + 1, 101 + 1]
+
+
 def test_command_line_prints_and_publishes_a_report(spark, delivery, tmp_path, capsys):
     main(["report-files", *delivery, "--year", "2021", "--output", f"{tmp_path}/out"])
     assert "North Clinic" in capsys.readouterr().out
