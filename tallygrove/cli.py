@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     fault_files = argparse.ArgumentParser(add_help=False)
     fault_files.add_argument("location", help="comma-separated files of sensor values, each followed by a label")
     sensors = argparse.ArgumentParser(add_help=False)
-    sensors.add_argument("--sensors", type=_sensors, default=SENSORS, metavar="N", help="sensors per line (default: 12)")
+    sensors.add_argument("--sensors", type=_sensors, default=SENSORS, metavar="N", help="sensors on each line")
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("model_location", help="folder of the saved model")
 

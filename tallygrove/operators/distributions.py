@@ -97,12 +97,13 @@ def _numbers_below(count: int) -> Column:
 
 def _cell_moments(values: DataFrame) -> DataFrame:
     """For each column and cell ``centre``, the sums ``m<k>`` of ``d^k exp(-d²/2)`` over the cell's values."""
-    moments = [F.expr(f"sum(weight{' * d' * k}) AS m{k}") for k in range(_SERIES_TERMS)]
+    terms = ["exp(-d * d / 2) AS m0", *[f"m{k - 1} * d AS m{k}" for k in range(1, _SERIES_TERMS)]]
+    moments = [F.expr(f"sum(m{k}) AS m{k}") for k in range(_SERIES_TERMS)]
     return (
         values.withColumn("scaled", F.expr("(value - low) / bandwidth"))
         .withColumn("centre", F.rint(F.col("scaled") * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH)
         .withColumn("d", F.expr("scaled - centre"))
-        .withColumn("weight", F.expr("exp(-d * d / 2)"))
+        .selectExpr("*", *terms)
         .groupBy("column_no", "centre")
         .agg(*_carried("low", "span", "bandwidth", "n"), *moments)
     )

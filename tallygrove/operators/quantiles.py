@@ -56,7 +56,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), whi
 def outliers(df: DataFrame, columns: Sequence[str], keep: Sequence[str], whisker: float = WHISKER) -> DataFrame:
     """Every ``value`` outside its column's fences, with the ``side`` (``low`` or ``high``) and its row's ``keep``."""
     values = finite_values(df, columns, keep)
-    marked = _attach(values, _quantiles_of(values, QUARTILES)).select(*values.columns, _outlier_side(whisker).alias("side"))
+    fenced = _attach(values, _quantiles_of(values, QUARTILES))
+    marked = fenced.select(*values.columns, _outlier_side(whisker).alias("side"))
     return name_columns(marked.where(F.col("side").isNotNull()), columns)
 
 

@@ -36,7 +36,8 @@ def describe_sensors_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's statistics and exact median for each label value, to compare faulty and sound readings."""
     readings = read_table(spark, data_dir, "fault_readings")
     stats = describe_columns(readings, SENSORS, by=[LABEL]).withColumnRenamed("column_name", "sensor")
-    medians = exact_quantiles(readings, SENSORS, {"median": 0.5}, by=[LABEL]).drop("n").withColumnRenamed(LABEL, "label")
+    medians = exact_quantiles(readings, SENSORS, {"median": 0.5}, by=[LABEL])
+    medians = medians.select(F.col(LABEL).alias("label"), "column_name", "median")
     same_group = F.col(LABEL).eqNullSafe(F.col("label")) & (F.col("sensor") == F.col("column_name"))
     return stats.join(medians, same_group, "left").select(
         LABEL, "sensor", "n", "mean", "stddev", "min_value", "median", "max_value"

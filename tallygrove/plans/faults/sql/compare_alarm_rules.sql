@@ -8,7 +8,8 @@ WITH ranked AS (
            (avg(mid_rank) FILTER (fault_detected = 1) - (count(*) FILTER (fault_detected = 1) + 1) / 2)
                / nullif(count(*) FILTER (fault_detected = 0), 0) AS auc,
            avg(((x >= threshold) = (fault_detected = 1))::INT) AS accuracy
-    FROM (VALUES ('s01', 0.5::DOUBLE), ('s02', 0.4::DOUBLE)) AS alarms(scorer, threshold) LEFT JOIN ranked USING (scorer)
+    FROM (VALUES ('s01', 0.5::DOUBLE), ('s02', 0.4::DOUBLE)) AS alarms(scorer, threshold)
+    LEFT JOIN ranked USING (scorer)
     GROUP BY scorer
 )
 SELECT *, 1 = row_number() OVER (ORDER BY auc DESC NULLS LAST, accuracy DESC NULLS LAST, scorer) AS is_best

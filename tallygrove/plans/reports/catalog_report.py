@@ -44,7 +44,10 @@ WITH counted AS (
 ), parents AS (
     SELECT DISTINCT parent_company AS item FROM IDENTIFIER(:pharma)
 ), leaders AS (
-    SELECT item, n FROM counted LEFT ANTI JOIN parents USING (item) ORDER BY n DESC, item NULLS LAST LIMIT {TOP_SPONSORS}
+    SELECT item, n
+    FROM counted LEFT ANTI JOIN parents USING (item)
+    ORDER BY n DESC, item NULLS LAST
+    LIMIT {TOP_SPONSORS}
 )
 SELECT row_number() OVER (ORDER BY n DESC, item NULLS LAST) AS place, item, n FROM leaders ORDER BY place
 """

@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT string_split(line_text, ',') AS f
     FROM fault_lines
-    QUALIFY line_text <> first_value(line_text) OVER (PARTITION BY file_name ORDER BY line_no) AND trim(line_text, ' ') <> ''
+    QUALIFY line_text <> first_value(line_text) OVER (PARTITION BY file_name ORDER BY line_no)
+        AND trim(line_text, ' ') <> ''
 ), cells AS (
     SELECT generate_subscripts(f, 1) AS place,
            try_cast(regexp_extract(unnest(f), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) AS x

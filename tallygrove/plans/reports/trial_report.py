@@ -29,7 +29,9 @@ QUESTIONS = ("studies", "types", "conditions", "sponsors", "months")
 logger = logging.getLogger(__name__)
 
 
-def report_from_files(spark: SparkSession, trial_location: str, pharma_location: str, year: int) -> dict[str, DataFrame]:
+def report_from_files(
+    spark: SparkSession, trial_location: str, pharma_location: str, year: int
+) -> dict[str, DataFrame]:
     """The five answers for the snapshot of ``year``, with the months in calendar order.
 
     The text is parsed once, into a columnar table from which each question reads only its own fields.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from zipfile import ZipFile
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,13 +68,17 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def content_digest() -> Column:
+    """The ``sha256`` of an upload's bytes, by which uploads of the same archive are recognised."""
+    return F.sha2("zip_bytes", 256).alias("sha256")
+
+
 def distinct_archives(uploads: DataFrame) -> DataFrame:
-    """One row per distinct content: ``sha256``, ``n_uploads``, the lowest ``upload_id``, its name, and the bytes.
+    """One row per distinct content: ``sha256``, the lowest ``upload_id``, its name, and the bytes.
 
     Copies collapse within each task before the shuffle, so an archive that is sent very often is no hot spot.
     """
-    return uploads.groupBy(F.sha2("zip_bytes", 256).alias("sha256")).agg(
-        F.count("*").alias("n_uploads"),
+    return uploads.groupBy(content_digest()).agg(
         F.min("upload_id").alias("upload_id"),
         F.min_by("zip_name", "upload_id").alias("zip_name"),
         F.first("zip_bytes").alias("zip_bytes"),

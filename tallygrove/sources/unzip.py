@@ -87,7 +87,8 @@ def extract_members(archive: zipfile.ZipFile, folder_uri: str) -> Iterator[dict]
                 target.write(block)
                 digest.update(block)
                 size += len(block)
-        yield {"member_name": name, "size_bytes": size, "sha256": digest.hexdigest(), "path": f"{folder_uri}/{file_name}"}
+        path = f"{folder_uri}/{file_name}"
+        yield {"member_name": name, "size_bytes": size, "sha256": digest.hexdigest(), "path": path}
 
 
 def safe_file_name(member_name: str) -> str:

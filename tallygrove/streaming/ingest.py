@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import TRIAL_FILE
-from tallygrove.sources.archives import PART_SCHEMA, UnpackedText, distinct_archives, unpack_text
+from tallygrove.sources.archives import PART_SCHEMA, UnpackedText, content_digest, distinct_archives, unpack_text
 from tallygrove.storage import VersionedFolder, current_versions, read_parquet, scratch_folder
 from tallygrove.streaming.live import LiveTable, read_stream
 
@@ -30,13 +30,8 @@ class ArchiveStore:
     def load(self, uploads: DataFrame, batch_id: int) -> None:
         """Count a batch of uploads, and unpack those archives that the ledger does not list yet."""
         batch = VersionedFolder(self.spark, f"{self.folder}/batches/{batch_id}")
-        if batch.latest():
-            return
-        archives = distinct_archives(uploads).select("sha256", "n_uploads", "zip_bytes").persist()
-        try:
-            batch.publish(lambda version: self._write(archives, version))
-        finally:
-            archives.unpersist()
+        if batch.latest() is None:
+            batch.publish(lambda version: self._write(uploads, version))
 
     def archives(self) -> DataFrame:
         """One row per distinct archive: its uploads, whether it is readable, and the members and lines loaded."""
@@ -46,14 +41,14 @@ class ArchiveStore:
         """``sha256``, ``member_name`` and ``line_text`` of every line loaded."""
         return UnpackedText(self._read("text", _TEXT_SCHEMA)).lines()
 
-    def _write(self, archives: DataFrame, version: str) -> None:
+    def _write(self, uploads: DataFrame, version: str) -> None:
         known = self._read("ledger", _LEDGER_SCHEMA).where(F.col("readable").isNotNull())
-        new = archives.select("sha256", "zip_bytes").join(known, "sha256", "left_anti")
+        new = distinct_archives(uploads).select("sha256", "zip_bytes").join(known, "sha256", "left_anti")
         unpack_text(new, [TRIAL_FILE.member_pattern]).parts.write.parquet(f"{version}/text")
 
         loaded = UnpackedText(read_parquet(self.spark, [f"{version}/text"], _TEXT_SCHEMA))
         entries = (
-            archives.select("sha256", "n_uploads")
+            uploads.select(content_digest(), F.lit(1).alias("n_uploads"))
             .unionByName(loaded.archives(), allowMissingColumns=True)
             .unionByName(loaded.lines().select("sha256", F.lit(1).alias("n_lines")), allowMissingColumns=True)
         )

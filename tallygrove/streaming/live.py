@@ -61,7 +61,12 @@ class UpsertLog:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
     ):
         self._spark = spark
         self._changes = f"{folder}/changes"
@@ -78,14 +83,19 @@ class UpsertLog:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = read_parquet(self._spark, find(self._spark, self._changes), self._schema)
-        if base := self._base.latest():
-            compacted_through = int(find(self._spark, f"{base}/{BATCH_ID}=*")[0].rpartition("=")[2])
-            rows = rows.where(F.col(BATCH_ID) > compacted_through)
-            rows = rows.unionByName(read_parquet(self._spark, [base], self._schema))
-        values = [name for name in self._schema.names if name not in self._keys]
-        latest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_latest"))
-        return latest.select(*self._keys, "_latest.*").drop(BATCH_ID)
+        changes = read_parquet(self._spark, find(self._spark, self._changes), self._schema)
+        base = self._base.latest()
+        if base is None:
+            return self._latest(changes)
+        compacted_through = int(find(self._spark, f"{base}/{BATCH_ID}=*")[0].rpartition("=")[2])
+        compacted = read_parquet(self._spark, [base], self._schema).drop(BATCH_ID)
+        newer = self._latest(changes.where(F.col(BATCH_ID) > compacted_through))
+        same_key = [compacted[key].eqNullSafe(newer[key]) for key in self._keys]
+        return newer.unionByName(compacted.join(newer, same_key, "left_anti"))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = changes.drop(*self._keys, BATCH_ID).columns
+        return changes.groupBy(*self._keys).agg(*[F.max_by(name, BATCH_ID).alias(name) for name in values])
 
 
 def keep_current(

@@ -18,8 +18,8 @@ NAMES = [None, "", " ", "Acme", "acme", "Acmé", "Acme ", '"Acme"', "Acm", "Acmm
 NAMES += ["Beta, Inc.", "beta,  inc.", 'Big "B" Labs', "North | Clinic", "back\\slash", "ÉCOLE", "école", "～", "😀"]
 NAMES += [f"Clinic {number}" for number in range(12)]
 MONTHS = [None, "", "Jan 2021", "JAN 2021", "feb 2021", "Dec 2021", "Mar 2020", "Feb 2019", "Dec 2150", "Oct 1582"]
-MONTHS += ["March 2021", "late 2021", "2021", " Mar 2021", "Mar 2021 ", "Mar  2021", "Mar 0000", "Mar 12021", "Mar +021"]
-MONTHS += ["Foo 2021", "Mar ２０２１", "ſep 2021"]
+MONTHS += ["March 2021", "late 2021", "2021", " Mar 2021", "Mar 2021 ", "Mar  2021", "Mar 0000", "Mar 12021"]
+MONTHS += ["Mar +021", "Foo 2021", "Mar ２０２１", "ſep 2021"]
 STATUSES = ["Completed"] * 6 + [None, "", "completed", "Completed ", "Recruiting", "Withdrawn"]
 TYPES = ["Interventional"] * 3 + [None, "", "Observational", "interventional", "a.b`c"]
 COUNTS = [None, "", "12", " 12 ", "+7", "-1", "0007", "12.5", "1,200", "n/a", "2147483647", "2147483648", "\t3", "1e2"]
@@ -73,14 +73,16 @@ def _trials(draw: random.Random) -> list[tuple]:
     rows = [(*study, draw.choice(years), draw.choice(hours)) for study in studies + draw.choices(studies, k=200)]
     rows += [("same", *[None] * 7, year, hours[0]) for year in ("2020", "2021", "2021")]
     rows += [("swap", "a", None, *[None] * 5, "2020", hours[0]), ("swap", None, "a", *[None] * 5, "2021", hours[0])]
-    rows += [("old", "x", "Completed", None, f"{month} 0001", "only then", None, None, "0001", hours[0]) for month in ("Jan", "Apr")]
+    for month in ("Jan 0001", "Apr 0001"):
+        rows.append(("old", "x", "Completed", None, month, "only then", None, None, "0001", hours[0]))
     return rows
 
 
 def _pharma(draw: random.Random) -> list[tuple]:
     links = [("x", "Acme"), ("Acme", "Acme"), (None, "Beta, Inc."), ("alone", None), ("", ""), ("ÉCOLE", '"Clinic 3"')]
     links += [("y", "Clinic 1"), ("y", "xy"), ("y", "xy"), (None, None), ("q", "😀")]
-    links += [(f"ring {n}", f"ring {(n + 1) % 5}") for n in range(5)] + [(f"link {n}", f"link {n + 1}") for n in range(40)]
+    links += [(f"ring {n}", f"ring {(n + 1) % 5}") for n in range(5)]
+    links += [(f"link {n}", f"link {n + 1}") for n in range(40)]
     return [(*link, draw.choice([None, 2001]), None) for link in _shuffled(draw, links)]
 
 
@@ -89,7 +91,8 @@ def _readings(draw: random.Random) -> list[tuple]:
     for number in range(-20, 280):
         label = draw.choice([0, 0, 0, 1, 1, 1, 1, 0, None, 2])
         sensors = [round(draw.gauss(0.4 + 0.3 * (label == 1), 0.2) * 64) / 64 for _ in range(8)]
-        sensors += [draw.choice([-0.0, 0.0, -1.5, 2.0]), draw.paretovariate(0.7), 0.1, None if label == 2 else 1.0 * (number == 3)]
+        sensors += [draw.choice([-0.0, 0.0, -1.5, 2.0]), draw.paretovariate(0.7), 0.1]
+        sensors += [None if label == 2 else 1.0 * (number == 3)]
         if draw.random() < 0.25:
             sensors[draw.randrange(12)] = draw.choice([None, math.nan, math.inf, -math.inf])
         if number % 97 == 0:
@@ -108,7 +111,8 @@ def _quoted(value: str | None, always: bool = False) -> str:
 
 def _spoilt(draw: random.Random, line: str, header: str, separator: str) -> str:
     cut_short = line[: draw.randrange(len(line) + 1)]
-    return draw.choice([line] * 14 + [cut_short] * 3 + [header, "", "  ", "\t", f"{line}{separator}extra", f'x{separator}"'])
+    others = [header, "", "  ", "\t", f"{line}{separator}extra", f'x{separator}"']
+    return draw.choice([line] * 14 + [cut_short] * 3 + others)
 
 
 def _trial_lines(draw: random.Random, count: int) -> list[str]:
@@ -136,9 +140,10 @@ def _uploads(draw: random.Random) -> list[tuple]:
     companies = "\n".join([PHARMA_HEADER, '"a","Beta, Inc.",,', '"b","Big ""B"" Labs"', PHARMA_HEADER, '"c",'])
     full = zipped(("trials_1.csv", _trial_member(draw, "\n")), ("docs/", ""), ("docs/notes.txt", b"\xff\x00"))
     stored = zipped(("trials.csv", _trial_member(draw, "\n")), ("note", "spoil me"), compression=zipfile.ZIP_STORED)
+    crlf = _trial_member(draw, "\r\n")
     archives = [
         full,
-        zipped(("trials_2.csv", _trial_member(draw, "\r\n")), ("pharma.csv", companies), ("trials_3.csv", TRIAL_HEADER)),
+        zipped(("trials_2.csv", crlf), ("pharma.csv", companies), ("trials_3.csv", TRIAL_HEADER)),
         full,
         full[:-30],
         full[:-30],
@@ -147,7 +152,8 @@ def _uploads(draw: random.Random) -> list[tuple]:
         b"",
         zipped(),
         zipped(("only/a/folder/", "")),
-        zipped(("../../escape", "1"), ("/root", "2"), ("..", "3"), ("twice", "first"), ("twice", "last"), ("x" * 300, "")),
+        zipped(("../../escape", "1"), ("/root", "2"), ("..", "3"), ("x" * 300, "")),
+        zipped(("twice", "first"), ("twice", "last")),
         zipped(("Trials.csv", "h\n1"), ("old/trials.csv", "h\n2"), ("trials.csv.gz", "h\n3"), ("trials_empty.csv", "")),
     ]
-    return [(100 - number, f"{number % 4}.zip", datetime(2021, 11, 1 + number), data) for number, data in enumerate(archives)]
+    return [(100 - day, f"{day % 4}.zip", datetime(2021, 11, day), data) for day, data in enumerate(archives, 1)]

@@ -22,7 +22,7 @@ def members(data: bytes) -> dict[str, bytes] | None:
 def member_texts(data: bytes, prefix: str) -> dict[str, str]:
     """The text of the members named ``<prefix>*.csv``."""
     files = members(data) or {}
-    return {name: content.decode() for name, content in files.items() if name.startswith(prefix) and name.endswith(".csv")}
+    return {name: files[name].decode() for name in files if name.startswith(prefix) and name.endswith(".csv")}
 
 
 def first_uploads(uploads: Iterable[dict]) -> dict[bytes, int]:

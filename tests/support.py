@@ -62,14 +62,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_location(data_dir, name)}')")
         expected = database.sql(sql)
-        types = [str(kind).lower() for kind in expected.types]
-        assert actual.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        kinds = [str(kind).lower() for kind in expected.types]
+        assert actual.columns == list(expected.columns)
+        assert [kind for _, kind in actual.dtypes] == [_SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds]
         assert_same_rows(actual, expected.fetchall())
 
 
 def line_rows(files: Mapping[str, Sequence[str]], first_line_no: int = 1) -> list[tuple]:
     """The rows of a line table for the given files."""
-    numbered = [(name, line_no, text) for name, texts in files.items() for line_no, text in enumerate(texts, first_line_no)]
+    numbered = [(name, *line) for name, texts in files.items() for line in enumerate(texts, first_line_no)]
     return [(line_id, *line) for line_id, line in enumerate(numbered, 1)]
 
 

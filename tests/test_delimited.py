@@ -18,7 +18,8 @@ def test_written_files_read_back_the_same(spark, tmp_path):
     write_delimited(original.repartition(3), f"{tmp_path}/files", "|")
     inferred = read_delimited(spark, f"{tmp_path}/files", "|")
     assert inferred.dtypes == original.dtypes
-    assert rows(inferred) == rows(read_delimited(spark, f"{tmp_path}/files", "|", schema=original.schema)) == rows(original)
+    assert rows(inferred) == rows(original)
+    assert rows(read_delimited(spark, f"{tmp_path}/files", "|", schema=original.schema)) == rows(original)
 
 
 def test_lines_are_numbered_through_the_blocks_of_a_file(spark, tmp_path, either_plan):

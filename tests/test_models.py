@@ -58,8 +58,9 @@ def model(examples):
 
 
 def test_each_row_is_scaled_on_its_own_and_zeros_stay_zero(spark):
-    data = table(spark, [(3.0, -4.0, 1), (30.0, -40.0, None), (0.0, 0.0, 0), (math.nan, 1.0, 1)], "x double, y double, l int")
-    prepared = [(row.label, list(row.raw_features), list(row.features)) for row in with_features(data, "xy", "l").collect()]
+    values = [(3.0, -4.0, 1), (30.0, -40.0, None), (0.0, 0.0, 0), (math.nan, 1.0, 1)]
+    vectors = with_features(table(spark, values, "x double, y double, fault int"), ["x", "y"], "fault")
+    prepared = [(row.label, list(row.raw_features), list(row.features)) for row in vectors.collect()]
     assert prepared == [(1.0, [3, -4], [0.6, -0.8]), (None, [30, -40], [0.6, -0.8]), (0.0, [0, 0], [0, 0])]
 
 
@@ -99,7 +100,8 @@ def test_first_trees_measure_like_a_shorter_fit(model, examples):
     assert sorted(staged) == [1, 2, 3, 4]
     for n_rounds in (1, 3):
         shorter, train_rows = train(boosted_trees(n_rounds, max_depth=3), examples), examples.split("train")
-        given_to_label = [row.probability if row.label else 1 - row.probability for row in score(shorter, train_rows).collect()]
+        scored = score(shorter, train_rows).collect()
+        given_to_label = [row.probability if row.label else 1 - row.probability for row in scored]
         assert staged[n_rounds].loss == pytest.approx(-fmean(map(math.log, given_to_label)))
         assert staged[n_rounds].accuracy == accuracy(shorter, train_rows)
 
@@ -107,9 +109,10 @@ def test_first_trees_measure_like_a_shorter_fit(model, examples):
 def test_tuning_agrees_with_fitting_every_setting(spark, examples):
     tuning = cross_validate(examples, grid={"max_depth": (1, 3), "n_rounds": (1, 3)}, n_folds=3)
     estimator = boosted_trees()
+    grid = ParamGridBuilder().addGrid(estimator.maxDepth, [1, 3]).addGrid(estimator.maxIter, [1, 3])
     every_setting = CrossValidator(
         estimator=estimator,
-        estimatorParamMaps=ParamGridBuilder().addGrid(estimator.maxDepth, [1, 3]).addGrid(estimator.maxIter, [1, 3]).build(),
+        estimatorParamMaps=grid.build(),
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
         numFolds=3,
         foldCol="fold",

@@ -38,7 +38,12 @@ def test_overall_ranking_needs_no_full_sort(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [records.parse_trial_fields, conditions.trial_condition_rows, sponsors.non_pharma_trials, preparation.prepare_features],
+    [
+        records.parse_trial_fields,
+        conditions.trial_condition_rows,
+        sponsors.non_pharma_trials,
+        preparation.prepare_features,
+    ],
 )
 def test_row_by_row_work_has_no_shuffle_and_no_python(spark, sample_dir, query):
     assert not re.search(r"\) Exchange|Python|MapIn", plan_of(query(spark, sample_dir)))

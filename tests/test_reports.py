@@ -102,7 +102,8 @@ def test_fault_profile_of_files_with_other_sensors(spark, tmp_path):
     (tmp_path / "faults.csv").write_text("left,right,fault\n1,OVERLOAD,0\n3,NaN,0\n\nleft,right,fault\n5,4,1\n")
     report = profile_fault_files(spark, str(tmp_path), sensors=["left", "right"])
     label = ("fault_detected", 3, 0, 1 / 3, 3**-0.5, 0.0, 1.0)
-    assert_same_rows(report["summary"], [("left", 3, 0, 3.0, 2.0, 1.0, 5.0), ("right", 3, 2, 4.0, None, 4.0, 4.0), label])
+    sensors = [("left", 3, 0, 3.0, 2.0, 1.0, 5.0), ("right", 3, 2, 4.0, None, 4.0, 4.0)]
+    assert_same_rows(report["summary"], [*sensors, label])
     assert ("right", "double", 3, 1, 1, 2) in rows(report["schema"])
     assert_same_rows(report["class_balance"], [(0.0, 2, 2 / 3), (1.0, 1, 1 / 3)])
     assert rows(report["label_box"]) == [("fault_detected", 3, 0.0, 0.0, 0.5, 0.0, 1.0, 0)]

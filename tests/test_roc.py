@@ -45,7 +45,8 @@ def test_winner_goes_by_area_then_accuracy_then_order(spark):
     def verdicts(name, from_score):
         return [(name, score, label, int(score >= from_score)) for score, label in SIX_ROWS]
 
-    scored = table(spark, verdicts("a", 0) + verdicts("b", 0.4) + verdicts("c", 0.4), f"name string, {SCHEMA}, prediction int")
+    stacked = verdicts("a", 0) + verdicts("b", 0.4) + verdicts("c", 0.4)
+    scored = table(spark, stacked, f"name string, {SCHEMA}, prediction int")
     compared = roc.compare_scorers(scored, "name", ["no rows", "a", "c", "b"]).select("name", "n", "is_best")
     assert rows(compared) == [("a", 6, False), ("b", 6, False), ("c", 6, True), ("no rows", 0, False)]
 

@@ -24,7 +24,12 @@ from tests.awkward_tables import TRIAL_HEADER
 from tests.support import assert_matches_sql, line_table, rows
 
 # Made-up lines, one for each way of being faulty.
-FAULTY = {'T2|"open': "bad_quoting", "T3|x": "wrong_field_count", '""|||||||': "missing_id", "T4||||soon|||": "bad_completion"}
+FAULTY = {
+    'T2|"open': "bad_quoting",
+    "T3|x": "wrong_field_count",
+    '""|||||||': "missing_id",
+    "T4||||soon|||": "bad_completion",
+}
 DELIVERY = [TRIAL_HEADER, 'T1|"North | Clinic"|||"Mar 2021"|||', " ", *FAULTY, TRIAL_HEADER]
 
 
@@ -52,8 +57,9 @@ def test_stopped_write_leaves_the_earlier_version_in_force(spark, tmp_path):
         read_published(spark, location, "a")
     publish_tables(spark, {"a": spark.range(1)}, location)
 
+    failing = spark.range(1).where(F.raise_error("stopped").isNull())
     with pytest.raises(Exception, match="stopped"):
-        publish_tables(spark, {"a": spark.range(2), "b": spark.range(1).where(F.raise_error("stopped").isNull())}, location)
+        publish_tables(spark, {"a": spark.range(2), "b": failing}, location)
     assert read_published(spark, location, "a").count() == 1
 
     publish_tables(spark, {"a": spark.range(3)}, location)

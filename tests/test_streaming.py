@@ -89,7 +89,8 @@ def test_aggregates_survive_disorder_and_a_stop(spark, awkward_dir, tmp_path, qu
 
 @pytest.mark.parametrize("killed_in", ["_write", "load"], ids=["before publishing", "after publishing"])
 def test_each_archive_is_loaded_once(spark, awkward_dir, tmp_path, killed_in):
-    result = run_with_a_stop(spark, tmp_path, "zip_uploads", ingest.live_archive_ingest, (ingest.ArchiveStore, killed_in))
+    sink = (ingest.ArchiveStore, killed_in)
+    result = run_with_a_stop(spark, tmp_path, "zip_uploads", ingest.live_archive_ingest, sink)
     assert rows(result) == rows(ingest.stream_zip_ingest(spark, awkward_dir))
     stored = ingest.ArchiveStore(spark, f"{tmp_path}/live").lines().groupBy("sha256").count()
     assert rows(stored) == rows(result.where("n_lines > 0").select("sha256", "n_lines"))
