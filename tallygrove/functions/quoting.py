@@ -17,6 +17,9 @@ from tallygrove.functions.names import identifier
 
 _OPENED = '"(?:[^"]++|"")*+'
 
+# Spark's CSV parser fails on a line with this many fields.
+_TOO_MANY_FIELDS = 20_480
+
 
 def csv_options(separator: str) -> dict[str, str]:
     """Options that make Spark's CSV reader follow the quoting described above."""
@@ -25,8 +28,7 @@ def csv_options(separator: str) -> dict[str, str]:
 
 def open_quote_pattern(separator: str) -> str:
     """A pattern, valid in Java and Python, that matches the whole of a line that ends inside a quoted field."""
-    sep = re.escape(separator)
-    return f'(?:(?:{_OPENED}"|(?!"))[^{sep}]*+{sep})*+{_OPENED}'
+    return f"{_field_and_separator(separator)}*+{_OPENED}"
 
 
 def close_quote(line: Column, separator: str) -> Column:
@@ -38,7 +40,9 @@ def close_quote(line: Column, separator: str) -> Column:
 def parse_fields(line: Column, separator: str, names: Sequence[str]) -> Column:
     """A struct of the line's leading fields as text. Empty and absent fields are null; further ones are ignored."""
     schema = ", ".join(f"{identifier(name)} string" for name in names)
-    return F.from_csv(close_quote(line, separator), schema, csv_options(separator))
+    without_extras = F.regexp_replace(line, rf"(?s)\A({_field_and_separator(separator)}{{{len(names)}}}).*", "$1")
+    parsable = F.when(F.octet_length(line) < _TOO_MANY_FIELDS - 1, line).otherwise(without_extras)
+    return F.from_csv(close_quote(parsable, separator), schema, csv_options(separator))
 
 
 def is_well_quoted(line: Column, separator: str, n_fields: int | None = None) -> Column:
@@ -47,3 +51,8 @@ def is_well_quoted(line: Column, separator: str, n_fields: int | None = None) ->
     field = f'(?:{_OPENED}"|(?!")[^{sep}]*+)'
     repeats = "*+" if n_fields is None else f"{{{n_fields - 1}}}"
     return line.rlike(rf"\A{field}(?:{sep}{field}){repeats}\z")
+
+
+def _field_and_separator(separator: str) -> str:
+    sep = re.escape(separator)
+    return f'(?:(?:{_OPENED}"|(?!"))[^{sep}]*+{sep})'

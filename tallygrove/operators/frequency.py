@@ -6,7 +6,7 @@ Every operator counts before it joins or ranks, so a frequent value crosses the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallygrove.functions.months import MONTH_NAMES, is_month, is_month_of, mont
 from tallygrove.functions.text import split_literal
 from tallygrove.operators.joins import distinct_values
 from tallygrove.operators.ranking import rank_all, top_k
+from tallygrove.storage import materialize
 
 
 def group_count(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -22,6 +23,27 @@ def group_count(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def count_in_one_pass(
+    df: DataFrame, occurrences: Mapping[str, Column], only_distinct: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Several tables of ``item`` and ``n`` from one scan, for rows that are costly to produce.
+
+    ``occurrences`` gives for each table the array of text items that a row adds to it, or null for none. A table
+    named in ``only_distinct`` is reduced to one row with a null item and the number of distinct non-null ones.
+    """
+    names = list(occurrences)
+    arrays = df.select(F.posexplode(F.array(*occurrences.values())).alias("_table", "_items"))
+    counts = group_count(arrays.select("_table", F.explode("_items").alias("item")), "_table", "item")
+    reduced = F.col("_table").isin([names.index(name) for name in only_distinct])
+    amount = F.when(reduced, F.col("item").isNotNull().cast("bigint")).otherwise(F.col("n"))
+    kept = counts.groupBy("_table", F.when(~reduced, F.col("item")).alias("item")).agg(F.sum(amount).alias("n"))
+
+    stored = materialize(kept)
+    tables = {name: stored.where(F.col("_table") == position).drop("_table") for position, name in enumerate(names)}
+    one_row = [F.lit(None).cast("string").alias("item"), F.zeroifnull(F.sum("n")).alias("n")]
+    return tables | {name: tables[name].agg(*one_row) for name in only_distinct}
+
+
 def entity_count(df: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
     """Three answers to "how many": rows (``n_rows``), non-null ids (``n_ids``) and distinct ids (``n_distinct``)."""
     has_id = F.col(id_column).isNotNull()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import COMPLETED, REPORT_YEAR, read_table
@@ -10,19 +10,15 @@ from tallygrove.functions.months import is_month, parse_month
 from tallygrove.operators.frequency import category_frequencies, listed_share, monthly_series
 
 
-def ends_in_year(trials: DataFrame, year: int) -> DataFrame:
-    """The completed rows whose ``completion`` text ends in the year, whether or not it is a valid month."""
-    return trials.where((F.col("status") == COMPLETED) & F.col("completion").endswith(f"{year:04d}"))
-
-
-def completion_spellings(trials: DataFrame, year: int) -> DataFrame:
-    """Completed rows per raw ``completion`` text that ends in the year, ranked by count."""
-    return category_frequencies(ends_in_year(trials, year), "completion")
+def completed_in(year: int) -> Column:
+    """Whether a row is completed and its ``completion`` text ends in the year, valid month or not."""
+    return (F.col("status") == COMPLETED) & F.col("completion").endswith(f"{year:04d}")
 
 
 def completed_by_year_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed studies per completion text ending in 2021, which shows the spellings that strict parsing drops."""
-    spellings = completion_spellings(read_table(spark, data_dir, "trials"), REPORT_YEAR)
+    completed = read_table(spark, data_dir, "trials").where(completed_in(REPORT_YEAR))
+    spellings = category_frequencies(completed, "completion")
     return spellings.select("completion", F.substring("completion", 1, 3).alias("month_text"), "n", "place")
 
 

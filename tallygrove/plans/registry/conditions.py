@@ -19,18 +19,13 @@ DOMINANT_SHARE = 0.005
 SHARE_TOLERANCE = 0.001
 
 
-def runner_up_conditions(trials: DataFrame) -> DataFrame:
-    """Places two to six among all pieces of the lists. Empty pieces and missing lists count, and usually lead."""
+def conditions_after_first_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places two to six over all snapshots. Empty pieces and missing lists count as a blank, which usually leads."""
     pieces = F.explode(split_literal(F.coalesce("conditions", F.lit("")), ","))
-    counts = group_count(trials.select(pieces.alias("condition_name")), "condition_name")
+    counts = group_count(read_table(spark, data_dir, "trials").select(pieces.alias("condition_name")), "condition_name")
     return top_k(counts, "condition_name", TOP_CONDITIONS, skip=1).select("place", "condition_name", "n")
 
 
-def conditions_after_first_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five conditions that follow the leader over all snapshots, the blank entry being one of them."""
-    return runner_up_conditions(read_table(spark, data_dir, "trials"))
-
-
 def trial_condition_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered row per piece of each list. Empty pieces stay, so that the list can be put together again."""
     pieces = F.posexplode(split_literal("conditions", ",")).alias("piece_no", "condition_name")

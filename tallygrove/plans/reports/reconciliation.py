@@ -16,40 +16,39 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import COMPLETED, PHARMA_FILE, REPORT_YEAR, TRIAL_FILE, table_location
 from tallygrove.functions.months import is_month_of, parse_month
 from tallygrove.functions.text import split_literal, strip_quotes
 from tallygrove.operators.crosstab import widen
-from tallygrove.operators.frequency import group_count, top_excluding
+from tallygrove.operators.frequency import count_in_one_pass
+from tallygrove.operators.joins import distinct_values
 from tallygrove.operators.ranking import top_k
-from tallygrove.plans.deliveries.files import QUESTION_FIELDS
-from tallygrove.plans.registry.completions import ends_in_year
-from tallygrove.plans.registry.conditions import runner_up_conditions
+from tallygrove.plans.registry.completions import completed_in
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
-from tallygrove.plans.reports.trial_report import all_answers, positional_records
 from tallygrove.sources.delimited import drop_headers, lines_after_first, parse_lines, read_lines, split_lines
-from tallygrove.storage import stage
 
 
 def reconcile(spark: SparkSession, trial_location: str, pharma_location: str, year: int) -> dict[str, DataFrame]:
-    """Every ``question`` and ``item`` with each version's count (``answers``), and the ``disagreements`` among them.
+    """Answer the five questions in three ways, and list where the answers differ.
 
-    A count is null where a version does not list the item. ``difference`` is then ``listing``; it is ``count`` where
-    all list the item with different counts, and null where they agree.
+    ``answers`` has every ``question`` and ``item`` with each version's count, which is null where a version does not
+    list the item. ``difference`` is then ``listing``; it is ``count`` where all list the item with different counts,
+    and null where they agree. ``disagreements`` has the rows with a difference.
     """
     trial_lines, pharma_lines = read_lines(spark, trial_location), read_lines(spark, pharma_location)
     versions = _csv_versions(trial_lines, pharma_lines, year)
     versions["positional"] = _positional_version(trial_lines, pharma_lines, year)
 
-    stacked = (
-        all_answers(answers).toDF("question", "item", "n").withColumn("version", F.lit(name))
-        for name, answers in versions.items()
+    labelled = (
+        answer.select(F.lit(version), F.struct(F.lit(question).alias("question"), "item"), "n")
+        for version, answers in versions.items()
+        for question, answer in answers.items()
     )
-    entries = reduce(DataFrame.union, stacked).withColumn("entry", F.struct("question", "item"))
-    counts = [f"n_{name}" for name in versions]
+    entries = reduce(DataFrame.union, labelled).toDF("version", "entry", "n")
+    counts = [f"n_{version}" for version in versions]
     side_by_side = widen(entries, "entry", "version", list(versions)).wide("n_").select("entry.*", *counts)
     unlisted = F.exists(F.array(*counts), lambda count: count.isNull())
     difference = F.when(unlisted, "listing").when(F.least(*counts) != F.greatest(*counts), "count")
@@ -64,40 +63,56 @@ def reconcile_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_versions(trial_lines: DataFrame, pharma_lines: DataFrame, year: int) -> dict[str, dict[str, DataFrame]]:
-    records = parse_lines(lines_after_first(trial_lines), TRIAL_FILE.separator, TRIAL_FILE.fields)
-    trials = stage(records.select(*QUESTION_FIELDS), "csv-records")
+    completed = (F.col("status") == COMPLETED) & is_month_of(F.col("completion"), year)
+    month = F.when(completed, F.array(F.date_format(parse_month(F.col("completion")), "MMM yyyy")))
+    one_row = F.array(F.lit(None).cast("string"))
+    counts = count_in_one_pass(
+        parse_lines(lines_after_first(trial_lines), TRIAL_FILE.separator, TRIAL_FILE.fields),
+        {
+            "rows": one_row,
+            "rows with id": F.when(F.col("id").isNotNull(), one_row),
+            "types": F.array("study_type"),
+            "conditions": split_literal("conditions", ","),
+            "sponsors": F.array("sponsor"),
+            "months": month,
+            "months with sponsor": F.when(F.col("sponsor").isNotNull(), month),
+        },
+    )
     companies = parse_lines(lines_after_first(pharma_lines), PHARMA_FILE.separator, PHARMA_FILE.fields)
-
-    pieces = trials.select(F.explode(split_literal("conditions", ",")).alias("piece"))
-    rankings = {
-        "conditions": top_k(group_count(pieces, "piece"), "piece", TOP_CONDITIONS).drop("place"),
-        "sponsors": top_excluding(trials, "sponsor", companies.select("parent_company"), TOP_SPONSORS).drop("place"),
+    counting_rows = {
+        "studies": counts["rows"],
+        "types": counts["types"],
+        "conditions": top_k(counts["conditions"], "item", TOP_CONDITIONS),
+        "sponsors": _leading_sponsors(counts["sponsors"], companies.select("parent_company")),
+        "months": counts["months"],
     }
-    completed = trials.where((F.col("status") == COMPLETED) & is_month_of(F.col("completion"), year))
-    month = F.date_format(parse_month(F.col("completion")), "MMM yyyy")
-
-    def counting(studies: str, types: str, months: str) -> dict[str, DataFrame]:
-        return rankings | {
-            "studies": trials.agg(_no_item(), F.count(studies)),
-            "types": trials.groupBy("study_type").agg(F.count(types)),
-            "months": completed.groupBy(month).agg(F.count(months)),
-        }
-
-    return {"dataframe": counting("*", "*", "*"), "sql": counting("id", "study_type", "sponsor")}
+    counting_values = {
+        "studies": counts["rows with id"],
+        "types": counts["types"].withColumn("n", F.when(F.col("item").isNull(), 0).otherwise(F.col("n"))),
+        "months": counts["months"].drop("n").join(counts["months with sponsor"], "item", "left").fillna(0),
+    }
+    return {"dataframe": counting_rows, "sql": counting_rows | counting_values}
 
 
 def _positional_version(trial_lines: DataFrame, pharma_lines: DataFrame, year: int) -> dict[str, DataFrame]:
-    trials = stage(positional_records(drop_headers(trial_lines)), "positional-records")
-    pieces = split_lines(drop_headers(pharma_lines), PHARMA_FILE.separator, PHARMA_FILE.positions(["parent_company"]))
-    parents = pieces.select(strip_quotes("parent_company"))
-    return {
-        "studies": trials.agg(_no_item(), F.count_distinct("id")),
-        "types": group_count(trials, "study_type"),
-        "conditions": runner_up_conditions(trials).drop("place"),
-        "sponsors": top_excluding(trials, "sponsor", parents, TOP_SPONSORS).drop("place"),
-        "months": group_count(ends_in_year(trials, year), "completion"),
+    pieces = split_lines(drop_headers(trial_lines), TRIAL_FILE.separator, TRIAL_FILE.positions())
+    counts = count_in_one_pass(
+        pieces.where(F.col("n_fields") >= len(TRIAL_FILE.fields)),
+        {
+            "studies": F.array("id"),
+            "types": F.array("study_type"),
+            "conditions": split_literal("conditions", ","),
+            "sponsors": F.array("sponsor"),
+            "months": F.when(completed_in(year), F.array("completion")),
+        },
+        only_distinct=["studies"],
+    )
+    companies = split_lines(drop_headers(pharma_lines), PHARMA_FILE.separator, PHARMA_FILE.positions())
+    return counts | {
+        "conditions": top_k(counts["conditions"], "item", TOP_CONDITIONS, skip=1),
+        "sponsors": _leading_sponsors(counts["sponsors"], companies.select(strip_quotes("parent_company"))),
     }
 
 
-def _no_item() -> Column:
-    return F.lit(None).cast("string")
+def _leading_sponsors(counts: DataFrame, parents: DataFrame) -> DataFrame:
+    return top_k(counts.join(distinct_values(parents, "item"), "item", "left_anti"), "item", TOP_SPONSORS)

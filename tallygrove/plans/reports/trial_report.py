@@ -3,6 +3,8 @@
 The report answers five questions, each as an ordered table of ``place``, ``item`` and ``n``: the number of distinct
 ``studies``, all study ``types``, the five leading ``conditions``, the ten leading ``sponsors`` that are not drug
 companies, and completed studies by ``months``.
+
+Unpacking and parsing cost far more than counting, so one pass over the delivery counts for all five questions.
 """
 
 from __future__ import annotations
@@ -15,14 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import COMPLETED, PHARMA_FILE, REPORT_YEAR, TRIAL_FILE, Layout, table_location
-from tallygrove.functions.text import empty_to_null
-from tallygrove.operators.frequency import category_frequencies, monthly_counts, top_entries, top_excluding
+from tallygrove.functions.months import is_month_of, month_name, parse_month
+from tallygrove.functions.quoting import parse_fields
+from tallygrove.functions.text import empty_to_null, split_literal
+from tallygrove.operators.frequency import count_in_one_pass
+from tallygrove.operators.ranking import rank_all, top_k
 from tallygrove.plans.deliveries.files import QUESTION_FIELDS, pharma_records, trial_records
-from tallygrove.plans.registry.completions import completion_spellings
+from tallygrove.plans.registry.completions import completed_in
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
-from tallygrove.sources.archives import UnpackedText, distinct_archives, read_uploads, unpack_text
-from tallygrove.sources.delimited import parse_lines, read_lines, split_lines
-from tallygrove.storage import stage
+from tallygrove.sources.archives import distinct_archives, read_uploads, unpack_text
+from tallygrove.sources.delimited import read_lines, split_lines
+from tallygrove.storage import materialize
 
 QUESTIONS = ("studies", "types", "conditions", "sponsors", "months")
 
@@ -32,42 +37,39 @@ logger = logging.getLogger(__name__)
 def report_from_files(
     spark: SparkSession, trial_location: str, pharma_location: str, year: int
 ) -> dict[str, DataFrame]:
-    """The five answers for the snapshot of ``year``, with the months in calendar order.
+    """The five answers from the trial and company files of one year's snapshot, with the months in calendar order."""
+    trials = trial_records(read_lines(spark, trial_location), year)
+    completed = (F.col("status") == COMPLETED) & is_month_of(F.col("completion"), F.col("file_year"))
+    counts = count_in_one_pass(trials, _occurrences(completed), only_distinct=["studies"])
+    companies = pharma_records(read_lines(spark, pharma_location))
+    parents = materialize(companies.select(F.col("parent_company").alias("item")).distinct())
 
-    The text is parsed once, into a columnar table from which each question reads only its own fields.
-    """
-    records = trial_records(read_lines(spark, trial_location), year)
-    trials = stage(records.select(*QUESTION_FIELDS, "file_year"), "trial-records")
-    parents = pharma_records(read_lines(spark, pharma_location)).select("parent_company")
-    months = monthly_counts(trials.where(F.col("status") == COMPLETED), "completion", F.col("file_year"))
-    return _first_four_answers(trials, parents) | {"months": _answer(months, "month_name", place="month_no")}
+    months = counts["months"].groupBy(F.month(parse_month(F.col("item"))).alias("place")).agg(F.sum("n").alias("n"))
+    return _answers(counts, parents, months.withColumn("item", month_name(F.col("place"))))
 
 
 def report_from_archives(spark: SparkSession, location: str, year: int) -> dict[str, DataFrame]:
     """The five answers from zipped deliveries, and the ``unreadable`` archives that had to be left out.
 
     Trial fields are taken by position, whatever their quotes. The months are the raw completion texts that end in
-    ``year``, ranked by count. Each archive is unpacked once, into a folder that is new for every run.
+    ``year``, ranked by count. Nothing is unpacked to disk, so no earlier run can leave anything in the way.
     """
-    archives = distinct_archives(read_uploads(spark, location)).select("upload_id", "zip_name", "zip_bytes")
-    patterns = [TRIAL_FILE.member_pattern, PHARMA_FILE.member_pattern]
-    text = UnpackedText(stage(unpack_text(archives, patterns).parts, "unpacked"))
-    if n_unreadable := text.unreadable().count():
+    archives = distinct_archives(read_uploads(spark, location)).drop("sha256")
+    lines = unpack_text(archives, [TRIAL_FILE.member_pattern, PHARMA_FILE.member_pattern]).lines_and_failures()
+    pieces = split_lines(lines, TRIAL_FILE.separator, TRIAL_FILE.positions(QUESTION_FIELDS), keep=lines.columns)
+    fields = pieces.withColumns({name: empty_to_null(name) for name in QUESTION_FIELDS})
+
+    is_trial = _is_member(TRIAL_FILE) & (F.col("n_fields") >= len(TRIAL_FILE.fields))
+    company = parse_fields(F.col("line_text"), PHARMA_FILE.separator, PHARMA_FILE.fields)
+    occurrences = {question: F.when(is_trial, items) for question, items in _occurrences(completed_in(year)).items()}
+    occurrences["parents"] = F.when(_is_member(PHARMA_FILE), F.array(company["parent_company"]))
+    occurrences["unreadable"] = F.when(~F.col("readable"), F.array(F.concat_ws(" #", "zip_name", "upload_id")))
+    counts = count_in_one_pass(fields, occurrences, only_distinct=["studies"])
+
+    unreadable = counts["unreadable"].select(F.col("item").alias("upload"))
+    if n_unreadable := unreadable.count():
         logger.warning("%d unreadable archives at %s are left out of the report", n_unreadable, location)
-
-    fields = positional_records(_member_lines(text, TRIAL_FILE))
-    trials = stage(fields.select(*[empty_to_null(name).alias(name) for name in QUESTION_FIELDS]), "trial-records")
-    companies = parse_lines(_member_lines(text, PHARMA_FILE), PHARMA_FILE.separator, PHARMA_FILE.fields)
-    return _first_four_answers(trials, companies.select("parent_company")) | {
-        "months": _answer(completion_spellings(trials, year), "completion"),
-        "unreadable": text.unreadable(),
-    }
-
-
-def positional_records(lines: DataFrame) -> DataFrame:
-    """The question fields of trial lines cut at every pipe, leaving out the lines that have too few fields."""
-    fields = split_lines(lines, TRIAL_FILE.separator, TRIAL_FILE.positions(QUESTION_FIELDS))
-    return fields.where(F.col("n_fields") >= len(TRIAL_FILE.fields)).drop("n_fields")
+    return _answers(counts, counts["parents"], rank_all(counts["months"], "item")) | {"unreadable": unreadable}
 
 
 def all_answers(report: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,19 +88,27 @@ def trial_report_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_answers(report_from_archives(spark, table_location(data_dir, "zip_uploads"), REPORT_YEAR))
 
 
-def _first_four_answers(trials: DataFrame, parents: DataFrame) -> dict[str, DataFrame]:
-    studies = trials.agg(F.lit(1).alias("place"), F.count_distinct("id").alias("n"))
+def _occurrences(completed: Column) -> dict[str, Column]:
+    """What a trial record adds to the count of each question."""
     return {
-        "studies": _answer(studies, F.lit(None).cast("string")),
-        "types": _answer(category_frequencies(trials, "study_type"), "study_type"),
-        "conditions": _answer(top_entries(trials, "conditions", "condition", TOP_CONDITIONS), "condition"),
-        "sponsors": _answer(top_excluding(trials, "sponsor", parents, TOP_SPONSORS), "sponsor"),
+        "studies": F.array("id"),
+        "types": F.array("study_type"),
+        "conditions": F.array_remove(split_literal("conditions", ","), ""),
+        "sponsors": F.array("sponsor"),
+        "months": F.when(completed, F.array("completion")),
     }
 
 
-def _answer(ranked: DataFrame, item: Column | str, place: str = "place") -> DataFrame:
-    return ranked.select(place, item, "n").toDF("place", "item", "n").orderBy("place")
+def _answers(counts: Mapping[str, DataFrame], parents: DataFrame, months: DataFrame) -> dict[str, DataFrame]:
+    ranked = {
+        "studies": counts["studies"].withColumn("place", F.lit(1)),
+        "types": rank_all(counts["types"], "item"),
+        "conditions": top_k(counts["conditions"], "item", TOP_CONDITIONS),
+        "sponsors": top_k(counts["sponsors"].join(parents, "item", "left_anti"), "item", TOP_SPONSORS),
+        "months": months,
+    }
+    return {question: answer.select("place", "item", "n").orderBy("place") for question, answer in ranked.items()}
 
 
-def _member_lines(text: UnpackedText, layout: Layout) -> DataFrame:
-    return text.lines().where(F.col("member_name").like(layout.member_pattern.replace("*", "%")))
+def _is_member(layout: Layout) -> Column:
+    return F.col("member_name").like(layout.member_pattern.replace("*", "%"))

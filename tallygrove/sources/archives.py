@@ -51,9 +51,13 @@ class UnpackedText:
 
     def lines(self) -> DataFrame:
         """``member_name`` and ``line_text`` of the lines that are neither blank nor their member's header."""
-        lines = self.parts.withColumn("line_text", F.explode("lines"))
-        records = lines.where((F.col("line_text") != F.col("header")) & ~is_blank("line_text"))
-        return records.drop("readable", "n_members", "header", "lines")
+        return self.lines_and_failures().where("readable").drop("readable")
+
+    def lines_and_failures(self) -> DataFrame:
+        """:meth:`lines` and, from the same pass, a row with ``readable`` false for each archive that was skipped."""
+        lines = self.parts.withColumn("line_text", F.explode_outer("lines"))
+        is_record = (F.col("line_text") != F.col("header")) & ~is_blank("line_text")
+        return lines.where(is_record | ~F.col("readable")).drop("n_members", "header", "lines")
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:

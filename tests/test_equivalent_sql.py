@@ -1,23 +1,37 @@
 """Every named query that SQL can state gives the rows that DuckDB gives for that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tallygrove.queries import equivalent_sql, named_queries
-from tests.support import assert_matches_sql
+from tallygrove.queries import Query, equivalent_sql, named_queries
+from tests.support import LARGE_TABLE_PLANS, assert_matches_sql, settings
 
 STATED = [query for query in named_queries().values() if equivalent_sql(query)]
 
+CASES = {
+    "sample tables": ("sample_dir", {}),
+    "awkward tables": ("awkward_dir", {}),
+    "large-table plans": ("awkward_dir", LARGE_TABLE_PLANS),
+    "empty tables": ("empty_dir", {}),
+}
 
-@pytest.mark.parametrize("query", STATED)
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), equivalent_sql(query), sample_dir)
 
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark) -> dict[Query, Future]:
+    """The finished comparison of each selected query. Small queries leave cores idle, so they run side by side."""
+    fixture, changes = CASES[request.param]
+    data_dir = request.getfixturevalue(fixture)
+    tests = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [test["query"] for test in tests if test["comparisons"] == request.param]
 
-@pytest.mark.parametrize("query", STATED)
-def test_awkward_tables(spark, awkward_dir, either_plan, query):
-    assert_matches_sql(query(spark, awkward_dir), equivalent_sql(query), awkward_dir)
+    def compare(query: Query) -> None:
+        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+    with settings(spark, changes), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), equivalent_sql(query), empty_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

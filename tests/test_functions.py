@@ -99,6 +99,11 @@ def test_very_long_line_is_read_whole(spark):
     assert spark.range(1).select(quoting.parse_fields(F.substr(line, F.lit(50_001)), "|", ["x"]).x).first()[0] == value
 
 
+def test_any_number_of_extra_fields_is_ignored(spark):
+    line = F.concat(F.lit('a|"b|c"'), F.repeat(F.lit("|x"), 100_000))
+    assert tuple(spark.range(1).select(quoting.parse_fields(line, "|", ["x", "y"])).first()[0]) == ("a", "b|c")
+
+
 def test_names_and_constants_survive_sql_text(spark):
     odd = ["it's", "a.b`c", "back\\slash\\", "${spark.master}"]
     assert spark.range(1).select(text_array(odd)).first()[0] == odd

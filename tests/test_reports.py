@@ -59,7 +59,7 @@ def test_report_from_archives_counts_copies_once_and_reports_the_unreadable(spar
     report = report_from_archives(spark, str(tmp_path), 2021)
     months = [(1, "Jan 2021", 2), (2, "Apr 2021", 1), (3, "Feb 2021", 1), (4, "late 2021", 1)]
     assert as_delivered(report) == ANSWERS | {"months": months}
-    assert rows(report["unreadable"].select("zip_name")) == [("cut off.zip",)]
+    assert [row.upload.partition(" #")[0] for row in report["unreadable"].collect()] == ["cut off.zip"]
     assert "1 unreadable" in caplog.text
 
 

@@ -71,7 +71,8 @@ def assert_is_close_thinning(curve, scores, labels):
 def test_binned_curve_with_a_rare_class_and_a_huge_tie(spark):
     random = np.random.default_rng(11)
     labels = (random.random(90_000) < 0.02).astype(int)
-    scores = np.where(random.random(len(labels)) < 1 / 3, 0.5, random.normal(labels, 1))
+    zeros = random.choice([-0.0, 0.0], len(labels))
+    scores = np.where(random.random(len(labels)) < 1 / 3, zeros, random.normal(labels, 1))
     scored = table(spark, [*zip(scores, labels.tolist()), *IGNORED], SCHEMA).repartition(6)
     assert_is_close_thinning(roc.binned_roc_curve(scored), scores, labels)
 
