@@ -10,20 +10,21 @@ from tallygrove.sources.delimited import parse_lines
 from tallygrove.storage import materialize, scratch_folder
 
 
-def zipped_trial_records(uploads: DataFrame) -> DataFrame:
-    """The trial records in the archives, with their ``upload_id`` and ``member_name``.
+def unpack_trials(uploads: DataFrame) -> dict[str, DataFrame]:
+    """The trial ``records`` in the archives, with their upload and member, and the ``unreadable`` archives.
 
-    An archive that was sent again counts once. Quoted fields may hold separators and line breaks. Each unreadable
-    archive is skipped with a warning in the executor's log; :func:`unreadable_uploads` lists them as a table.
+    An archive that was sent again counts once. Quoted fields may hold separators and line breaks. Reading the records
+    also logs a warning for each archive that is skipped.
     """
-    archives = distinct_archives(uploads).select("upload_id", "zip_bytes")
+    archives = distinct_archives(uploads).drop("sha256")
     text = unpack_text(archives, [TRIAL_FILE.member_pattern], quoted_separator=TRIAL_FILE.separator)
-    return parse_lines(text.lines(), TRIAL_FILE.separator, TRIAL_FILE.fields, keep=["upload_id", "member_name"])
+    records = parse_lines(text.lines(), TRIAL_FILE.separator, TRIAL_FILE.fields, keep=["upload_id", "member_name"])
+    return {"records": records, "unreadable": text.unreadable()}
 
 
 def read_zipped_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trial records of all distinct, readable uploads, without unpacking anything to disk."""
-    return zipped_trial_records(read_table(spark, data_dir, "zip_uploads"))
+    return unpack_trials(read_table(spark, data_dir, "zip_uploads"))["records"]
 
 
 def stage_zip_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tallygrove.datasets import COMPLETED, PHARMA_FILE, REPORT_YEAR, TRIAL_FILE,
 from tallygrove.functions.months import MONTH_NAMES, parse_month
 from tallygrove.functions.names import text_array
 from tallygrove.functions.quoting import csv_options
+from tallygrove.operators.ranking import rank_all
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
 from tallygrove.plans.reports.trial_report import all_answers
 from tallygrove.sources.catalog import Database
@@ -19,12 +20,8 @@ MONTHLY_VIEW = "completed_per_month"
 
 STUDIES_SQL = f"SELECT 1 AS place, string(NULL) AS item, count(DISTINCT id) AS n FROM {SNAPSHOT_VIEW}"
 
-TYPES_SQL = f"""
-SELECT row_number() OVER (ORDER BY count(*) DESC, study_type NULLS LAST) AS place, study_type AS item, count(*) AS n
-FROM {SNAPSHOT_VIEW}
-GROUP BY study_type
-ORDER BY place
-"""
+# This answer has no limit, so its places are added afterwards: row_number() would number it in a single task.
+TYPES_SQL = f"SELECT study_type AS item, count(*) AS n FROM {SNAPSHOT_VIEW} GROUP BY study_type"
 
 CONDITIONS_SQL = f"""
 WITH leaders AS (
@@ -89,7 +86,7 @@ def report_from_catalog(
 
     return {
         "studies": spark.sql(STUDIES_SQL),
-        "types": spark.sql(TYPES_SQL),
+        "types": rank_all(spark.sql(TYPES_SQL), "item").select("place", "item", "n").orderBy("place"),
         "conditions": spark.sql(CONDITIONS_SQL),
         "sponsors": spark.sql(SPONSORS_SQL, {"pharma": database.full_name("pharma")}),
         "months": spark.sql(MONTHS_SQL),

@@ -57,11 +57,11 @@ def report_from_archives(spark: SparkSession, location: str, year: int) -> dict[
     archives = distinct_archives(read_uploads(spark, location)).drop("sha256")
     lines = unpack_text(archives, [TRIAL_FILE.member_pattern, PHARMA_FILE.member_pattern]).lines_and_failures()
     pieces = split_lines(lines, TRIAL_FILE.separator, TRIAL_FILE.positions(QUESTION_FIELDS), keep=lines.columns)
-    fields = pieces.withColumns({name: empty_to_null(name) for name in QUESTION_FIELDS})
-
     is_trial = _is_member(TRIAL_FILE) & (F.col("n_fields") >= len(TRIAL_FILE.fields))
+    fields = pieces.withColumns({"is_trial": is_trial} | {name: empty_to_null(name) for name in QUESTION_FIELDS})
+
     company = parse_fields(F.col("line_text"), PHARMA_FILE.separator, PHARMA_FILE.fields)
-    occurrences = {question: F.when(is_trial, items) for question, items in _occurrences(completed_in(year)).items()}
+    occurrences = {name: F.when(F.col("is_trial"), items) for name, items in _occurrences(completed_in(year)).items()}
     occurrences["parents"] = F.when(_is_member(PHARMA_FILE), F.array(company["parent_company"]))
     occurrences["unreadable"] = F.when(~F.col("readable"), F.array(F.concat_ws(" #", "zip_name", "upload_id")))
     counts = count_in_one_pass(fields, occurrences, only_distinct=["studies"])

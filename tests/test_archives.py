@@ -5,7 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 from tallygrove.datasets import read_table
-from tallygrove.plans.deliveries.uploads import read_zipped_trials, stage_zip_uploads, unreadable_uploads
+from tallygrove.plans.deliveries.uploads import read_zipped_trials, stage_zip_uploads, unpack_trials, unreadable_uploads
 from tallygrove.plans.reports.trial_report import trial_report_from_archives
 from tallygrove.sources.archives import stage_members, unpack_text
 from tallygrove.streaming.ingest import stream_zip_ingest
@@ -50,6 +50,13 @@ def test_unreadable_uploads(spark, data_dir):
     assert_same_rows(unreadable_uploads(spark, data_dir), expected)
 
 
+def test_unreadable_archives_are_reported_beside_the_records(spark, awkward_dir):
+    firsts = brute_force.first_uploads(stored_rows(awkward_dir, "zip_uploads"))
+    expected = [(upload_id,) for data, upload_id in firsts.items() if brute_force.members(data) is None]
+    unreadable = unpack_trials(read_table(spark, awkward_dir, "zip_uploads"))["unreadable"]
+    assert_same_rows(unreadable.select("upload_id"), expected)
+
+
 def test_zipped_trials(spark, data_dir):
     expected = []
     for data, upload_id in brute_force.first_uploads(stored_rows(data_dir, "zip_uploads")).items():
