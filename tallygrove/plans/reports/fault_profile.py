@@ -20,7 +20,7 @@ from tallygrove.storage import scratch_folder, stage
 
 
 def profile_fault_files(spark: SparkSession, location: str, sensors: Sequence[str] = SENSORS) -> dict[str, DataFrame]:
-    """Profile the files, which are parsed once. Every field, the label too, is read as a decimal number.
+    """Size, types, missing values, statistics and class balance of fault files, with all fields read as numbers.
 
     ``summary`` has each column's statistics, with ``n_missing`` for anything but a finite number. ``schema`` has its
     type and its nulls and NaNs. ``class_balance``, ``label_box``, ``label_histogram`` and ``label_density`` describe
