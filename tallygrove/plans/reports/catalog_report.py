@@ -13,6 +13,7 @@ from tallygrove.operators.ranking import rank_all
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
 from tallygrove.plans.reports.trial_report import all_answers
 from tallygrove.sources.catalog import Database
+from tallygrove.sources.delimited import drop_header_rows
 from tallygrove.storage import is_parquet
 
 SNAPSHOT_VIEW = "snapshot_trials"
@@ -100,7 +101,10 @@ def trial_report_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _register(database: Database, table: str, location: str, layout: Layout) -> DataFrame:
+    """Register the files as an external table, and return its records."""
     if is_parquet(location):
         return database.register_external(table, location, "parquet")
-    options = {**csv_options(layout.separator), "header": "true"}
-    return database.register_external(table, location, "csv", layout.text_schema(), options)
+    schema, options = layout.text_schema(), csv_options(layout.separator)
+    rows = database.register_external(table, location, "csv", schema, {**options, "header": "true"})
+    header = database.spark.read.options(**options).csv(location, schema).first()
+    return drop_header_rows(rows, header) if header else rows

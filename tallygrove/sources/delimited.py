@@ -8,12 +8,14 @@ by aggregation, and every other line is judged where it lies.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrove.functions.names import text_array
+from tallygrove.functions.names import identifier, text_array
 from tallygrove.functions.numbers import WIDENING_TYPES, narrowest_type
 from tallygrove.functions.quoting import csv_options, parse_fields
 from tallygrove.functions.text import is_blank, split_literal
@@ -39,6 +41,12 @@ def write_delimited(df: DataFrame, location: str, separator: str) -> None:
     )
 
 
+def drop_header_rows(df: DataFrame, header: Sequence[str | None]) -> DataFrame:
+    """The rows of a table of text columns other than repeats of its header, which Spark's CSV source lets through."""
+    same = [F.col(identifier(name)).eqNullSafe(title) for name, title in zip(df.columns, header, strict=True)]
+    return df.where(~reduce(and_, same))
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The line table at a location that ends in ``.parquet``, or else that of the text files there."""
     if is_parquet(location):

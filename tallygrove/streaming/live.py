@@ -11,16 +11,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallygrove.datasets import SCHEMAS, table_location
+from tallygrove.session import is_local
 from tallygrove.storage import VersionedFolder, find, read_parquet
 
 BATCH_ID = "batch_id"
 COMPACT_EVERY = 100
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """One of the known tables as a stream of its present and future files, at most ``max_files`` to a batch."""
+    """One of the known tables as a stream of its present and future files.
+
+    A backlog is worked off in batches of ``max_files``, or else of a size that suits the cluster, so that a stop
+    costs one batch rather than all the work so far.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files is not None:
+    if max_files is None:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    else:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source refuses a table that is a single file unless its path is a glob.
     location = table_location(data_dir, name)
@@ -99,9 +110,22 @@ class UpsertLog:
 
 
 def keep_current(
-    aggregate: DataFrame, keys: Sequence[str], folder: str, view: Callable[[DataFrame], DataFrame] | None = None
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    view: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    condense: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> LiveTable:
-    """Store a streaming aggregate by its grouping ``keys``. The result is ``view`` of the stored rows, if given."""
-    log = UpsertLog(aggregate.sparkSession, folder, aggregate.schema, keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(log.write)
-    return LiveTable(writer, folder, (lambda: view(log.read())) if view else log.read)
+    """Upsert by ``keys`` the rows of a streaming aggregate that each batch changes, or ``condense`` of those.
+
+    The result is ``view`` of the stored rows. On a cluster whose session names no state store, this selects
+    RocksDB, because state that is never dropped outgrows the executors' heaps.
+    """
+    spark = aggregate.sparkSession
+    if not is_local(spark) and spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    log = UpsertLog(spark, folder, condense(aggregate).schema, keys)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(
+        lambda changed, batch_id: log.write(condense(changed), batch_id)
+    )
+    return LiveTable(writer, folder, lambda: view(log.read()))

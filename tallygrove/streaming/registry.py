@@ -14,7 +14,7 @@ from tallygrove.operators.frequency import group_count, list_entries, monthly_co
 from tallygrove.operators.joins import distinct_values
 from tallygrove.operators.versions import latest_versions
 from tallygrove.storage import scratch_folder, stage
-from tallygrove.streaming.live import LiveTable, UpsertLog, keep_current, read_stream
+from tallygrove.streaming.live import LiveTable, keep_current, read_stream
 
 
 def live_distinct_studies(trials: DataFrame, folder: str) -> LiveTable:
@@ -53,11 +53,10 @@ def live_type_frequencies(trials: DataFrame, folder: str) -> LiveTable:
     def new_records(seen: DataFrame) -> DataFrame:
         return group_count(seen.where("first_batch = last_batch"), *keys, "first_batch")
 
-    log = UpsertLog(trials.sparkSession, folder, new_records(sightings).schema, [*keys, "first_batch"])
-    writer = sightings.writeStream.outputMode("update").foreachBatch(
-        lambda seen, batch_id: log.write(new_records(seen), batch_id)
-    )
-    return LiveTable(writer, folder, lambda: log.read().groupBy(*keys).agg(F.sum("n").alias("n")))
+    def per_type(batches: DataFrame) -> DataFrame:
+        return batches.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+    return keep_current(sightings, [*keys, "first_batch"], folder, per_type, condense=new_records)
 
 
 def live_condition_counts(trials: DataFrame, folder: str) -> LiveTable:

@@ -63,8 +63,7 @@ def test_report_from_archives_counts_copies_once_and_reports_the_unreadable(spar
     assert "1 unreadable" in caplog.text
 
 
-def test_report_from_catalog_can_be_rerun_and_leaves_its_names(spark, delivery, tmp_path):
-    (tmp_path / "trials.csv").write_text("\n".join([TRIAL_HEADER, *RECORDS]))
+def test_report_from_catalog_can_be_rerun_and_leaves_its_names(spark, delivery):
     report_from_catalog(spark, *delivery, 2020, "registry")
     assert as_delivered(report_from_catalog(spark, *delivery, 2021, "registry")) == ANSWERS
     kinds = {entry.name: entry.tableType for entry in spark.catalog.listTables("registry") if not entry.isTemporary}

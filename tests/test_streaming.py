@@ -11,7 +11,7 @@ from tallygrove.cli import main
 from tallygrove.datasets import SCHEMAS, read_table, table_location
 from tallygrove.queries import equivalent_sql
 from tallygrove.streaming import faults, ingest, registry
-from tallygrove.streaming.live import UpsertLog, read_stream
+from tallygrove.streaming.live import ROCKSDB, STATE_STORE_SETTING, UpsertLog, read_stream
 from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, rows, settings, table
 
@@ -96,6 +96,14 @@ def test_each_archive_is_loaded_once(spark, awkward_dir, tmp_path, killed_in):
     assert rows(stored) == rows(result.where("n_lines > 0").select("sha256", "n_lines"))
 
 
+def test_state_is_kept_in_rocksdb_on_a_cluster(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallygrove.streaming.live.is_local", lambda spark: False)
+    session = spark.newSession()
+    result = run_with_a_stop(session, tmp_path, "trials", registry.live_type_frequencies, (UpsertLog, "write"))
+    assert session.conf.get(STATE_STORE_SETTING) == ROCKSDB
+    assert_matches_sql(result, equivalent_sql(registry.stream_type_frequencies), awkward_dir)
+
+
 def test_upsert_log_reads_the_same_across_replays_and_compactions(spark, tmp_path):
     schema, current = "name string, n int", {}
     log = UpsertLog(spark, str(tmp_path), table(spark, [], schema).schema, ["name"], compact_every=2)
