@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.datasets import TRIAL_FILE, read_table
-from tallygrove.sources.archives import distinct_archives, stage_members, unpack_text
+from tallygrove.sources.archives import check_archives, distinct_archives, stage_members, unpack_text
 from tallygrove.sources.delimited import parse_lines
 from tallygrove.storage import materialize, scratch_folder
 
@@ -35,4 +35,4 @@ def stage_zip_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that are cut off or damaged, and so have to be asked for again."""
-    return unpack_text(read_table(spark, data_dir, "zip_uploads"), patterns=[]).unreadable()
+    return check_archives(read_table(spark, data_dir, "zip_uploads")).where("NOT readable").drop("readable")

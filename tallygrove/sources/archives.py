@@ -6,7 +6,7 @@ and every member unpacks. An unreadable one contributes nothing, is reported, an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from zipfile import ZipFile
 
@@ -18,12 +18,15 @@ from pyspark.sql.types import StructType
 
 from tallygrove.functions.quoting import open_quote_pattern
 from tallygrove.functions.text import is_blank
+from tallygrove.session import shuffle_partitions
 from tallygrove.sources import unzip
 from tallygrove.storage import is_parquet, qualified
 
 UPLOAD_SCHEMA = "upload_id bigint, zip_name string, uploaded_at timestamp_ntz, zip_bytes binary"
 PART_SCHEMA = "readable boolean, n_members int, member_name string, header string, lines array<string>"
 
+LARGE_ARCHIVE_BYTES = 32 * 2**20
+
 _STAGED_SCHEMA = "member_name string, readable boolean, size_bytes bigint, sha256 string, path string"
 
 # Workers then need no copy of this package.
@@ -89,15 +92,32 @@ def distinct_archives(uploads: DataFrame) -> DataFrame:
     )
 
 
-def unpack_text(archives: DataFrame, patterns: Sequence[str], quoted_separator: str | None = None) -> UnpackedText:
+def unpack_text(
+    archives: DataFrame,
+    patterns: Sequence[str],
+    quoted_separator: str | None = None,
+    large_bytes: int = LARGE_ARCHIVE_BYTES,
+) -> UnpackedText:
     """Read the UTF-8 members whose full name matches one of the glob ``patterns``.
 
     Lines end at LF, CRLF or the member's end. With ``quoted_separator``, the members are files with that
     separator, and a line break inside a quoted field does not end a line.
+
+    One task has to inflate an archive, but the text of one above ``large_bytes`` is then dealt out to all tasks.
     """
     open_quote = quoted_separator and open_quote_pattern(quoted_separator)
-    parts = _map_archives(archives, lambda archive, _: unzip.text_parts(archive, patterns, open_quote), PART_SCHEMA)
-    return UnpackedText(parts)
+
+    def parts_of(some: DataFrame) -> DataFrame:
+        return _map_archives(some, lambda archive, _: unzip.text_parts(archive, patterns, open_quote), PART_SCHEMA)
+
+    is_large = F.octet_length("zip_bytes") > large_bytes
+    dealt_out = parts_of(archives.where(is_large)).repartition(shuffle_partitions(archives.sparkSession))
+    return UnpackedText(parts_of(archives.where(~is_large)).union(dealt_out))
+
+
+def check_archives(archives: DataFrame) -> DataFrame:
+    """Each archive's other columns, and whether it is ``readable``."""
+    return _map_archives(archives, lambda archive, _: [{}], "readable boolean")
 
 
 def stage_members(uploads: DataFrame, folder: str) -> DataFrame:
@@ -114,7 +134,7 @@ def stage_members(uploads: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _map_archives(archives: DataFrame, unpack: Callable[[ZipFile, dict], Iterator[dict]], added: str) -> DataFrame:
+def _map_archives(archives: DataFrame, unpack: Callable[[ZipFile, dict], Iterable[dict]], added: str) -> DataFrame:
     schema = StructType([*archives.drop("zip_bytes").schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
     return archives.mapInArrow(lambda batches: unzip.map_archives(batches, unpack, arrow_schema), schema)

@@ -16,6 +16,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -41,7 +42,7 @@ _DAMAGE = (
 
 
 def map_archives(
-    batches: Iterable[pa.RecordBatch], unpack: Callable[[zipfile.ZipFile, dict], Iterator[dict]], schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], unpack: Callable[[zipfile.ZipFile, dict], Iterable[dict]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """The rows that ``unpack`` gives for each readable archive, and one row for each unreadable one.
 
@@ -66,11 +67,10 @@ def text_parts(archive: zipfile.ZipFile, patterns: Sequence[str], open_quote: st
     yield {"n_members": len(members)}
     for info in members:
         with io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace", newline="\n") as text:
-            ended = _join_open_quotes(text, re.compile(open_quote)) if open_quote else text
-            lines = (line[:-2] if line.endswith("\r\n") else line.removesuffix("\n") for line in ended)
-            header = next(lines, None)
-            for part in _bounded_parts(lines):
-                yield {"member_name": info.filename, "header": header, "lines": part}
+            header = None
+            for lines in _line_blocks(text, open_quote):
+                header = lines.pop(0) if header is None else header
+                yield {"member_name": info.filename, "header": header, "lines": lines}
 
 
 def extract_members(archive: zipfile.ZipFile, folder_uri: str) -> Iterator[dict]:
@@ -113,29 +113,23 @@ def _open_if_readable(data: bytes, columns: dict) -> zipfile.ZipFile | None:
     return archive
 
 
-def _join_open_quotes(lines: Iterable[str], open_quote: re.Pattern) -> Iterator[str]:
-    """Join each line that ends inside a quoted field to the next."""
-    pending = []
-    for line in lines:
-        in_context = '"' + line if pending else line
-        pending.append(line)
-        if '"' not in in_context or not open_quote.fullmatch(in_context):
-            yield "".join(pending)
-            pending = []
-    if pending:
-        yield "".join(pending)
-
-
-def _bounded_parts(lines: Iterable[str]) -> Iterator[list[str]]:
-    part, size = [], 0
-    for line in lines:
-        part.append(line)
-        size += len(line) + 1
-        if size >= _BLOCK_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _line_blocks(text: io.TextIOWrapper, open_quote: str | None) -> Iterator[list[str]]:
+    """The lines without their ends, about a megabyte at a time."""
+    while block := text.readlines(_BLOCK_BYTES):
+        lines = _join_open_quotes(iter(block), text, re.compile(open_quote)) if open_quote else block
+        yield [line[:-2] if line.endswith("\r\n") else line.removesuffix("\n") for line in lines]
+
+
+def _join_open_quotes(block: Iterator[str], rest: Iterable[str], open_quote: re.Pattern) -> Iterator[str]:
+    """Extend each line that ends inside a quoted field until the field is closed, if need be beyond the block."""
+    for line in block:
+        joined = [line]
+        if '"' in line and open_quote.fullmatch(line):
+            for following in chain(block, rest):
+                joined.append(following)
+                if not open_quote.fullmatch('"' + following):
+                    break
+        yield "".join(joined)
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:

@@ -4,6 +4,8 @@ import hashlib
 from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tallygrove.datasets import read_table
 from tallygrove.plans.deliveries.uploads import read_zipped_trials, stage_zip_uploads, unpack_trials, unreadable_uploads
 from tallygrove.plans.reports.trial_report import trial_report_from_archives
@@ -67,12 +69,13 @@ def test_zipped_trials(spark, data_dir):
     assert_same_rows(read_zipped_trials(spark, data_dir), expected)
 
 
-def test_large_member_is_cut_between_records_only(spark):
+def test_large_member_is_dealt_out_and_cut_between_records_only(spark):
     records = [f'{number}|"first half\r\n{"x" * 90} ""second"" half"' for number in range(30_000)]
     archives = table(spark, [(zipped(("big.csv", "\n".join(["h", *records]))),)], "zip_bytes binary")
-    text = unpack_text(archives.selectExpr("1 AS upload_id", "*"), ["*.csv"], quoted_separator="|")
-    assert text.parts.count() > 3
-    assert text.lines().toArrow()["line_text"].to_pylist() == records
+    text = unpack_text(archives.selectExpr("1 AS upload_id", "*"), ["*.csv"], quoted_separator="|", large_bytes=999)
+    lines = text.lines().select("line_text", F.spark_partition_id()).collect()
+    assert sorted(line for line, _ in lines) == sorted(records)
+    assert len({task for _, task in lines}) > 3
 
 
 def test_report(spark, data_dir):
