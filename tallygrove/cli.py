@@ -8,6 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.datasets import REPORT_YEAR, SENSORS, read_table, sensor_names
+from tallygrove.operators.frequency import group_count
+from tallygrove.plans.deliveries.validation import TrialStore
+from tallygrove.plans.registry.snapshots import merge_snapshots
 from tallygrove.plans.reports.catalog_report import report_from_catalog
 from tallygrove.plans.reports.fault_classification import classify_fault_files, score_fault_files
 from tallygrove.plans.reports.fault_profile import profile_fault_files
@@ -16,7 +19,10 @@ from tallygrove.plans.reports.table_profile import profile_files
 from tallygrove.plans.reports.trial_report import report_from_archives, report_from_files
 from tallygrove.queries import named_queries
 from tallygrove.session import build_session
+from tallygrove.sources.archives import read_uploads, stage_members
+from tallygrove.sources.delimited import read_lines
 from tallygrove.sources.published import publish_tables
+from tallygrove.storage import materialize
 from tallygrove.streaming import faults, ingest, registry
 from tallygrove.streaming.live import LiveTable, read_stream
 
@@ -32,6 +38,22 @@ STREAMS: dict[str, tuple[str, Callable[..., LiveTable]]] = {
     "archives": ("zip_uploads", ingest.live_archive_ingest),
 }
 
+_COMMON_OPTIONS = {
+    "--output": {"help": "publish the tables as a new version of this folder"},
+    "--rows": {"type": int, "default": 20, "help": "rows to print of each table (default: %(default)s)"},
+    "--master": {"help": "Spark master, unless spark-submit sets it"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
+}
+_OPTIONS = _COMMON_OPTIONS | {
+    "--year": {"type": int, "default": REPORT_YEAR, "help": "year to report on (default: %(default)s)"},
+    "--database": {"dest": "database_name", "help": "database for the tables (default: a new one)"},
+    "--separator": {"default": ",", "help": "field separator (default: a comma)"},
+    "--sensors": {"type": lambda n: sensor_names(int(n)), "default": SENSORS, "help": "number of sensors on a line"},
+    "--replace": {"dest": "replace_model", "action": "store_true", "help": "allow replacing a saved model"},
+    "--model": {"help": "folder of the saved model, for the predictions"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every INTERVAL, such as '1 minute'"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process."""
@@ -56,6 +78,24 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> dict[str, DataFr
     return {name: named_queries()[name](spark, data_dir)}
 
 
+def run_staging(spark: SparkSession, location: str, folder: str) -> dict[str, DataFrame]:
+    """Unpack every archive into a staging folder and list its members."""
+    return {"staged": materialize(stage_members(read_uploads(spark, location), folder))}
+
+
+def run_validated_load(spark: SparkSession, location: str, folder: str) -> dict[str, DataFrame]:
+    """Add the good records of trial files to a store and quarantine the faulty lines."""
+    store = TrialStore(spark, folder)
+    store.load(read_lines(spark, location))
+    return {"outcomes": group_count(store.outcomes(), "outcome"), "quarantine": store.quarantine()}
+
+
+def run_merge(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Upsert the registry snapshots into a table with the current version of every study."""
+    current = merge_snapshots(read_table(spark, data_dir, "trials"), folder)
+    return {"studies_by_last_snapshot": group_count(current, "file_year")}
+
+
 def run_stream(
     spark: SparkSession, name: str, data_dir: str, folder: str, year: int, model: str | None, every: str | None
 ) -> dict[str, DataFrame]:
@@ -75,60 +115,44 @@ def run_stream(
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", help="publish the tables as a new version of this folder")
-    common.add_argument("--rows", type=int, default=20, help="rows to print of each table (default: %(default)s)")
-    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    year = argparse.ArgumentParser(add_help=False)
-    year.add_argument("--year", type=int, default=REPORT_YEAR, help="year to report on (default: %(default)s)")
-    delivery = argparse.ArgumentParser(add_help=False, parents=[year])
-    delivery.add_argument("trial_location", help="pipe-separated trial files")
-    delivery.add_argument("pharma_location", help="comma-separated company files")
-    fault_files = argparse.ArgumentParser(add_help=False)
-    fault_files.add_argument("location", help="comma-separated files of sensor values, each followed by a label")
-    sensors = argparse.ArgumentParser(add_help=False)
-    sensors.add_argument("--sensors", type=_sensors, default=SENSORS, metavar="N", help="sensors on each line")
-    model = argparse.ArgumentParser(add_help=False)
-    model.add_argument("model_location", help="folder of the saved model")
-
     parser = argparse.ArgumentParser(prog="tallygrove", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=[*parents, common], help=_summary(job), description=_summary(job))
+    def add(name: str, job: Callable, *options: str, **locations: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         command.set_defaults(job=job)
+        for location, meaning in locations.items():
+            command.add_argument(location, help=meaning)
+        for option in (*options, *_COMMON_OPTIONS):
+            command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add("report-files", report_from_files, delivery)
-    add("report-archives", report_from_archives, year).add_argument("location", help="zip files")
-    add("report-catalog", report_from_catalog, delivery).add_argument("--database", dest="database_name")
-    add("reconcile", reconcile, delivery)
-    profile = add("profile", profile_files)
-    profile.add_argument("location", help="delimited files with a header")
-    profile.add_argument("--separator", default=",", help="field separator (default: a comma)")
-    add("profile-faults", profile_fault_files, fault_files, sensors)
-    classify = add("classify-faults", classify_fault_files, fault_files, model, sensors)
-    classify.add_argument("--replace-model", action="store_true", help="allow replacing a saved model")
-    add("score-faults", score_fault_files, fault_files, model)
-
-    stream = add("stream", run_stream, year)
+    trials, companies, zips = "pipe-separated trial files", "comma-separated company files", "zip files"
+    readings, model = "comma-separated sensor values, each line ending in a label", "folder of the saved model"
+    tables, result = "folder of the Parquet tables", "where the result is kept from run to run"
+
+    add("report-files", report_from_files, "--year", trial_location=trials, pharma_location=companies)
+    add("report-archives", report_from_archives, "--year", location=zips)
+    add("report-catalog", report_from_catalog, "--year", "--database", trial_location=trials, pharma_location=companies)
+    add("reconcile", reconcile, "--year", trial_location=trials, pharma_location=companies)
+    add("stage-uploads", run_staging, location=zips, folder=result)
+    add("load-trials", run_validated_load, location=trials, folder=result)
+    add("merge-snapshots", run_merge, data_dir=tables, folder=result)
+    add("profile", profile_files, "--separator", location="delimited files with a header")
+    add("profile-faults", profile_fault_files, "--sensors", location=readings)
+    add("classify-faults", classify_fault_files, "--sensors", "--replace", location=readings, model_location=model)
+    add("score-faults", score_fault_files, location=readings, model_location=model)
+
+    stream = add("stream", run_stream, "--year", "--model", "--every")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("data_dir", help="folder of the Parquet tables")
-    stream.add_argument("folder", help="where the stream keeps its checkpoint and result")
-    stream.add_argument("--model", help="folder of the saved model, for the predictions")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every INTERVAL, as '1 minute'")
-
+    stream.add_argument("data_dir", help=tables)
+    stream.add_argument("folder", help=result)
     query = add("query", run_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those that 'list' prints")
-    query.add_argument("data_dir", help="folder of the Parquet tables")
+    query.add_argument("data_dir", help=tables)
     commands.add_parser("list", help="List the named queries.")
     return parser
 
 
-def _sensors(count: str) -> tuple[str, ...]:
-    return sensor_names(int(count))
-
-
 def _summary(function: Callable) -> str:
     return function.__doc__.partition("\n")[0].replace("``", "")

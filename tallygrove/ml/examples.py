@@ -81,7 +81,11 @@ def prepare_examples(
     return Examples(rows, key, tuple(columns), sizes, vectors)
 
 
-def tasks_per_fit(n_rows: int, n_cores: int) -> int:
-    """Into how many partitions to cut the rows of a fit that has ``n_cores`` to itself."""
-    worth_a_task = math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)
-    return max(min(n_cores, worth_a_task), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+def tasks_per_fit(n_rows: int, n_cores: int, n_fits: int = 1) -> int:
+    """Into how many partitions to cut the rows when ``n_fits`` fits run at once.
+
+    A fit has tasks running about half of the time, so two of them can share the same cores.
+    """
+    cores_per_fit = min(n_cores, math.ceil(2 * n_cores / n_fits))
+    worth_a_task = math.ceil(n_rows / (n_fits * _FEWEST_ROWS_PER_TASK))
+    return max(min(cores_per_fit, worth_a_task), math.ceil(n_rows / _MOST_ROWS_PER_TASK))

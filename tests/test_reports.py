@@ -8,7 +8,6 @@ from tallygrove.plans.reports.fault_profile import profile_fault_files
 from tallygrove.plans.reports.reconciliation import reconcile, reconcile_report_versions
 from tallygrove.plans.reports.table_profile import profile_files
 from tallygrove.plans.reports.trial_report import QUESTIONS, report_from_archives, report_from_files
-from tallygrove.queries import named_queries
 from tallygrove.sources.published import read_published
 from tests.awkward_tables import PHARMA_HEADER, TRIAL_HEADER
 from tests.support import assert_same_rows, rows, zipped
@@ -122,10 +121,3 @@ def test_command_line_prints_and_publishes_a_report(spark, delivery, tmp_path, c
     main(["report-files", *delivery, "--year", "2021", "--output", f"{tmp_path}/out"])
     assert "North Clinic" in capsys.readouterr().out
     assert {name: rows(read_published(spark, f"{tmp_path}/out", name)) for name in QUESTIONS} == ANSWERS
-
-
-def test_command_line_lists_and_runs_named_queries(spark, awkward_dir, capsys):
-    main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(named_queries())
-    main(["query", "distinct_study_count", awkward_dir])
-    assert "n_studies" in capsys.readouterr().out

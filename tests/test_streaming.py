@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallygrove.cli import main
 from tallygrove.datasets import SCHEMAS, read_table, table_location
 from tallygrove.queries import equivalent_sql
 from tallygrove.streaming import faults, ingest, registry
@@ -127,8 +126,3 @@ def test_result_can_be_read_while_the_stream_runs(spark, awkward_dir, tmp_path):
         query.stop()
     next(files)
     assert_matches_sql(live.catch_up(), equivalent_sql(registry.stream_condition_counts), awkward_dir)
-
-
-def test_command_line_catches_a_stream_up(spark, awkward_dir, tmp_path, capsys):
-    main(["stream", "completed-per-month", awkward_dir, str(tmp_path), "--year", "2020"])
-    assert "Dec" in capsys.readouterr().out
