@@ -12,10 +12,9 @@ from tallygrove.llm.host_quality import judge_documents
 from tallygrove.llm.line_dedup import delete_repeated_runs
 from tallygrove.llm.near_dedup import near_duplicate_groups
 from tallygrove.llm.perspectives import rotate_perspectives
-from tallygrove.llm.sentence_labels import label_sentences
 from tallygrove.llm.sharding import assign_shards
 from tallygrove.llm.tables import document_order, join_summary, keyed, read_corpus_table
-from tallygrove.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallygrove.llm.toxicity import score_toxicity, train_toxicity_model
 from tallygrove.operators.joins import lookup_join
 from tallygrove.storage import stage
 
@@ -39,7 +38,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document. The labels of a fifth of them are held out, to measure the scores by."""
     docs, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct()
-    model = fit_toxicity_model(label_sentences(lookup_join(docs.select("doc_id", "text"), labels, ["doc_id"])))
+    model = train_toxicity_model(lookup_join(docs.select("doc_id", "text"), labels, ["doc_id"]))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_word")
 
 

@@ -1,7 +1,7 @@
 """Labels for sentences, from labels for whole texts.
 
 Every sentence of a clean text is clean, but most sentences of a toxic text are too. The toxic ones are those with a
-*cue*: a word whose stem is found in toxic texts and hardly ever in clean ones.
+*cue*: a word whose stem is found in toxic texts and seldom in clean ones.
 """
 
 from __future__ import annotations
@@ -15,70 +15,84 @@ from tallygrove.llm.tables import join_summary
 from tallygrove.llm.word_bags import readable_text
 from tallygrove.storage import materialize
 
-MAX_TEXTS_PER_LABEL = 5_000
 LONGEST_SENTENCE = 400
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _STRETCH = rf"(?s)\S.{{0,{LONGEST_SENTENCE - 1}}}(?!\S)|\S{{1,{LONGEST_SENTENCE}}}"
 _WORD = r"[\p{L}\p{N}]+"
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(3, 11)
 
 # How much rarer a clean label is among texts with a toxic stem than among all texts.
-_LABEL_NOISE = 0.05
+_LABEL_NOISE = 0.2
 
-# Beside a text's best stem, another counts if its log-likelihood ratio is too high to be the luck of one of
-# many stems, and is this share of the best.
+# A log-likelihood ratio too high to be the luck of one stem among many.
 _CONVINCING_EVIDENCE = 12.0
-_SHARE_OF_BEST_EVIDENCE = 0.25
 
+# A word with less than this share of another's evidence is taken to be only its companion.
+_SHARE_OF_BEST_EVIDENCE = 0.3
 
-def label_sentences(labelled: DataFrame, label: str = "toxic", max_texts: int = MAX_TEXTS_PER_LABEL) -> DataFrame:
-    """Sentences to train on, each with its ``label`` and, if that is 1, its ``cue``.
 
-    ``labelled`` has a ``text``, which may be a single sentence already, and a ``label`` of 0 or 1. Of each label, at
-    most ``max_texts`` distinct texts are drawn, by their hash. Rows with a null text or any other label are left out,
-    repeats count once, and a text that has both labels counts for both. Sentences are in lower case, and one above
-    :data:`LONGEST_SENTENCE` characters is cut into several.
-    """
-    texts = _sample(labelled.select("text", F.col(label).cast("int").alias("label")), max_texts)
-    stretches = F.flatten(F.transform(F.split("text", _SENTENCE_END), lambda whole: _matches(whole, _STRETCH)))
-    sentences = texts.select("draw", "label", F.explode(stretches).alias("sentence"))
-    toxic = sentences.where("label = 1").withColumn("cue", F.explode(_matches(F.col("sentence"), _WORD)))
-    with_cues = toxic.join(_cues(texts), ["draw", "cue"], "left_semi")
-    return sentences.where("label = 0").unionByName(with_cues, allowMissingColumns=True).drop("draw")
+def sample_texts(labelled: DataFrame, label: str, max_texts: int) -> DataFrame:
+    """Of each ``label``, 0 and 1, the ``max_texts`` distinct texts of least hash, found by shuffling only hashes.
 
-
-def _sample(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """The texts with the least ``draw`` of each label. Only the draws are shuffled to find them."""
-    drawn = labelled.where("label IN (0, 1) AND text IS NOT NULL").withColumn("draw", F.xxhash64("text"))
-    draws = materialize(drawn.select("label", "draw").distinct())
+    Rows with a null text or any other label are left out, and a text that has both labels counts for both.
+    """
+    usable = labelled.select("text", F.col(label).cast("int").alias("label")).where("label IN (0, 1)").dropna()
+    draw = F.xxhash64("text")
+    draws = materialize(usable.select("label", draw.alias("draw")).distinct())
     limits = [draws.where(F.col("label") == value).orderBy("draw").limit(max_texts) for value in (0, 1)]
     highest = F.array(*[F.lit(least.agg(F.max("draw")).first()[0]).cast("bigint") for least in limits])
-    chosen = drawn.where(F.col("draw") <= F.get(highest, "label")).distinct()
-    return materialize(chosen.withColumn("text", readable_text("text")))
+    return materialize(usable.where(draw <= F.get(highest, "label")).distinct())
+
+
+def label_sentences(texts: DataFrame) -> DataFrame:
+    """The distinct sentences to train on, each with its ``label`` and, if that is 1, once for every ``cue``.
+
+    A ``text`` may be a single sentence already. Sentences are in lower case, and one above :data:`LONGEST_SENTENCE`
+    characters is cut into several.
+    """
+    texts = texts.select("label", F.xxhash64("text").alias("draw"), readable_text("text").alias("text"))
+    stretches = F.flatten(F.transform(F.split("text", _SENTENCE_END), lambda whole: _matches(whole, _STRETCH)))
+    sentences = materialize(texts.select("label", F.explode(stretches).alias("sentence")).distinct())
+    cues = _cues(_evidence(sentences), texts.where("label = 1"))
+    toxic = join_summary(sentences.where("label = 1").withColumn("cue", _each_word("sentence")), cues, "cue")
+    return sentences.where("label = 0").unionByName(materialize(toxic), allowMissingColumns=True)
 
 
-def _cues(texts: DataFrame) -> DataFrame:
-    """The ``draw`` of each toxic text with each word that is a ``cue`` in it."""
-    n_toxic, n_texts = texts.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    base_rate = (n_toxic + 0.5) / (n_texts + 1)
+def _evidence(sentences: DataFrame) -> DataFrame:
+    """Each word that may be a ``cue``, with the ``evidence`` of its most telling stem as a log-likelihood ratio.
+
+    Distinct sentences are counted rather than texts, so that copies of one text add nothing.
+    """
+    counts = [F.count_if(F.col("label") == 1).alias("n_toxic"), F.count_if(F.col("label") == 0).alias("n_clean")]
+    words = materialize(sentences.withColumn("cue", _each_word("sentence")).groupBy("cue").agg(*counts))
+    n_toxic, n_clean = (total or 0 for total in words.agg(F.sum("n_toxic"), F.sum("n_clean")).first())
+    base_rate = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
     for_toxic = math.log((1 - _LABEL_NOISE * (1 - base_rate)) / base_rate)
-    evidence = F.count_if(F.col("label") == 1) * for_toxic + F.count_if(F.col("label") == 0) * math.log(_LABEL_NOISE)
+    own = words.select("cue", (F.col("n_toxic") * for_toxic + F.col("n_clean") * math.log(_LABEL_NOISE)).alias("own"))
+    stems = own.withColumn("stem", F.explode(_stems(F.col("cue")))).where("stem IS NOT NULL")
+    telling = stems.groupBy("stem").agg(F.sum("own").alias("evidence")).where("evidence > 0")
+    return join_summary(stems.where("own > 0"), telling, "stem").groupBy("cue").agg(F.max("evidence").alias("evidence"))
 
-    words = F.array_distinct(_matches(F.col("text"), _WORD))
-    stems = texts.select("label", F.explode(F.array_distinct(F.flatten(F.transform(words, _stems)))).alias("stem"))
-    telling = stems.groupBy("stem").agg(evidence.alias("evidence")).where("evidence > 0")
-    toxic_words = texts.where("label = 1").select("draw", F.explode(words).alias("cue"))
-    suspects = join_summary(toxic_words.withColumn("stem", F.explode(_stems(F.col("cue")))), telling, "stem")
-    best = F.max("evidence").over(Window.partitionBy("draw"))
-    enough = F.least(best, F.greatest(best * _SHARE_OF_BEST_EVIDENCE, F.lit(_CONVINCING_EVIDENCE)))
-    return suspects.withColumn("enough", enough).where("evidence >= enough").select("draw", "cue")
+
+def _cues(evidence: DataFrame, toxic_texts: DataFrame) -> DataFrame:
+    """The words whose evidence is convincing, and is not dwarfed by that of another word in every text they are in."""
+    evidence = materialize(evidence)
+    strongest = evidence.agg(F.max("evidence")).first()[0] or 0.0
+    convincing = evidence.where(F.col("evidence") >= min(_CONVINCING_EVIDENCE, strongest * _SHARE_OF_BEST_EVIDENCE))
+    suspects = toxic_texts.select("draw", _each_word("text").alias("cue")).join(convincing, "cue")
+    rivalled = suspects.withColumn("best", F.max("evidence").over(Window.partitionBy("draw")))
+    return rivalled.where(F.col("evidence") >= F.col("best") * _SHARE_OF_BEST_EVIDENCE).select("cue").distinct()
 
 
 def _stems(word: Column) -> Column:
-    """The beginnings of a word, and the whole of it followed by a space."""
-    whole = F.concat(word, F.lit(" "))
-    return F.array(*[F.substring(whole, 1, length) for length in _STEM_LENGTHS], whole)
+    """The word followed by a space, and those of its beginnings that it goes beyond."""
+    beginnings = (F.when(F.length(word) > length, F.substring(word, 1, length)) for length in _STEM_LENGTHS)
+    return F.array(F.concat(word, F.lit(" ")), *beginnings)
+
+
+def _each_word(text: str) -> Column:
+    return F.explode(F.array_distinct(_matches(F.col(text), _WORD)))
 
 
 def _matches(text: Column, pattern: str) -> Column:

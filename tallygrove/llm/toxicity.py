@@ -4,13 +4,16 @@ A sentence is as toxic as its worst word, so the machine is trained on labelled
 Tsochantaridis and Hofmann 2002). Each round fits it to the worst word of every toxic sentence and to the words of clean
 sentences that have come nearest to the boundary. The kernel is approximated by projecting on a few hundred landmark
 words (Williams and Seeger 2001). Scoring is one pass without a shuffle, at a cost that does not grow with their number.
+
+A text's margins become its score by Platt scaling. That goes by the worst margin alone, unless the labels show that
+clean texts have such words too and that their number matters.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +22,26 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.draws import DEFAULT_SEED
 from tallygrove.llm.batches import map_text_batches
+from tallygrove.llm.sentence_labels import label_sentences, sample_texts
 from tallygrove.llm.string_kernel import LONGEST_WORD, SubsequenceKernel
 from tallygrove.llm.word_bags import NO_WORD, WordBags, readable_text
-from tallygrove.storage import materialize
 
-# The log-odds of a score per unit of margin, which puts a word on the margin at 0.98 or 0.02.
-_ODDS_PER_MARGIN = 4.0
+# What the log-odds of a text are made of, each with the weight that it has until labels say otherwise.
+_UNCALIBRATED = {"1D": 0.0, "worst_margin": 5.0, "log1p(n_suspect)": 0.0, "log1p(n_tokens / 100)": 0.0}
+_CALIBRATION_RIDGE = 1.0
 
 _SCORING_BYTES = 16 * 2**20
 _WORDS_PER_ROUND = 1_000
+_WEIGHT_OF_VARIANT = 0.1
 _LEAST_EIGENVALUE = 1e-4
 _NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The fit sees at most ``max_sentences`` of each label, drawn by their hash."""
+    """How a model is fitted. Of each label it sees ``max_texts`` texts and ``max_sentences`` sentences at most."""
 
+    max_texts: int = 4_000
     max_sentences: int = 200_000
     n_landmarks: int = 600
     n_rounds: int = 4
@@ -52,38 +58,43 @@ class ToxicityModel:
     landmarks: Sequence[str]
     coefficients: np.ndarray
     bias: float
+    calibration: tuple[float, ...] = tuple(_UNCALIBRATED.values())
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The margin of each word, which is positive for a toxic one."""
         return self.kernel.apply(self.kernel.combine(self.landmarks, self.coefficients), words) + self.bias
 
 
-def fit_toxicity_model(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Fit on the result of :func:`~tallygrove.llm.sentence_labels.label_sentences`.
+def train_toxicity_model(labelled: DataFrame, label: str = "toxic", training: Training = Training()) -> ToxicityModel:
+    """Train on a bounded sample of rows with a ``text``, be it a sentence or a document, and a ``label`` of 0 or 1.
 
-    Without words of both labels there is nothing to learn, and the model gives every word the label it has seen, or
-    else calls it clean.
+    Other rows and columns are ignored, and repeats count once. Without words of both labels there is nothing to
+    learn, and the model gives every word the label it has seen, or else calls it clean.
     """
-    sentences = materialize(sentences)
+    texts = sample_texts(labelled, label, training.max_texts)
+    return _calibrate(fit_on_sentences(label_sentences(texts), training), texts)
+
+
+def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Fit the machine on the result of :func:`~tallygrove.llm.sentence_labels.label_sentences`."""
     toxic, clean = (_sample(sentences, label, training.max_sentences) for label in (1, 0))
     toxic_bags, clean_bags = (WordBags(table["sentence"].combine_chunks()) for table in (toxic, clean))
-    cues = Counter(cue[:LONGEST_WORD] for cue in toxic["cue"].to_pylist())
-    kernel = SubsequenceKernel.for_words([*toxic_bags.words, *clean_bags.words], training.decay)
-    if not cues or not clean_bags.words:
+    cues, harmless = Counter(cue[:LONGEST_WORD] for cue in toxic["cue"].to_pylist()), clean_bags.occurrences()
+    kernel = SubsequenceKernel.for_words([*toxic_bags.words, *harmless], training.decay)
+    if not cues or not harmless:
         return ToxicityModel(kernel, [], np.empty(0), 1.0 if cues else -1.0)
 
-    random, harmless = np.random.default_rng(training.seed), set(clean_bags.words)
-    insults, negatives = cues, clean_bags.words[:_WORDS_PER_ROUND]
+    random, insults, nearest = np.random.default_rng(training.seed), cues, clean_bags.words[:_WORDS_PER_ROUND]
     for round_no in range(training.n_rounds):
-        positives = [word for word, _ in insults.most_common(_WORDS_PER_ROUND)]
-        negatives = [word for word in dict.fromkeys(negatives) if word not in insults]
-        landmarks = [*positives[: training.n_landmarks // 3], *negatives][: training.n_landmarks]
-        disguised = [word for word in _with_insertions(positives, kernel.alphabet, random) if word not in harmless]
-        model = _fit_on_words(kernel, landmarks, [*positives, *disguised], negatives, training.cost)
+        positives = dict(insults.most_common(_WORDS_PER_ROUND))
+        landmarks = list(dict.fromkeys([*positives][: training.n_landmarks // 3] + nearest))[: training.n_landmarks]
+        variants = [word for word in _with_insertions([*positives], kernel.alphabet, random) if word not in harmless]
+        examples = dict.fromkeys(variants, _WEIGHT_OF_VARIANT) | positives, {word: harmless[word] for word in nearest}
+        model = _fit_on_words(kernel, landmarks, *examples, training.cost)
         if round_no + 1 < training.n_rounds:
-            insults = cues + Counter(word for word in _worst_words(model, toxic_bags) if word not in harmless)
-            negatives += list(dict.fromkeys(_worst_words(model, clean_bags)))[:_WORDS_PER_ROUND]
-            negatives = [negatives[index] for index in np.argsort(-model.margins(negatives), kind="stable")]
+            insults = cues | Counter(_worst_words(model, toxic_bags))
+            nearest += list(dict.fromkeys(_worst_words(model, clean_bags)))[:_WORDS_PER_ROUND]
+            nearest = [nearest[index] for index in np.argsort(-model.margins(nearest), kind="stable")]
     return model
 
 
@@ -94,17 +105,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     whatever their ids and however often they repeat; of words that tie, any may be named. Other columns are ignored,
     and an empty table gives an empty result.
     """
+    log_odds = sum(F.expr(term) * weight for term, weight in zip(_UNCALIBRATED, model.calibration, strict=True))
+    score = F.when(F.col("worst_word").isNull(), 0.0).otherwise(1 / (1 + F.exp(-log_odds)))
+    summaries = _summarise(docs.select("doc_id", "text"), model)
+    return summaries.select("doc_id", "worst_word", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
 
-    def score(texts: pa.Array) -> tuple:
+def _summarise(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace ``text`` by its worst word and margin, its tokens, and a count of them that fades out at the boundary."""
+
+    def summarise(texts: pa.Array) -> tuple:
         bags = WordBags(texts)
         margins = model.margins(bags.words)
         worst = bags.highest(margins)
-        scores = np.append(1 / (1 + np.exp(-_ODDS_PER_MARGIN * margins)), 0.0)
-        return [None if index == NO_WORD else bags.words[index] for index in worst], scores[worst]
+        worst_words = [None if index == NO_WORD else bags.words[index] for index in worst]
+        return worst_words, np.append(margins, 0)[worst], bags.n_tokens, bags.totals(np.clip(margins + 0.5, 0, 1))
 
-    texts = docs.select("doc_id", readable_text("text").alias("text"))
-    scored = map_text_batches(texts, score, "worst_word string, score double", _SCORING_BYTES)
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    schema = "worst_word string, worst_margin double, n_tokens bigint, n_suspect double"
+    return map_text_batches(rows.withColumn("text", readable_text("text")), summarise, schema, _SCORING_BYTES)
 
 
 def _sample(sentences: DataFrame, label: int, limit: int) -> pa.Table:
@@ -123,39 +141,69 @@ def _worst_words(model: ToxicityModel, bags: WordBags) -> list[str]:
 
 
 def _with_insertions(words: Sequence[str], alphabet: str, random: np.random.Generator) -> list[str]:
-    """Variants with one more character, as virtual examples that keep the boundary clear of such disguises."""
+    """Variants with one more character inside, as virtual examples that keep the boundary clear of such disguises."""
     variants = []
     for index in range(_WORDS_PER_ROUND):
         word = words[index % len(words)]
-        at = random.integers(len(word) + 1)
+        at = random.integers(1, max(2, len(word)))
         variants.append((word[:at] + alphabet[random.integers(len(alphabet))] + word[at:])[:LONGEST_WORD])
     return variants
 
 
 def _fit_on_words(
-    kernel: SubsequenceKernel, landmarks: list[str], positives: list[str], negatives: list[str], cost: float
+    kernel: SubsequenceKernel,
+    landmarks: list[str],
+    positives: Mapping[str, float],
+    negatives: Mapping[str, float],
+    cost: float,
 ) -> ToxicityModel:
-    """A linear machine on Nyström features: the kernel with the landmarks, whitened by that among the landmarks."""
+    """A machine with squared hinge loss, fitted in the primal (Chapelle 2007) on words with their frequencies.
+
+    Its Nyström features are a word's kernel with the landmarks, whitened by the kernel among the landmarks.
+    """
     eigenvalues, eigenvectors = np.linalg.eigh(kernel.between(landmarks, landmarks).astype(np.float64))
     is_clear = eigenvalues > _LEAST_EIGENVALUE
     whitening = eigenvectors[:, is_clear] / np.sqrt(eigenvalues[is_clear])
     features = kernel.between([*positives, *negatives], landmarks) @ whitening
     signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-    weights = _minimise_squared_hinge(np.column_stack([features, np.ones(len(signs))]) * signs[:, None], cost)
+    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
+    costs = cost * np.sqrt([*positives.values(), *negatives.values()])
+
+    def squared_hinge(margins: np.ndarray) -> tuple:
+        shortfall = np.maximum(0, 1 - margins)
+        return costs * shortfall**2 / 2, -costs * shortfall, costs * (shortfall > 0)
+
+    weights = _minimise(squared_hinge, signed, np.zeros(signed.shape[1]), ridge=1.0)
     return ToxicityModel(kernel, landmarks, whitening @ weights[:-1], float(weights[-1]))
 
 
-def _minimise_squared_hinge(signed_features: np.ndarray, cost: float) -> np.ndarray:
-    """Newton's method in the primal (Chapelle 2007), which is exact once the support vectors stop changing."""
+def _calibrate(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
+    """Fit the log-odds to the sampled texts by logistic regression."""
+
+    def logistic(log_odds: np.ndarray) -> tuple:
+        wrong = np.exp(-np.logaddexp(0, log_odds))
+        return np.logaddexp(0, -log_odds), -wrong, wrong * (1 - wrong)
+
+    summaries = _summarise(texts, model).where("worst_word IS NOT NULL")
+    terms = summaries.selectExpr(*[f"(2 * label - 1) * {term}" for term in _UNCALIBRATED]).collect()
+    signed = np.reshape(sorted(terms), (-1, len(_UNCALIBRATED)))
+    weights = _minimise(logistic, signed, np.array(model.calibration), _CALIBRATION_RIDGE)
+    return replace(model, calibration=tuple(weights.tolist()))
+
+
+def _minimise(loss: Callable[[np.ndarray], tuple], signed: np.ndarray, prior: np.ndarray, ridge: float) -> np.ndarray:
+    """Newton's method for weights near ``prior``. ``loss`` gives the value, slope and curvature of each row's term."""
 
     def objective(candidate: np.ndarray) -> float:
-        return candidate @ candidate + cost * np.sum(np.maximum(0, 1 - signed_features @ candidate) ** 2)
+        return loss(signed @ candidate)[0].sum() + ridge * np.sum((candidate - prior) ** 2) / 2
 
-    weights, ridge = np.zeros(signed_features.shape[1]), np.eye(signed_features.shape[1]) / cost
+    weights = prior
     for _ in range(_NEWTON_STEPS):
-        support = signed_features[signed_features @ weights < 1]
-        step = np.linalg.solve(support.T @ support + ridge, support.sum(axis=0)) - weights
-        if np.abs(step).max() < 1e-6:
+        _, slopes, curvatures = loss(signed @ weights)
+        curved = signed[curvatures > 0] * np.sqrt(curvatures[curvatures > 0, None])
+        hessian = curved.T @ curved + ridge * np.eye(len(prior))
+        step = np.linalg.solve(hessian, slopes @ signed + ridge * (weights - prior))
+        if np.abs(step).max() < 1e-4:
             break
-        weights = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
+        weights = min((weights - step / 2**halvings for halvings in range(6)), key=objective)
     return weights

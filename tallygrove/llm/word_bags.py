@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import count
 
 import numpy as np
@@ -53,7 +53,7 @@ class WordBags:
             numbers = np.fromiter(map(token_numbers.__getitem__, encoded.dictionary.to_pylist()), np.int32)
             token_ids.append(numbers[encoded.indices.to_numpy()])
             n_tokens += pc.list_value_length(split).to_pylist()
-        self._token_ids, self._n_tokens = np.concatenate(token_ids), np.array(n_tokens, np.int64)
+        self._token_ids, self.n_tokens = np.concatenate(token_ids), np.array(n_tokens, np.int64)
 
         word_numbers, word_ids, n_words = defaultdict(count().__next__), [], []
         for words in map(readings, token_numbers):
@@ -67,13 +67,23 @@ class WordBags:
         ascending = np.argsort(values, kind="stable")
         places = np.empty(len(values), np.int32)
         places[ascending] = np.arange(len(values))
-        of_tokens = _greatest(places[self._word_ids], self._n_words)
-        return np.append(ascending, NO_WORD)[_greatest(of_tokens[self._token_ids], self._n_tokens)]
+        of_tokens = _per_group(np.maximum, places[self._word_ids], self._n_words, NO_WORD)
+        return np.append(ascending, NO_WORD)[_per_group(np.maximum, of_tokens[self._token_ids], self.n_tokens, NO_WORD)]
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum over its tokens of the highest value among a token's readings."""
+        of_tokens = _per_group(np.maximum, values[self._word_ids], self._n_words, 0)
+        return _per_group(np.add, of_tokens[self._token_ids], self.n_tokens, 0)
 
-def _greatest(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The greatest value of each consecutive group, and -1 for an empty one."""
-    greatest = np.full(len(sizes), -1, values.dtype)
+    def occurrences(self) -> Counter:
+        """How often each word occurs in all the texts."""
+        of_tokens = np.bincount(self._token_ids, minlength=len(self._n_words))
+        return Counter(dict(zip(self.words, np.bincount(self._word_ids, np.repeat(of_tokens, self._n_words)).tolist())))
+
+
+def _per_group(operation: np.ufunc, values: np.ndarray, sizes: np.ndarray, if_empty: int) -> np.ndarray:
+    """Reduce consecutive groups of the given sizes."""
+    reduced = np.full(len(sizes), if_empty, values.dtype)
     if len(values):
-        greatest[sizes > 0] = np.maximum.reduceat(values, (np.cumsum(sizes) - sizes)[sizes > 0])
-    return greatest
+        reduced[sizes > 0] = operation.reduceat(values, (np.cumsum(sizes) - sizes)[sizes > 0])
+    return reduced
