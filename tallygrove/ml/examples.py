@@ -19,9 +19,11 @@ from tallygrove.storage import materialize
 # Shares of the rows to fit on, to measure on, and to hold back for a trial prediction.
 SPLIT_WEIGHTS = {"train": 0.7, "test": 0.2997, "predict": 0.0003}
 
-# A fit runs a job per tree level. Below the first size a task is all overhead; above the second it is slow to retry.
-_FEWEST_ROWS_PER_TASK = 1_000
-_MOST_ROWS_PER_TASK = 2_000_000
+PARTITIONS_SETTING = "spark.tallygrove.trainingPartitions"
+
+# A fit runs a job per tree level, so small tasks are all overhead, while large ones are slow to retry.
+_ROWS_PER_SQUARED_PARTITION = 2_500
+_MOST_ROWS_PER_PARTITION = 2_000_000
 
 # Declares both classes, so that MLlib needs no scan to count them and copes with rows of one class only.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -65,8 +67,9 @@ def prepare_examples(
 ) -> Examples:
     """Keep the usable rows of ``df``, split them by key, and store the train vectors in the shared folder.
 
-    MLlib draws its samples per partition and in row order. The vectors are therefore laid out by key, which makes a
-    seeded fit independent of the order of the input and of which executors survive.
+    MLlib draws its samples per partition and in row order. The vectors are therefore laid out by key, in a number
+    of partitions that follows from their count alone. A seeded fit then depends neither on the order of the input nor
+    on the cluster. ``spark.tallygrove.trainingPartitions`` overrides the number, and acts like another seed.
     """
     usable = df.where(all_finite(columns) & is_binary(F.col(label)))
     labelled = usable.select(key, *columns, F.col(label).cast("int").alias("label", metadata=_TWO_CLASSES))
@@ -75,17 +78,13 @@ def prepare_examples(
     if not sizes["train"]:
         raise ValueError("The train split has no row with finite features and a label of 0 or 1")
 
-    n_tasks = tasks_per_fit(sizes["train"], df.sparkSession.sparkContext.defaultParallelism)
-    train = rows.where(F.col("split_name") == "train").repartition(n_tasks, key).sortWithinPartitions(key)
+    n_partitions = int(df.sparkSession.conf.get(PARTITIONS_SETTING, None) or training_partitions(sizes["train"]))
+    train = rows.where(F.col("split_name") == "train").repartition(n_partitions, key).sortWithinPartitions(key)
     vectors = materialize(feature_preparation(columns).transform(train).select(key, "label", FEATURES))
     return Examples(rows, key, tuple(columns), sizes, vectors)
 
 
-def tasks_per_fit(n_rows: int, n_cores: int, n_fits: int = 1) -> int:
-    """Into how many partitions to cut the rows when ``n_fits`` fits run at once.
-
-    A fit has tasks running about half of the time, so two of them can share the same cores.
-    """
-    cores_per_fit = min(n_cores, math.ceil(2 * n_cores / n_fits))
-    worth_a_task = math.ceil(n_rows / (n_fits * _FEWEST_ROWS_PER_TASK))
-    return max(min(cores_per_fit, worth_a_task), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+def training_partitions(n_rows: int) -> int:
+    """At least two. Their number and their size grow alike, until a partition holds two million rows."""
+    balanced = math.sqrt(n_rows / _ROWS_PER_SQUARED_PARTITION)
+    return math.ceil(max(2, balanced, n_rows / _MOST_ROWS_PER_PARTITION))
