@@ -38,18 +38,24 @@ class CrossTable:
         )
 
 
+def pivot_values(df: DataFrame, pivot: str) -> list:
+    """The values of ``pivot`` in ascending order. More than ``spark.sql.pivotMaxValues`` of them are an error."""
+    limit = int(df.sparkSession.conf.get(_MAX_COLUMNS_SETTING))
+    values = [row[0] for row in df.select(pivot).distinct().orderBy(pivot).take(limit + 1)]
+    if len(values) > limit:
+        raise ValueError(f"{pivot} has more than {limit} values; list the wanted ones")
+    return values
+
+
 def widen(counts: DataFrame, key: str, pivot: str, values: Sequence | None = None, count: str = "n") -> CrossTable:
     """Turn a table with one count per key and pivot value into a cross-table.
 
-    Without ``values``, those in the data are used in ascending order, which is an error beyond
-    ``spark.sql.pivotMaxValues``. With them, keys that occur only beside other values still get a row.
+    Without ``values``, the :func:`pivot_values` of the counts are used. With them, keys that occur only beside other
+    values still get a row.
     """
     if values is None:
         counts = materialize(counts)
-        limit = int(counts.sparkSession.conf.get(_MAX_COLUMNS_SETTING))
-        values = [row[0] for row in counts.select(pivot).distinct().orderBy(pivot).take(limit + 1)]
-        if len(values) > limit:
-            raise ValueError(f"{pivot} has more than {limit} values; list the wanted ones")
+        values = pivot_values(counts, pivot)
     cells = [F.sum(F.when(F.col(pivot).eqNullSafe(value), F.col(count))) for value in values]
     columns = [cell.alias(f"_column_{position}") for position, cell in enumerate(cells)]
     grid = counts.groupBy(key).agg(*columns) if columns else counts.select(key).distinct()

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import COMPLETED, read_table
-from tallygrove.functions.months import month_name
-from tallygrove.operators.crosstab import CrossTable, conditional_counts, cross_table, widen
+from tallygrove.functions.months import MONTH_NAMES, month_name
+from tallygrove.operators.crosstab import CrossTable, conditional_counts, cross_table, pivot_values, widen
 from tallygrove.operators.frequency import counts_excluding, group_count, list_entries, monthly_counts
 from tallygrove.operators.ranking import top_k
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
 
-# The snapshots that the fixed cross-tables show, oldest first.
+# The snapshots that the sponsors' table has fixed columns for, oldest first.
 SNAPSHOTS = ("2019", "2020", "2021")
 
 
@@ -23,11 +23,18 @@ def types_by_snapshot(trials: DataFrame) -> CrossTable:
     return cross_table(trials, "study_type", "file_year")
 
 
-def leaders_with_history(counts: DataFrame, item: str, k: int, snapshots: Sequence[str] = SNAPSHOTS) -> DataFrame:
-    """From counts by item and snapshot, the ``k`` leaders of the last snapshot with a count column for each one."""
-    latest = f"year_{snapshots[-1]}"
+def leaders_with_history(
+    counts: DataFrame, item: str, k: int, snapshots: Sequence[str], ranked_in: str | None = None
+) -> DataFrame:
+    """From counts by item and snapshot, ``k`` leaders in order of ``place``, with a count column for each snapshot.
+
+    They are those of the snapshot ``ranked_in``, by default the last.
+    """
     wide = widen(counts, item, "file_year", snapshots).wide("year_")
-    return top_k(wide.where(F.col(latest).isNotNull()), item, k, count=latest)
+    if not snapshots:
+        return wide.withColumn("place", F.lit(1)).limit(0)
+    ranked = f"year_{ranked_in or snapshots[-1]}"
+    return top_k(wide.where(F.col(ranked).isNotNull()), item, k, count=ranked).orderBy("place")
 
 
 def crosstab_types_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,22 +60,26 @@ def sponsor_counts_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_conditions_across_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five leading conditions of 2021, with their occurrences in each snapshot since 2019."""
-    entries = list_entries(read_table(spark, data_dir, "trials"), "conditions", "condition_name")
-    return leaders_with_history(group_count(entries, "file_year", "condition_name"), "condition_name", TOP_CONDITIONS)
+    """The five leading conditions of the latest snapshot, with their occurrences in every snapshot."""
+    trials = read_table(spark, data_dir, "trials")
+    counts = group_count(list_entries(trials, "conditions", "condition_name"), "file_year", "condition_name")
+    return leaders_with_history(counts, "condition_name", TOP_CONDITIONS, pivot_values(trials, "file_year"))
 
 
 def top_sponsors_across_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading sponsors of 2021 that are not drug companies, with their rows in each snapshot since 2019."""
+    """The latest snapshot's ten leading sponsors that are not drug companies, with their rows in every snapshot."""
     trials, pharma = read_table(spark, data_dir, "trials"), read_table(spark, data_dir, "pharma")
     counts = counts_excluding(trials, "sponsor", pharma.select("parent_company"), by=["file_year"])
-    return leaders_with_history(counts, "sponsor", TOP_SPONSORS)
+    return leaders_with_history(counts, "sponsor", TOP_SPONSORS, pivot_values(trials, "file_year"))
 
 
 def completed_months_across_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed studies per calendar month, with a column for each year as that year's own snapshot counted them."""
+    """Completed studies from January to December, with a column for each year as its own snapshot counted them."""
     trials = read_table(spark, data_dir, "trials")
-    completed = trials.where((F.col("status") == COMPLETED) & F.col("file_year").isin(*SNAPSHOTS))
+    completed = trials.where(F.col("status") == COMPLETED)
     counts = monthly_counts(completed, "completion", F.col("file_year"), by=["file_year"])
-    wide = widen(counts, "month_no", "file_year", SNAPSHOTS).wide("year_")
-    return wide.select("month_no", month_name(F.col("month_no")).alias("month_name"), *wide.columns[1:])
+    calendar = spark.tvf.explode(F.sequence(F.lit(1), F.lit(len(MONTH_NAMES)))).toDF("month_no")
+    every_month = counts.unionByName(calendar, allowMissingColumns=True)
+    wide = widen(every_month, "month_no", "file_year", pivot_values(trials, "file_year")).wide("year_")
+    named = wide.select("month_no", month_name(F.col("month_no")).alias("month_name"), *wide.columns[1:])
+    return named.orderBy("month_no")

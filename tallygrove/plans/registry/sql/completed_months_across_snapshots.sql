@@ -1,13 +1,14 @@
-WITH counted AS (
-    SELECT try_strptime(completion, '%b %Y') AS completion_month, file_year, count(*) AS n
+WITH cells AS (
+    SELECT month(try_strptime(completion, '%b %Y')) AS month_no, file_year, count(*) AS n
     FROM trials
-    WHERE status = 'Completed' AND file_year IN ('2019', '2020', '2021')
-        AND regexp_full_match(completion, '[A-Za-z]{3} [0-9]{4}') AND completion[5:] = file_year
+    WHERE status = 'Completed' AND regexp_full_match(completion, '[A-Za-z]{3} [0-9]{4}') AND completion[5:] = file_year
     GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT DISTINCT file_year FROM trials
+    UNION ALL BY NAME
+    SELECT unnest(range(1, 13)) AS month_no
 )
-SELECT month(completion_month)::INT AS month_no, strftime(completion_month, '%b') AS month_name,
-       max(n) FILTER (file_year = '2019') AS year_2019, max(n) FILTER (file_year = '2020') AS year_2020,
-       max(n) FILTER (file_year = '2021') AS year_2021
-FROM counted
-WHERE completion_month IS NOT NULL
-GROUP BY ALL
+SELECT month_no::INT AS month_no, strftime(make_date(2000, month_no, 1), '%b') AS month_name, * EXCLUDE (month_no)
+FROM (PIVOT cells ON 'year_' || file_year USING max(n) GROUP BY month_no)
+WHERE month_no IS NOT NULL
+ORDER BY month_no

@@ -3,13 +3,18 @@ WITH counted AS (
     FROM (SELECT file_year, unnest(string_split(conditions, ',')) AS condition_name FROM trials)
     WHERE condition_name <> ''
     GROUP BY ALL
-), wide AS (
-    SELECT condition_name, max(n) FILTER (file_year = '2019') AS year_2019,
-           max(n) FILTER (file_year = '2020') AS year_2020, max(n) FILTER (file_year = '2021') AS year_2021
+), leaders AS (
+    SELECT condition_name, row_number() OVER (ORDER BY n DESC, condition_name NULLS LAST)::INT AS place
     FROM counted
-    GROUP BY condition_name
+    WHERE file_year = (SELECT max(file_year) FROM trials)
+    QUALIFY place <= 5
+), cells AS (
+    SELECT leaders.*, file_year, n
+    FROM leaders JOIN counted ON counted.condition_name IS NOT DISTINCT FROM leaders.condition_name
+    UNION ALL BY NAME
+    SELECT DISTINCT file_year FROM trials
 )
-SELECT *, row_number() OVER (ORDER BY year_2021 DESC, condition_name)::INT AS place
-FROM wide
-WHERE year_2021 IS NOT NULL
-QUALIFY place <= 5
+SELECT * EXCLUDE (place), place
+FROM (PIVOT cells ON 'year_' || file_year USING max(n) GROUP BY condition_name, place)
+WHERE place IS NOT NULL
+ORDER BY place
