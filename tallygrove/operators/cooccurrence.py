@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.text import split_literal
+from tallygrove.session import shuffle_partitions
 
 # One unit of work pairs this many entries of a list with the entries after them.
 _BLOCK = 64
@@ -15,9 +16,16 @@ def cooccurring_entries(df: DataFrame, owner: str, column: str, separator: str =
     """For each two different entries that share a list, the number of distinct non-null owners of such a list.
 
     Entries are trimmed and empty ones ignored. The result has ``entry_a`` < ``entry_b`` and ``n_owners``.
+    """
+    pairs = entry_pairs(df, owner, column, separator)
+    return pairs.groupBy("entry_a", "entry_b").agg(F.count_distinct(owner).alias("n_owners"))
+
 
-    Rows are never paired with each other: pairs come from within one row's list, and each belongs in the result.
-    A long list is cut into blocks before the first shuffle, so its pairs are produced by many tasks.
+def entry_pairs(df: DataFrame, owner: str, column: str, separator: str = ",") -> DataFrame:
+    """The ``owner`` with ``entry_a`` and ``entry_b``, at least once for each two entries of one of its lists.
+
+    Rows are never paired with each other. A long list is cut into blocks that are dealt out to all tasks. The number
+    of tasks is stated, because adaptive execution would judge by the blocks' few bytes and merge them again.
     """
     entries = F.array_remove(F.transform(split_literal(column, separator), lambda entry: F.trim(entry)), "")
     lists = df.where(F.col(owner).isNotNull() & F.col(column).contains(separator)).select(
@@ -27,8 +35,8 @@ def cooccurring_entries(df: DataFrame, owner: str, column: str, separator: str =
         lists.withColumn("_start", F.expr(f"explode(sequence(1, greatest(size(_entries) - 1, 1), {_BLOCK}))"))
         .select(owner, F.slice("_entries", F.col("_start"), F.size("_entries")).alias("_rest"))
         .distinct()
+        .repartition(shuffle_partitions(df.sparkSession), F.xxhash64(owner, "_rest"))
     )
     firsts = blocks.select(owner, "_rest", F.posexplode(F.slice("_rest", 1, _BLOCK)).alias("_position", "entry_a"))
     later = F.slice("_rest", F.col("_position") + 2, F.size("_rest"))
-    pairs = firsts.select(owner, "entry_a", F.explode(later).alias("entry_b"))
-    return pairs.groupBy("entry_a", "entry_b").agg(F.count_distinct(owner).alias("n_owners"))
+    return firsts.select(owner, "entry_a", F.explode(later).alias("entry_b"))
