@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.datasets import REPORT_YEAR, SENSORS, read_table, sensor_names
+from tallygrove.datasets import REPORT_YEAR, read_table, sensor_names
 from tallygrove.operators.frequency import group_count
 from tallygrove.plans.deliveries.validation import TrialStore
 from tallygrove.plans.registry.snapshots import merge_snapshots
@@ -20,6 +20,7 @@ from tallygrove.plans.reports.trial_report import report_from_archives, report_f
 from tallygrove.queries import named_queries
 from tallygrove.session import build_session
 from tallygrove.sources.archives import read_uploads, stage_members
+from tallygrove.sources.catalog import DEFAULT_DATABASE
 from tallygrove.sources.delimited import read_lines
 from tallygrove.sources.published import publish_tables
 from tallygrove.storage import materialize
@@ -46,9 +47,10 @@ _COMMON_OPTIONS = {
 }
 _OPTIONS = _COMMON_OPTIONS | {
     "--year": {"type": int, "default": REPORT_YEAR, "help": "year to report on (default: %(default)s)"},
-    "--database": {"dest": "database_name", "help": "database for the tables (default: a new one)"},
+    "--database": {"dest": "database_name", "default": DEFAULT_DATABASE, "help": "database (default: %(default)s)"},
+    "--by-header": {"action": "store_true", "help": "find columns by their titles and not by their positions"},
     "--separator": {"default": ",", "help": "field separator (default: a comma)"},
-    "--sensors": {"type": lambda n: sensor_names(int(n)), "default": SENSORS, "help": "number of sensors on a line"},
+    "--sensors": {"type": lambda n: sensor_names(int(n)), "help": "how many (default: all columns but the last)"},
     "--replace": {"dest": "replace_model", "action": "store_true", "help": "allow replacing a saved model"},
     "--model": {"help": "folder of the saved model, for the predictions"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every INTERVAL, such as '1 minute'"},
@@ -130,11 +132,12 @@ def _parser() -> argparse.ArgumentParser:
     trials, companies, zips = "pipe-separated trial files", "comma-separated company files", "zip files"
     readings, model = "comma-separated sensor values, each line ending in a label", "folder of the saved model"
     tables, result = "folder of the Parquet tables", "where the result is kept from run to run"
+    delivery = {"trial_location": trials, "pharma_location": companies}
 
-    add("report-files", report_from_files, "--year", trial_location=trials, pharma_location=companies)
+    add("report-files", report_from_files, "--year", "--by-header", **delivery)
     add("report-archives", report_from_archives, "--year", location=zips)
-    add("report-catalog", report_from_catalog, "--year", "--database", trial_location=trials, pharma_location=companies)
-    add("reconcile", reconcile, "--year", trial_location=trials, pharma_location=companies)
+    add("report-catalog", report_from_catalog, "--year", "--database", "--by-header", **delivery)
+    add("reconcile", reconcile, "--year", **delivery)
     add("stage-uploads", run_staging, location=zips, folder=result)
     add("load-trials", run_validated_load, location=trials, folder=result)
     add("merge-snapshots", run_merge, data_dir=tables, folder=result)

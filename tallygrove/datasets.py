@@ -29,24 +29,39 @@ LABEL = "fault_detected"
 
 @dataclass(frozen=True)
 class Layout:
-    """A kind of delimited file: its separator, our names for its fields and its name inside an archive."""
+    """A kind of delimited file: its separator, our names for its fields, its name in an archive and its titles."""
 
     separator: str
     fields: tuple[str, ...]
     member_pattern: str
+    titles: tuple[str, ...]
 
     def positions(self, names: Sequence[str] | None = None) -> dict[str, int]:
         """The position from 0 of each named field, or of all fields."""
         return {name: self.fields.index(name) for name in names or self.fields}
 
+    def titles_of(self, names: Sequence[str]) -> dict[str, str]:
+        """What a header calls each named field."""
+        return {name: self.titles[position] for name, position in self.positions(names).items()}
+
     def text_schema(self) -> StructType:
         """All fields as text columns."""
         return StructType([StructField(name, StringType()) for name in self.fields])
 
 
-TRIAL_FILE = Layout("|", TRIAL_FIELDS, "trials*.csv")
-PHARMA_FILE = Layout(",", ("company", "parent_company", "listed_year", "remark"), "pharma*.csv")
-FAULT_FILE = Layout(",", (*SENSORS, LABEL), "faults*.csv")
+TRIAL_FILE = Layout(
+    "|",
+    TRIAL_FIELDS,
+    "trials*.csv",
+    ("Id", "Sponsor", "Status", "Started", "Completion", "Type", "Enrollment", "Conditions"),
+)
+PHARMA_FILE = Layout(
+    ",",
+    ("company", "parent_company", "listed_year", "remark"),
+    "pharma*.csv",
+    ("Company", "Parent_Company", "Listed_Year", "Remark"),
+)
+FAULT_FILE = Layout(",", (*SENSORS, LABEL), "faults*.csv", (*SENSORS, LABEL))
 
 _TRIAL_COLUMNS = ", ".join(f"{name} string" for name in TRIAL_FIELDS)
 _SENSOR_COLUMNS = ", ".join(f"{name} double" for name in SENSORS)

@@ -13,13 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygrove.functions.names import identifier
+from tallygrove.functions.text import split_literal
 
 _OPENED = '"(?:[^"]++|"")*+'
 
-# Spark's CSV parser fails on a line with this many fields.
-_TOO_MANY_FIELDS = 20_480
-
 
 def csv_options(separator: str) -> dict[str, str]:
     """Options that make Spark's CSV reader follow the quoting described above."""
@@ -37,12 +34,26 @@ def close_quote(line: Column, separator: str) -> Column:
     return F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
 
 
+def cut_fields(line: Column, separator: str) -> Column:
+    """An array of the line's fields as they are written, quotes included.
+
+    Spark's CSV parser is not used, because it takes U+FFFF for the end of its input and drops a leading U+FEFF.
+    """
+    sep = re.escape(separator)
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f'{sep}((?:{_OPENED}"?)?+[^{sep}]*+)'))
+    return F.when(line.contains('"'), fields).otherwise(split_literal(line, separator))
+
+
+def field_value(written: Column) -> Column:
+    """The text of one of :func:`cut_fields`. It is null if the field is empty or absent."""
+    unquoted = F.regexp_replace(written, r'\A"|"("?)', "$1")
+    return F.when(written.isin("", '"', '""'), None).when(written.startswith('"'), unquoted).otherwise(written)
+
+
 def parse_fields(line: Column, separator: str, names: Sequence[str]) -> Column:
     """A struct of the line's leading fields as text. Empty and absent fields are null; further ones are ignored."""
-    schema = ", ".join(f"{identifier(name)} string" for name in names)
-    without_extras = F.regexp_replace(line, rf"(?s)\A({_field_and_separator(separator)}{{{len(names)}}}).*", "$1")
-    parsable = F.when(F.octet_length(line) < _TOO_MANY_FIELDS - 1, line).otherwise(without_extras)
-    return F.from_csv(close_quote(parsable, separator), schema, csv_options(separator))
+    written = cut_fields(line, separator)
+    return F.struct(*[field_value(F.get(written, position)).alias(name) for position, name in enumerate(names)])
 
 
 def is_well_quoted(line: Column, separator: str, n_fields: int | None = None) -> Column:

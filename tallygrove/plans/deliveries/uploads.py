@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.datasets import TRIAL_FILE, read_table
-from tallygrove.sources.archives import check_archives, distinct_archives, stage_members, unpack_text
+from tallygrove.sources.archives import check_archives, stage_members, unpack_distinct
 from tallygrove.sources.delimited import parse_lines
 from tallygrove.storage import materialize, scratch_folder
 
@@ -16,8 +16,7 @@ def unpack_trials(uploads: DataFrame) -> dict[str, DataFrame]:
     An archive that was sent again counts once. Quoted fields may hold separators and line breaks. Reading the records
     also logs a warning for each archive that is skipped.
     """
-    archives = distinct_archives(uploads).drop("sha256")
-    text = unpack_text(archives, [TRIAL_FILE.member_pattern], quoted_separator=TRIAL_FILE.separator)
+    text = unpack_distinct(uploads, [TRIAL_FILE.member_pattern], quoted_separator=TRIAL_FILE.separator)
     records = parse_lines(text.lines(), TRIAL_FILE.separator, TRIAL_FILE.fields, keep=["upload_id", "member_name"])
     return {"records": records, "unreadable": text.unreadable()}
 

@@ -11,11 +11,13 @@ from tallygrove.datasets import TRIAL_FIELDS, TRIAL_FILE, read_table
 from tallygrove.functions.months import is_month
 from tallygrove.functions.quoting import is_well_quoted
 from tallygrove.functions.text import is_blank
+from tallygrove.operators.joins import lookup_join
 from tallygrove.sources.delimited import LINE_SCHEMA, mark_headers, parse_lines
 from tallygrove.storage import find, read_parquet, scratch_folder
 
 _LINE_KEY = ["file_name", "line_no"]
-_STORED_SCHEMA = ", ".join([LINE_SCHEMA, *[f"{name} string" for name in (*TRIAL_FIELDS, "outcome", "destination")]])
+_TEXT_COLUMNS = [f"{name} string" for name in (*TRIAL_FIELDS, "outcome", "destination")]
+_STORED_SCHEMA = ", ".join([LINE_SCHEMA, "digest bigint", "revision int", *_TEXT_COLUMNS])
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -43,18 +45,23 @@ class TrialStore:
     """Judged lines in a Parquet table whose partitions are ``accepted``, ``quarantine`` and ``skipped``.
 
     One pass fills all three. Only lines that the store does not hold yet are added, so a rerun adds nothing and a
-    run that follows a stopped one adds exactly what is missing.
+    run that follows a stopped one adds exactly what is missing. When a corrected file is delivered again, each line
+    that has changed or gone is added as a new ``revision``, and readers see only the latest.
     """
 
     spark: SparkSession
     location: str
 
     def load(self, lines: DataFrame) -> None:
-        """Judge the lines of whole files and store the new ones."""
-        judged = judge_lines(lines)
+        """Judge the lines of whole files and store those that are new or changed."""
+        judged = judge_lines(lines).withColumns({"digest": F.xxhash64("line_text", "outcome"), "revision": F.lit(0)})
         if find(self.spark, self.location):
-            judged = judged.join(self._stored().select(*_LINE_KEY), _LINE_KEY, "left_anti")
-        accepted, skipped = F.col("outcome") == "accepted", F.col("outcome").isin("header", "blank")
+            held = lookup_join(self._latest(), lines.select("file_name").distinct(), ["file_name"], "left_semi")
+            before = held.selectExpr(*_LINE_KEY, "digest AS held_digest", "revision + 1 AS next_revision")
+            changed = judged.join(before, _LINE_KEY, "full").where("NOT digest <=> held_digest")
+            judged = changed.withColumn("revision", F.coalesce("next_revision", "revision")).select(*judged.columns)
+        accepted = F.col("outcome") == "accepted"
+        skipped = F.col("outcome").isNull() | F.col("outcome").isin("header", "blank")
         routed = judged.withColumns(
             {
                 "line_text": F.when(~accepted, F.col("line_text")),
@@ -77,7 +84,14 @@ class TrialStore:
         return self._stored().select("line_id", "file_name", "outcome")
 
     def _stored(self) -> DataFrame:
-        return read_parquet(self.spark, find(self.spark, self.location), _STORED_SCHEMA)
+        """The lines that their files still have. One that has gone has a last revision without an outcome."""
+        return self._latest().where(F.col("outcome").isNotNull())
+
+    def _latest(self) -> DataFrame:
+        """The last revision of every line. Corrections are few, so the lines are not shuffled to find it."""
+        revisions = read_parquet(self.spark, find(self.spark, self.location), _STORED_SCHEMA)
+        outdated = revisions.where("revision > 0").selectExpr(*_LINE_KEY, "revision - 1 AS revision")
+        return lookup_join(revisions, outdated, outdated.columns, "left_anti")
 
 
 def load_validated_trials(spark: SparkSession, data_dir: str) -> DataFrame:

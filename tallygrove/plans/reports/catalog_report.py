@@ -12,7 +12,7 @@ from tallygrove.functions.quoting import csv_options
 from tallygrove.operators.ranking import rank_all
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
 from tallygrove.plans.reports.trial_report import all_answers
-from tallygrove.sources.catalog import Database
+from tallygrove.sources.catalog import DEFAULT_DATABASE, Database
 from tallygrove.sources.delimited import drop_header_rows
 from tallygrove.storage import is_parquet
 
@@ -64,17 +64,23 @@ MONTHS_SQL = f"SELECT month_no AS place, month_name AS item, n FROM {MONTHLY_VIE
 
 
 def report_from_catalog(
-    spark: SparkSession, trial_location: str, pharma_location: str, year: int, database_name: str | None = None
+    spark: SparkSession,
+    trial_location: str,
+    pharma_location: str,
+    year: int,
+    database_name: str = DEFAULT_DATABASE,
+    by_header: bool = False,
 ) -> dict[str, DataFrame]:
     """Set up the catalog and give the five answers for the snapshot of ``year``.
 
     The database is left with the external tables ``trials`` and ``pharma`` and the managed table ``months``, and the
     session with the views ``snapshot_trials`` and ``completed_per_month``. All five are replaced on a rerun.
-    A location holds Parquet if its name ends in ``.parquet``, and delimited files with a header otherwise.
+    A location holds Parquet if its name ends in ``.parquet``, and delimited files with a header otherwise. With
+    ``by_header``, their columns are named by that header and may come in any order, if it is the same in all files.
     """
     database = Database.open(spark, database_name)
-    trials = _register(database, "trials", trial_location, TRIAL_FILE)
-    _register(database, "pharma", pharma_location, PHARMA_FILE)
+    trials = _register(database, "trials", trial_location, TRIAL_FILE, by_header)
+    _register(database, "pharma", pharma_location, PHARMA_FILE, by_header)
     months = spark.tvf.posexplode(text_array(MONTH_NAMES)).selectExpr("col AS month_name", "pos + 1 AS month_no")
     database.rebuild_managed("months", "month_name string, month_no int", months)
 
@@ -100,11 +106,13 @@ def trial_report_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_answers(report_from_catalog(spark, *locations, REPORT_YEAR))
 
 
-def _register(database: Database, table: str, location: str, layout: Layout) -> DataFrame:
+def _register(database: Database, table: str, location: str, layout: Layout, by_header: bool) -> DataFrame:
     """Register the files as an external table, and return its records."""
     if is_parquet(location):
         return database.register_external(table, location, "parquet")
-    schema, options = layout.text_schema(), csv_options(layout.separator)
-    rows = database.register_external(table, location, "csv", schema, {**options, "header": "true"})
-    header = database.spark.read.options(**options).csv(location, schema).first()
-    return drop_header_rows(rows, header) if header else rows
+    options = csv_options(layout.separator)
+    titled = {**options, "header": "true", "enforceSchema": str(not by_header)}
+    rows = database.register_external(table, location, "csv", None if by_header else layout.text_schema(), titled)
+    header = database.spark.read.options(**options).csv(location, rows.schema).first()
+    records = drop_header_rows(rows, header) if header else rows
+    return records.withColumnsRenamed(dict(zip(layout.titles, layout.fields, strict=True)))

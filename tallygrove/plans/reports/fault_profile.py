@@ -13,20 +13,23 @@ from tallygrove.operators.distributions import histograms, kernel_density
 from tallygrove.operators.frequency import category_shares
 from tallygrove.operators.profiling import describe_columns, missing_profile
 from tallygrove.operators.quantiles import box_stats
-from tallygrove.plans.deliveries.files import sensor_fields
+from tallygrove.plans.deliveries.files import sensor_fields, sensors_in_header
 from tallygrove.sources.delimited import read_lines, record_lines
 from tallygrove.sources.published import publish_tables
 from tallygrove.storage import scratch_folder, stage
 
 
-def profile_fault_files(spark: SparkSession, location: str, sensors: Sequence[str] = SENSORS) -> dict[str, DataFrame]:
+def profile_fault_files(
+    spark: SparkSession, location: str, sensors: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
     """Size, types, missing values, statistics and class balance of fault files, with all fields read as numbers.
 
     ``summary`` has each column's statistics, with ``n_missing`` for anything but a finite number. ``schema`` has its
     type and its nulls and NaNs. ``class_balance``, ``label_box``, ``label_histogram`` and ``label_density`` describe
-    the label.
+    the label. Unless ``sensors`` are named, they are all columns but the last.
     """
-    fields = sensor_fields(record_lines(read_lines(spark, location)), sensors)
+    lines = read_lines(spark, location)
+    fields = sensor_fields(record_lines(lines), sensors or sensors_in_header(lines))
     records = stage(fields.withColumn(LABEL, parse_double(F.col(LABEL))), "fault-records")
     n_rows = F.lit(records.count()).cast("bigint")
     counts = [n_rows.alias("n_rows"), (n_rows - F.col("n")).alias("n_missing")]
@@ -43,5 +46,5 @@ def profile_fault_files(spark: SparkSession, location: str, sensors: Sequence[st
 
 def fault_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole profile of the delivered fault files and return its summary of each column."""
-    report = profile_fault_files(spark, table_location(data_dir, "fault_lines"))
+    report = profile_fault_files(spark, table_location(data_dir, "fault_lines"), SENSORS)
     return publish_tables(spark, report, scratch_folder(spark, "fault-profile"))["summary"]

@@ -22,10 +22,10 @@ from tallygrove.functions.quoting import parse_fields
 from tallygrove.functions.text import empty_to_null, split_literal
 from tallygrove.operators.frequency import count_in_one_pass
 from tallygrove.operators.ranking import rank_all, top_k
-from tallygrove.plans.deliveries.files import QUESTION_FIELDS, pharma_records, trial_records
+from tallygrove.plans.deliveries.files import QUESTION_FIELDS, named_fields
 from tallygrove.plans.registry.completions import completed_in
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
-from tallygrove.sources.archives import distinct_archives, read_uploads, unpack_text
+from tallygrove.sources.archives import read_uploads, unpack_distinct
 from tallygrove.sources.delimited import read_lines, split_lines
 from tallygrove.storage import materialize
 
@@ -35,13 +35,16 @@ logger = logging.getLogger(__name__)
 
 
 def report_from_files(
-    spark: SparkSession, trial_location: str, pharma_location: str, year: int
+    spark: SparkSession, trial_location: str, pharma_location: str, year: int, by_header: bool = False
 ) -> dict[str, DataFrame]:
-    """The five answers from the trial and company files of one year's snapshot, with the months in calendar order."""
-    trials = trial_records(read_lines(spark, trial_location), year)
-    completed = (F.col("status") == COMPLETED) & is_month_of(F.col("completion"), F.col("file_year"))
+    """The five answers from the trial and company files of one year's snapshot, with the months in calendar order.
+
+    With ``by_header``, columns are found by their titles, so each file may have them in an order of its own.
+    """
+    trials = named_fields(read_lines(spark, trial_location), TRIAL_FILE, QUESTION_FIELDS, by_header)
+    completed = (F.col("status") == COMPLETED) & is_month_of(F.col("completion"), year)
     counts = count_in_one_pass(trials, _occurrences(completed), only_distinct=["studies"])
-    companies = pharma_records(read_lines(spark, pharma_location))
+    companies = named_fields(read_lines(spark, pharma_location), PHARMA_FILE, ["parent_company"], by_header)
     parents = materialize(companies.select(F.col("parent_company").alias("item")).distinct())
 
     months = counts["months"].groupBy(F.month(parse_month(F.col("item"))).alias("place")).agg(F.sum("n").alias("n"))
@@ -54,8 +57,8 @@ def report_from_archives(spark: SparkSession, location: str, year: int) -> dict[
     Trial fields are taken by position, whatever their quotes. The months are the raw completion texts that end in
     ``year``, ranked by count. Nothing is unpacked to disk, so no earlier run can leave anything in the way.
     """
-    archives = distinct_archives(read_uploads(spark, location)).drop("sha256")
-    lines = unpack_text(archives, [TRIAL_FILE.member_pattern, PHARMA_FILE.member_pattern]).lines_and_failures()
+    patterns = [TRIAL_FILE.member_pattern, PHARMA_FILE.member_pattern]
+    lines = unpack_distinct(read_uploads(spark, location), patterns).lines_and_failures()
     pieces = split_lines(lines, TRIAL_FILE.separator, TRIAL_FILE.positions(QUESTION_FIELDS), keep=lines.columns)
     is_trial = _is_member(TRIAL_FILE) & (F.col("n_fields") >= len(TRIAL_FILE.fields))
     fields = pieces.withColumns({"is_trial": is_trial} | {name: empty_to_null(name) for name in QUESTION_FIELDS})

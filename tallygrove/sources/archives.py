@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from zipfile import ZipFile
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallygrove.functions.quoting import open_quote_pattern
 from tallygrove.functions.text import is_blank
+from tallygrove.operators.joins import lookup_join
 from tallygrove.session import shuffle_partitions
 from tallygrove.sources import unzip
-from tallygrove.storage import is_parquet, qualified
+from tallygrove.storage import create_folder, is_parquet, materialize
 
 UPLOAD_SCHEMA = "upload_id bigint, zip_name string, uploaded_at timestamp_ntz, zip_bytes binary"
 PART_SCHEMA = "readable boolean, n_members int, member_name string, header string, lines array<string>"
@@ -75,28 +76,34 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def content_digest() -> Column:
-    """The ``sha256`` of an upload's bytes, by which uploads of the same archive are recognised."""
-    return F.sha2("zip_bytes", 256).alias("sha256")
+def list_contents(uploads: DataFrame) -> DataFrame:
+    """Each ``upload_id`` with its ``size_bytes`` and the ``sha256`` by which uploads of one archive are recognised."""
+    digest, size = F.sha2("zip_bytes", 256).alias("sha256"), F.octet_length("zip_bytes").alias("size_bytes")
+    return materialize(uploads.select("upload_id", digest, size))
 
 
-def distinct_archives(uploads: DataFrame) -> DataFrame:
-    """One row per distinct content: ``sha256``, the lowest ``upload_id``, its name, and the bytes.
+def unpack_distinct(uploads: DataFrame, patterns: Sequence[str], quoted_separator: str | None = None) -> UnpackedText:
+    """:func:`unpack_text` for the first upload of each distinct archive.
 
-    Copies collapse within each task before the shuffle, so an archive that is sent very often is no hot spot.
+    Only digests are shuffled to find the repeats. They are then left out by id, as the archives are scanned.
     """
-    return uploads.groupBy(content_digest()).agg(
-        F.min("upload_id").alias("upload_id"),
-        F.min_by("zip_name", "upload_id").alias("zip_name"),
-        F.first("zip_bytes").alias("zip_bytes"),
-    )
+    contents = list_contents(uploads)
+    firsts = contents.groupBy("sha256").agg(F.min("upload_id").alias("upload_id"))
+    repeats = contents.select("upload_id").join(firsts, "upload_id", "left_anti")
+    archives = lookup_join(uploads.drop("uploaded_at"), repeats, ["upload_id"], "left_anti")
+    return unpack_text(archives, patterns, quoted_separator, size_to_deal_out(contents))
+
+
+def size_to_deal_out(contents: DataFrame) -> int | None:
+    """:data:`LARGE_ARCHIVE_BYTES` if any of the listed contents is larger, and else ``None``."""
+    return None if contents.where(F.col("size_bytes") > LARGE_ARCHIVE_BYTES).isEmpty() else LARGE_ARCHIVE_BYTES
 
 
 def unpack_text(
     archives: DataFrame,
     patterns: Sequence[str],
     quoted_separator: str | None = None,
-    large_bytes: int = LARGE_ARCHIVE_BYTES,
+    large_bytes: int | None = LARGE_ARCHIVE_BYTES,
 ) -> UnpackedText:
     """Read the UTF-8 members whose full name matches one of the glob ``patterns``.
 
@@ -104,12 +111,15 @@ def unpack_text(
     separator, and a line break inside a quoted field does not end a line.
 
     One task has to inflate an archive, but the text of one above ``large_bytes`` is then dealt out to all tasks.
+    That takes a second scan, which ``None`` saves.
     """
     open_quote = quoted_separator and open_quote_pattern(quoted_separator)
 
     def parts_of(some: DataFrame) -> DataFrame:
         return _map_archives(some, lambda archive, _: unzip.text_parts(archive, patterns, open_quote), PART_SCHEMA)
 
+    if large_bytes is None:
+        return UnpackedText(parts_of(archives))
     is_large = F.octet_length("zip_bytes") > large_bytes
     dealt_out = parts_of(archives.where(is_large)).repartition(shuffle_partitions(archives.sparkSession))
     return UnpackedText(parts_of(archives.where(~is_large)).union(dealt_out))
@@ -124,9 +134,9 @@ def stage_members(uploads: DataFrame, folder: str) -> DataFrame:
     """Write every file member to ``<folder>/<upload_id>/``, from the executors, as the result is computed.
 
     The result has a row per member with its ``size_bytes``, ``sha256`` and ``path``, and a row with ``readable``
-    false for each unreadable upload.
+    false for each unreadable upload. A task fails if it cannot see ``folder``, as when that is on one machine's disk.
     """
-    root = qualified(uploads.sparkSession, folder)
+    root = create_folder(uploads.sparkSession, folder)
     return _map_archives(
         uploads.select("upload_id", "zip_bytes"),
         lambda archive, upload: unzip.extract_members(archive, f"{root}/{upload['upload_id']}"),

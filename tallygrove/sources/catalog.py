@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,6 +12,8 @@ from tallygrove.functions.names import identifier, string_literal
 from tallygrove.operators.profiling import per_column
 from tallygrove.storage import qualified, scratch_folder
 
+DEFAULT_DATABASE = "tallygrove"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -22,13 +23,12 @@ class Database:
     name: str
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str | None = None) -> Database:
-        """The named database, or one with a new name.
+    def open(cls, spark: SparkSession, name: str = DEFAULT_DATABASE) -> Database:
+        """The named database, with whatever tables earlier runs have left in it.
 
         If the catalog does not know it, it is created in a new folder inside the shared one. Files left by a
         session whose catalog is gone can therefore never block a table or show up in it.
         """
-        name = name or f"tallygrove_{uuid.uuid4().hex}"
         location = string_literal(scratch_folder(spark, "database"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {location}")
         return cls(spark, name)

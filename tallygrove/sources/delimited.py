@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import takewhile
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,11 +18,11 @@ from pyspark.sql.types import StructType
 
 from tallygrove.functions.names import identifier, text_array
 from tallygrove.functions.numbers import WIDENING_TYPES, narrowest_type
-from tallygrove.functions.quoting import csv_options, parse_fields
-from tallygrove.functions.text import is_blank, split_literal
-from tallygrove.operators.joins import lookup_join
+from tallygrove.functions.quoting import csv_options, cut_fields, field_value
+from tallygrove.functions.text import fold, is_blank, split_literal
+from tallygrove.operators.joins import LookupTable, lookup_join
 from tallygrove.session import use_all_cores
-from tallygrove.storage import is_parquet, stage
+from tallygrove.storage import is_parquet, qualified, stage
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line_text string"
 
@@ -35,8 +36,11 @@ def read_delimited(
 
 
 def write_delimited(df: DataFrame, location: str, separator: str) -> None:
-    """Write files with a header into a new folder, quoting where needed and trimming nothing."""
-    df.write.options(**csv_options(separator)).csv(
+    """Write files with a header into a new folder, trimming nothing.
+
+    Every field is quoted, since only then does Spark's CSV source read U+FFFF and U+FEFF back as they are.
+    """
+    df.write.options(**csv_options(separator), quoteAll=True).csv(
         location, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -57,8 +61,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     """Turn text files into a line table. Large files are still read in parallel blocks.
 
-    ``line_no`` counts from 1. ``line_id`` is a hash of it and the file's base name, so a line keeps its id when
-    other files arrive or the delivery moves.
+    ``line_no`` counts from 1. ``line_id`` is a hash of it and the file's path below ``location``, so a line keeps
+    its id when other files arrive or the delivery moves.
     """
     text = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -72,7 +76,7 @@ def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     shifts = blocks.select("file_name", "_block", (through_block - F.col("_last")).alias("_shift"))
     line_no = F.col("_position") + F.col("_shift")
     return lookup_join(lines, shifts, ["file_name", "_block"]).select(
-        F.xxhash64(F.substring_index("file_name", "/", -1), line_no).alias("line_id"),
+        F.xxhash64(_path_below(qualified(spark, location)), line_no).alias("line_id"),
         "file_name",
         line_no.alias("line_no"),
         "line_text",
@@ -80,13 +84,13 @@ def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """The ``line_text`` of each file's first line."""
-    return lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("line_text"))
+    """The ``line_text`` of each file's first line. The lines are found by their numbers, and only then fetched."""
+    return _by_first_line(lines, lines, "left_semi").select("file_name", "line_text")
 
 
 def header_names(lines: DataFrame, separator: str, defaults: Sequence[str]) -> list[str]:
     """Column names from the first file's header, or ``defaults`` unless it names that many different fields."""
-    header = lines.agg(F.min_by("line_text", F.struct("file_name", "line_no")).alias("line_text"))
+    header = headers(lines).agg(F.min_by("line_text", "file_name").alias("line_text"))
     names = [name for name in parse_lines(header, separator, defaults).collect()[0] if name]
     return names if len({name.lower() for name in names}) == len(defaults) else list(defaults)
 
@@ -116,18 +120,30 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 def lines_after_first(lines: DataFrame) -> DataFrame:
     """The lines that a CSV reader takes for records: all but the first and the blank ones, header repeats too."""
-    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    least, greatest = firsts.agg(F.min("line_no"), F.max("line_no")).collect()[0]
-    filled = use_all_cores(lines).where(~is_blank("line_text"))
-    if least == greatest:
-        return filled.where(F.col("line_no") != F.lit(least))
-    return lookup_join(filled, firsts, ["file_name", "line_no"], "left_anti")
+    return _by_first_line(lines, use_all_cores(lines).where(~is_blank("line_text")), "left_anti")
 
 
 def parse_lines(lines: DataFrame, separator: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` and the leading fields of each line as text columns, honouring quotes."""
-    parsed = lines.withColumn("_fields", parse_fields(F.col("line_text"), separator, names))
-    return parsed.select(*keep, "_fields.*")
+    values = [field_value(F.get("_fields", position)).alias(name) for position, name in enumerate(names)]
+    return lines.withColumn("_fields", cut_fields(F.col("line_text"), separator)).select(*keep, *values)
+
+
+def parse_by_header(lines: DataFrame, separator: str, titles: Mapping[str, str]) -> DataFrame:
+    """The records, with a column for each name in ``titles`` from wherever their own file's header has that title.
+
+    Titles match in any case and with any padding. A file whose header lacks one is an error.
+    """
+    found = F.transform(cut_fields(F.col("line_text"), separator), lambda title: fold(field_value(title)))
+    wanted = text_array(title.lower() for title in titles.values())
+    positions = F.transform(wanted, lambda title: F.array_position(found, title).cast("int") - 1)
+    layouts = LookupTable(headers(lines).select("file_name", positions.alias("_positions")), ["file_name"])
+    if lacking := layouts.table.where(F.array_contains("_positions", -1)).first():
+        missing = [title for title, position in zip(titles.values(), lacking[1], strict=True) if position < 0]
+        raise ValueError(f"The header of {lacking.file_name} lacks {', '.join(missing)}")
+    values = [field_value(F.expr(f"get(_fields, _positions[{n}])")).alias(name) for n, name in enumerate(titles)]
+    cut = layouts.join(record_lines(lines)).withColumn("_fields", cut_fields(F.col("line_text"), separator))
+    return cut.select(*values)
 
 
 def split_lines(lines: DataFrame, separator: str, positions: Mapping[str, int], keep: Sequence[str] = ()) -> DataFrame:
@@ -161,3 +177,22 @@ def infer_file_schemas(lines: DataFrame, separator: str) -> DataFrame:
         F.coalesce(F.get(text_array(WIDENING_TYPES), "_type"), F.lit("string")).alias("data_type"),
         F.zeroifnull("n_values").alias("n_values"),
     )
+
+
+def _by_first_line(lines: DataFrame, some: DataFrame, how: str) -> DataFrame:
+    """Those of ``some`` lines that are (``left_semi``) or are not (``left_anti``) the first of their file.
+
+    Where all files start at the same number, this is a filter that the scan can apply.
+    """
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    least, greatest = firsts.agg(F.min("line_no"), F.max("line_no")).collect()[0]
+    if least != greatest:
+        return lookup_join(some, firsts, ["file_name", "line_no"], how)
+    is_first = F.col("line_no") == F.lit(least)
+    return some.where(is_first if how == "left_semi" else ~is_first)
+
+
+def _path_below(location: str) -> Column:
+    """``file_name`` from where ``location`` ends or has its first wildcard; the base name if it is the file itself."""
+    n_fixed = len(list(takewhile(set("*?[{").isdisjoint, filter(None, location.split("/")))))
+    return F.regexp_replace("file_name", f"^(?:[^/]+/+){{0,{n_fixed}}}", "")

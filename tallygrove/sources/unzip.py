@@ -79,7 +79,7 @@ def extract_members(archive: zipfile.ZipFile, folder_uri: str) -> Iterator[dict]
     A retried task writes the same bytes to the same paths, so there is nothing to clean up after it.
     """
     file_system, folder = _file_system(folder_uri)
-    file_system.create_dir(folder)
+    file_system.create_dir(folder, recursive=False)
     for name, info in {info.filename: info for info in archive.infolist() if not info.is_dir()}.items():
         file_name, digest, size = safe_file_name(name), hashlib.sha256(), 0
         with archive.open(info) as member, file_system.open_output_stream(f"{folder}/{file_name}", None) as target:

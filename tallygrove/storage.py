@@ -69,6 +69,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def create_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder for tasks to write into, and return its qualified path."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return qualified(spark, location)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob, sorted."""
     file_system, path = _resolve(spark, pattern)

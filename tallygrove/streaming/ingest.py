@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import TRIAL_FILE
-from tallygrove.sources.archives import PART_SCHEMA, UnpackedText, content_digest, distinct_archives, unpack_text
-from tallygrove.storage import VersionedFolder, current_versions, read_parquet, scratch_folder
-from tallygrove.streaming.live import LiveTable, read_stream
+from tallygrove.operators.joins import lookup_join
+from tallygrove.sources.archives import PART_SCHEMA, UnpackedText, list_contents, size_to_deal_out, unpack_text
+from tallygrove.storage import VersionedFolder, current_versions, find, read_parquet, scratch_folder
+from tallygrove.streaming.live import COMPACT_EVERY, LiveTable, read_stream
 
 _LEDGER_SCHEMA = "sha256 string, n_uploads bigint, readable boolean, n_members int, n_lines bigint"
 _TEXT_SCHEMA = f"sha256 string, {PART_SCHEMA}"
@@ -22,40 +24,51 @@ class ArchiveStore:
 
     A batch publishes its lines and its ledger entries together. A stopped batch therefore shows nothing, and a
     replay of a published one is skipped. Archive bytes are never kept as stream state.
+
+    Batches are filed in series of ``compact_every``, and the first of a series carries the whole ledger forward. No
+    batch therefore lists or reads more than one series.
     """
 
     spark: SparkSession
     folder: str
+    compact_every: int = COMPACT_EVERY
 
     def load(self, uploads: DataFrame, batch_id: int) -> None:
         """Count a batch of uploads, and unpack those archives that the ledger does not list yet."""
-        batch = VersionedFolder(self.spark, f"{self.folder}/batches/{batch_id}")
+        batch = VersionedFolder(self.spark, f"{self._series(batch_id)}/{batch_id}")
         if batch.latest() is None:
-            batch.publish(lambda version: self._write(uploads, version))
+            batch.publish(lambda version: self._write(uploads, batch_id, version))
 
     def archives(self) -> DataFrame:
         """One row per distinct archive: its uploads, whether it is readable, and the members and lines loaded."""
-        return _per_archive(self._read("ledger", _LEDGER_SCHEMA))
+        newest_first = reversed(find(self.spark, f"{self.folder}/batches/*"))
+        series = next((one for one in newest_first if current_versions(self.spark, f"{one}/*")), self._series(0))
+        return _per_archive(self._read(series, "ledger", _LEDGER_SCHEMA))
 
     def lines(self) -> DataFrame:
         """``sha256``, ``member_name`` and ``line_text`` of every line loaded."""
-        return UnpackedText(self._read("text", _TEXT_SCHEMA)).lines()
+        return UnpackedText(self._read(f"{self.folder}/batches/*", "text", _TEXT_SCHEMA)).lines()
 
-    def _write(self, uploads: DataFrame, version: str) -> None:
-        known = self._read("ledger", _LEDGER_SCHEMA).where(F.col("readable").isNotNull())
-        new = distinct_archives(uploads).select("sha256", "zip_bytes").join(known, "sha256", "left_anti")
-        unpack_text(new, [TRIAL_FILE.member_pattern]).parts.write.parquet(f"{version}/text")
+    def _write(self, uploads: DataFrame, batch_id: int, version: str) -> None:
+        ledger, contents = self._read(self._series(batch_id - 1), "ledger", _LEDGER_SCHEMA), list_contents(uploads)
+        arrived = contents.groupBy("sha256").agg(F.min("upload_id").alias("upload_id"), F.count("*").alias("n_uploads"))
+        unseen = arrived.join(ledger, "sha256", "left_anti").select("upload_id", "sha256")
+        new = lookup_join(uploads, unseen, ["upload_id"]).select("sha256", "zip_bytes")
+        text = unpack_text(new, [TRIAL_FILE.member_pattern], large_bytes=size_to_deal_out(contents))
+        text.parts.write.parquet(f"{version}/text")
 
         loaded = UnpackedText(read_parquet(self.spark, [f"{version}/text"], _TEXT_SCHEMA))
-        entries = (
-            uploads.select(content_digest(), F.lit(1).alias("n_uploads"))
-            .unionByName(loaded.archives(), allowMissingColumns=True)
-            .unionByName(loaded.lines().select("sha256", F.lit(1).alias("n_lines")), allowMissingColumns=True)
-        )
-        _per_archive(entries).write.parquet(f"{version}/ledger")
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        batches = current_versions(self.spark, f"{self.folder}/batches/*")
+        entries = [arrived, loaded.archives(), loaded.lines().select("sha256", F.lit(1).alias("n_lines"))]
+        if batch_id % self.compact_every == 0:
+            entries.append(ledger)
+        stacked = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), entries)
+        _per_archive(stacked).write.parquet(f"{version}/ledger")
+
+    def _series(self, batch_id: int) -> str:
+        return f"{self.folder}/batches/{batch_id // self.compact_every:08d}"
+
+    def _read(self, series: str, table: str, schema: str) -> DataFrame:
+        batches = current_versions(self.spark, f"{series}/*")
         return read_parquet(self.spark, [f"{batch}/{table}" for batch in batches], schema)
 
 

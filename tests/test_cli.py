@@ -14,6 +14,7 @@ from tests.support import rows, zipped
 @pytest.mark.parametrize(
     "command",
     [
+        "report-files trials companies --by-header",
         "report-archives zips --year 2020",
         "report-catalog trials companies --database registry",
         "reconcile trials companies",

@@ -2,9 +2,12 @@
 
 import gzip
 
+import pytest
+
 from tallygrove.sources.delimited import (
     drop_headers,
     header_names,
+    parse_by_header,
     read_delimited,
     read_text_lines,
     write_delimited,
@@ -33,6 +36,22 @@ def test_lines_are_numbered_through_the_blocks_of_a_file(spark, tmp_path, either
     assert set(read_text_lines(spark, f"{tmp_path}/short.csv.gz").collect()) < set(lines)
 
 
+def test_files_of_one_name_in_different_folders_have_different_line_ids(spark, tmp_path):
+    for folder in ("first/a", "first/b", "moved/a", "moved/b"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "faults.csv").write_text("header\n1\n2")
+    first, moved = (rows(read_text_lines(spark, f"{tmp_path}/{top}/*").select("line_id")) for top in ("first", "moved"))
+    assert len(set(first)) == 6 and first == moved
+
+
+def test_columns_are_found_by_the_header_of_each_file(spark, either_plan):
+    lines = line_table(spark, {"a": ["Id,Name", "1,x", "Id,Name"], "b": ['other,"NAME", id', 'o,"y,z",2', "o"]})
+    titles = {"key": "Id", "name": "Name"}
+    assert rows(parse_by_header(lines, ",", titles)) == [("1", "x"), ("2", "y,z"), (None, None)]
+    with pytest.raises(ValueError, match="a lacks Other"):
+        parse_by_header(lines, ",", titles | {"other": "Other"})
+
+
 def test_header_of_one_file_is_data_in_another(spark, either_plan):
     lines = line_table(spark, {"a": ["A", "x", "A", "B", ""], "b": ["B", "A", "B"]})
     assert rows(drop_headers(lines).select("file_name", "line_text")) == [("a", ""), ("a", "B"), ("a", "x"), ("b", "A")]

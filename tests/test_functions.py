@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 from datetime import date
 from itertools import product
 
@@ -86,6 +87,17 @@ def test_fields_of_every_short_line(spark):
     assert [tuple(fields) for _, fields in parsed] == [brute_force.csv_fields(line, "|", 3) for line, _ in parsed]
 
 
+def test_odd_characters_are_text_and_leave_the_next_line_alone(spark):
+    odd, as_letters = "\uffff\ufeff\r\x00", str.maketrans("\uffff\ufeff\r\x00", "wxyz")
+    lines = [line for letters in product(f'a"|{odd}', repeat=4) for line in ("".join(letters), "clean|b|c")]
+    fields = quoting.parse_fields(F.col("line"), "|", ["x", "y", "z"])
+    parsed = table(spark, zip(lines), "line string").coalesce(1).select(fields).collect()
+    found = [tuple(value and value.translate(as_letters) for value in fields) for (fields,) in parsed]
+    expected = [brute_force.csv_fields(line.translate(as_letters), "|", 3) for line in lines]
+    # How a quote reads in text that follows a closing quote is left open.
+    assert all(a == b or re.fullmatch('""[^"|]"', line) for a, b, line in zip(found, expected, lines, strict=True))
+
+
 def test_quoting_faults(spark):
     expected = {'a|"b|""c"""': True, 'a"b|': True, '"a': False, '"a""': False, '"a"b|c': False, 'a|"': False}
     check(spark, lambda line: quoting.is_well_quoted(line, "|"), expected)

@@ -1,6 +1,9 @@
 """Features, classifiers, tuning and saved models, on made-up readings."""
 
 import math
+import subprocess
+import sys
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -13,13 +16,14 @@ from pyspark.sql import functions as F
 from tallygrove.datasets import LABEL, SCHEMAS, SENSORS
 from tallygrove.ml.boosting import staged_metrics
 from tallygrove.ml.classifiers import boosted_trees, load_model, random_forest, save_model, score, train
-from tallygrove.ml.examples import prepare_examples
+from tallygrove.ml.examples import PARTITIONS_SETTING, prepare_examples
 from tallygrove.ml.features import with_features
 from tallygrove.ml.tuning import accuracy, cross_validate, fold_of
+from tallygrove.plans.faults.preparation import reading_examples
 from tallygrove.plans.reports.fault_classification import classify_fault_files, score_fault_files
 from tallygrove.streaming.faults import live_predictions
 from tallygrove.streaming.live import read_stream
-from tests.support import arrow_table, assert_same_rows, rows, table
+from tests.support import arrow_table, assert_same_rows, rows, settings, table
 
 SCHEMA = SCHEMAS["fault_readings"]
 
@@ -42,6 +46,11 @@ def verdicts(model, readings):
     return rows(score(model, readings).select("reading_id", "probability"))
 
 
+def forest_verdicts(spark, data_dir):
+    examples = reading_examples(spark, data_dir)
+    return verdicts(train(random_forest(n_trees=5), examples), examples.test)
+
+
 @pytest.fixture(scope="module")
 def readings(spark):
     return table(spark, made_up_readings(), SCHEMA)
@@ -77,6 +86,29 @@ def test_fit_depends_neither_on_row_order_nor_on_test_labels(readings, examples)
     assert verdicts(train(forest, disturbed), readings) == verdicts(train(forest, examples), readings)
 
 
+def test_fit_is_the_same_on_any_number_of_cores(spark, sample_dir):
+    script = (
+        "import sys; from tallygrove.session import build_session; from tests.test_models import forest_verdicts;"
+        "print(forest_verdicts(build_session(sys.argv[1]), sys.argv[2]))"
+    )
+    other_master = "local[1]" if spark.sparkContext.defaultParallelism > 1 else "local[4]"
+    command, top = [sys.executable, "-c", script, other_master, sample_dir], Path(__file__).parents[1]
+    elsewhere = subprocess.run(command, cwd=top, capture_output=True, text=True, check=True, timeout=300).stdout
+    assert elsewhere.splitlines()[-1] == str(forest_verdicts(spark, sample_dir))
+
+
+def test_no_fit_has_only_one_task_unless_that_is_asked_for(spark, readings, examples):
+    assert examples.vectors.rdd.getNumPartitions() == 2
+    with settings(spark, {PARTITIONS_SETTING: "5"}):
+        assert examples_of(readings).vectors.rdd.getNumPartitions() == 5
+
+
+def test_tuning_does_not_depend_on_how_many_fits_run_at_once(spark, sample_dir):
+    examples, grid = reading_examples(spark, sample_dir), {"n_trees": (3,), "max_depth": (2, 3)}
+    alone, together = (cross_validate(examples, random_forest, grid, 2, parallelism) for parallelism in (1, 8))
+    assert alone.candidates == together.candidates
+
+
 def test_rows_of_one_class_can_be_fitted_but_none_cannot(readings):
     sound = examples_of(readings.where(F.col(LABEL) == 0))
     for classifier in (random_forest(n_trees=2), boosted_trees(n_rounds=2)):
@@ -160,7 +192,7 @@ def test_workflow_from_files_to_a_saved_model(spark, tmp_path):
     delivery, model_location = tmp_path / "faults.csv", f"{tmp_path}/model"
     delivery.write_text("\n".join(["a,b,fault", *lines, "", "a,b,fault", "1,OVERLOAD,1", "1,1,01", "1,1"]))
     grid = {"max_depth": (1, 4), "n_rounds": (2, 4)}
-    report = classify_fault_files(spark, str(delivery), model_location, sensors=["a", "b"], grid=grid, n_folds=2)
+    report = classify_fault_files(spark, str(delivery), model_location, grid=grid, n_folds=2)
 
     assert rows(report["lines"]) == [("blank", 1), ("header", 2), ("unusable", 3), ("usable", 900)]
     comparison = report["comparison"].collect()

@@ -6,9 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tallygrove.plans.deliveries import files
+from tallygrove.datasets import read_table
+from tallygrove.plans.deliveries import files, uploads
 from tallygrove.plans.faults import preparation, profile
 from tallygrove.plans.registry import conditions, questions, records, sponsors
+from tallygrove.sources.delimited import headers
 
 
 def plan_of(df) -> str:
@@ -51,7 +53,17 @@ def test_row_by_row_work_has_no_shuffle_and_no_python(spark, sample_dir, query):
 
 def test_line_is_parsed_once_and_shared_headers_need_no_join(spark, sample_dir):
     plan = plan_of(files.read_trial_files(spark, sample_dir))
-    assert plan.count("from_csv(") == 1 and "Join" not in plan
+    assert plan.count("split(") == plan.count("regexp_extract_all(") == 1 and "Join" not in plan
+
+
+def test_headers_are_fetched_without_sorting_any_text(spark, sample_dir):
+    plan = plan_of(headers(read_table(spark, sample_dir, "trial_lines")))
+    assert "Sort" not in plan and "EqualTo(line_no" in plan
+
+
+def test_archives_are_unpacked_where_they_are_read(spark, sample_dir):
+    plan = plan_of(uploads.read_zipped_trials(spark, sample_dir))
+    assert not re.search(r"\) (Exchange|Sort)", plan) and plan.count("ReadSchema") == 1
 
 
 def test_all_columns_are_described_in_one_scan(spark, sample_dir):

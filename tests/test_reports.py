@@ -49,6 +49,24 @@ def test_report_from_files(spark, delivery):
     assert rows(report_from_files(spark, *delivery, 2020)["months"]) == [(12, "Dec", 1)]
 
 
+@pytest.mark.parametrize("report", [report_from_files, report_from_catalog])
+def test_reordered_columns_are_found_by_their_titles(spark, tmp_path, report):
+    (tmp_path / "trials.csv").write_text("\n".join("|".join(line.split("|")[::-1]) for line in TRIALS.split("\n")))
+    (tmp_path / "pharma.csv").write_text('PARENT_COMPANY,Other\nAcme Pharma,x\n"Beta, Inc.",y')
+    answers = report(spark, f"{tmp_path}/trials.csv", f"{tmp_path}/pharma.csv", 2021, by_header=True)
+    assert as_delivered(answers) == ANSWERS
+
+
+def test_sensors_are_all_columns_but_the_last(spark, tmp_path):
+    lines = [[f"sensor {number}" for number in range(20)] + ["fault"], ["7.5"] * 20 + ["1"], ["8.5"] * 20 + ["0"]]
+    (tmp_path / "wide.csv").write_text("\n".join(map(",".join, lines)))
+    means = dict(profile_fault_files(spark, str(tmp_path))["summary"].select("column_name", "mean").collect())
+    assert means == {f"s{number:02d}": 8.0 for number in range(1, 21)} | {"fault_detected": 0.5}
+    (tmp_path / "narrow.csv").write_text("a,fault\n1,0")
+    with pytest.raises(ValueError, match="2 to 21 columns"):
+        profile_fault_files(spark, str(tmp_path))
+
+
 def test_report_from_archives_counts_copies_once_and_reports_the_unreadable(spark, tmp_path, caplog):
     trials = zipped(("trials_2021.csv", TRIALS))
     archives = {"trials": trials, "again": trials, "cut off": trials[:-9], "pharma": zipped(("pharma.csv", COMPANIES))}

@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import TRIAL_FILE, read_table
-from tallygrove.plans.deliveries.files import expose_as_table
+from tallygrove.plans.deliveries.files import expose_as_table, register_file_tables
 from tallygrove.plans.deliveries.validation import TrialStore
 from tallygrove.plans.registry.snapshots import (
     SNAPSHOT_TABLE,
     apply_snapshot,
     merge_snapshots,
     merge_trial_snapshots,
+    rebuild_snapshot_table,
     rebuild_snapshots,
 )
+from tallygrove.plans.reports.catalog_report import trial_report_from_catalog
 from tallygrove.queries import equivalent_sql
 from tallygrove.sources.catalog import Database
 from tallygrove.sources.published import publish_tables, read_published
@@ -91,6 +93,42 @@ def test_validated_load_adds_only_what_is_missing(spark, tmp_path):
     assert (store.accepted().count(), store.quarantine().count()) == (2, 2 * len(FAULTY))
 
 
+def test_corrected_file_replaces_its_earlier_lines(spark, tmp_path):
+    store, good, other = TrialStore(spark, f"{tmp_path}/store"), "T1|||||||", [TRIAL_HEADER, "T9|||||||"]
+    first, corrected = [TRIAL_HEADER, "T3|x", "stray", good], [TRIAL_HEADER, "T3|||||||", good]
+    store.load(line_table(spark, {"a.csv": first, "b.csv": other}))
+    for lines, ids, n_faulty in [(corrected, ["T1", "T3", "T9"], 0), (first, ["T1", "T9"], 2)]:
+        store.load(line_table(spark, {"a.csv": lines}))
+        assert rows(store.accepted().select("id")) == list(zip(ids))
+        assert store.quarantine().count() == n_faulty
+
+
+def test_catalog_queries_meet_their_earlier_tables(spark, awkward_dir):
+    before = {database.name for database in spark.catalog.listDatabases()}
+    for query in (register_file_tables, trial_report_from_catalog, rebuild_snapshot_table):
+        assert rows(query(spark, awkward_dir)) == rows(query(spark, awkward_dir))
+    assert {database.name for database in spark.catalog.listDatabases()} == before | {"tallygrove"}
+    assert spark.table("tallygrove.trial_snapshots").count() == spark.table("tallygrove.trials").count()
+    assert spark.table("tallygrove.months").count() == 12 and not spark.table("tallygrove.trial_files").isEmpty()
+
+
+def test_folder_that_the_catalog_does_not_know_is_refused_and_left_alone(spark):
+    database = Database.open(spark)
+    stranger = Path(spark.catalog.getDatabase(database.name).locationUri.removeprefix("file:"), "unknown", "notes.txt")
+    stranger.parent.mkdir()
+    stranger.write_text("not the library's")
+    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"):
+        database.rebuild_managed("unknown", "id bigint", spark.range(1))
+    assert stranger.exists()
+
+
+def test_odd_characters_survive_an_external_table(spark, tmp_path):
+    ids = ["ab\uffff", "clean", "\ufeffmarked", "nul\x00", "cr\rx", "last"]
+    lines = line_table(spark, {"a.csv": [TRIAL_HEADER, *(f"{study}|b" for study in ids)]})
+    registered = expose_as_table(lines, TRIAL_FILE, str(tmp_path), Database.open(spark), "trials")
+    assert rows(registered) == sorted((study, "b", *[None] * 6) for study in ids)
+
+
 def test_rebuilt_table_is_managed_and_loses_all_leftovers(spark, awkward_dir):
     trials, database = read_table(spark, awkward_dir, "trials"), Database.open(spark)
     first = rebuild_snapshots(trials, database)
