@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 # No job depends on these for its result.
 RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

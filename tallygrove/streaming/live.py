@@ -68,7 +68,7 @@ class UpsertLog:
 
     The row of the latest batch counts. Since a replayed batch appends the same rows again, neither a replay nor
     the remains of a stopped write can change what is read. Every ``compact_every`` batches the current rows are
-    published as a base, so a reader never goes through more than that many batches.
+    published as a base and a new folder of changes begins, so a reader never lists more than that many batches.
     """
 
     def __init__(
@@ -88,22 +88,23 @@ class UpsertLog:
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Upsert the rows of one batch, which has at most one per key."""
-        changed.write.mode("append").parquet(f"{self._changes}/{BATCH_ID}={batch_id}")
+        changed.write.mode("append").parquet(f"{self._changes_after(self._base.latest())}/{BATCH_ID}={batch_id}")
         if (batch_id + 1) % self._compact_every == 0:
-            self._base.publish(lambda version: self.read().write.parquet(f"{version}/{BATCH_ID}={batch_id}"))
+            self._base.publish(lambda version: self.read().write.parquet(version))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        changes = read_parquet(self._spark, find(self._spark, self._changes), self._schema)
         base = self._base.latest()
+        newer = self._latest(read_parquet(self._spark, find(self._spark, self._changes_after(base)), self._schema))
         if base is None:
-            return self._latest(changes)
-        compacted_through = int(find(self._spark, f"{base}/{BATCH_ID}=*")[0].rpartition("=")[2])
-        compacted = read_parquet(self._spark, [base], self._schema).drop(BATCH_ID)
-        newer = self._latest(changes.where(F.col(BATCH_ID) > compacted_through))
+            return newer
+        compacted = read_parquet(self._spark, [base], newer.schema)
         same_key = [compacted[key].eqNullSafe(newer[key]) for key in self._keys]
         return newer.unionByName(compacted.join(newer, same_key, "left_anti"))
 
+    def _changes_after(self, base: str | None) -> str:
+        return f"{self._changes}/after-{base.rpartition('/')[2] if base else 'start'}"
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = changes.drop(*self._keys, BATCH_ID).columns
         return changes.groupBy(*self._keys).agg(*[F.max_by(name, BATCH_ID).alias(name) for name in values])
@@ -114,9 +115,8 @@ def keep_current(
     keys: Sequence[str],
     folder: str,
     view: Callable[[DataFrame], DataFrame] = lambda stored: stored,
-    condense: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> LiveTable:
-    """Upsert by ``keys`` the rows of a streaming aggregate that each batch changes, or ``condense`` of those.
+    """Upsert by ``keys`` the rows of a streaming aggregate that each batch changes.
 
     The result is ``view`` of the stored rows. On a cluster whose session names no state store, this selects
     RocksDB, because state that is never dropped outgrows the executors' heaps.
@@ -124,8 +124,6 @@ def keep_current(
     spark = aggregate.sparkSession
     if not is_local(spark) and spark.conf.get(STATE_STORE_SETTING, None) is None:
         spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    log = UpsertLog(spark, folder, condense(aggregate).schema, keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: log.write(condense(changed), batch_id)
-    )
+    log = UpsertLog(spark, folder, aggregate.schema, keys)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(log.write)
     return LiveTable(writer, folder, lambda: view(log.read()))

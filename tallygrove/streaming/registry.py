@@ -1,7 +1,7 @@
 """The five registry questions over a stream of trial rows.
 
-All state is held by streaming aggregates, which combine rows within each task before the shuffle. A study, sponsor
-or record that makes up much of a batch therefore reaches its state store as a handful of rows.
+Streaming aggregates combine rows within each task before the shuffle. A study or sponsor that makes up much of a batch
+therefore reaches its state store as a handful of rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from tallygrove.operators.versions import latest_versions
 from tallygrove.storage import scratch_folder, stage
 from tallygrove.streaming.live import LiveTable, keep_current, read_stream
 
+_N_SALTS = 256
+
 
 def live_distinct_studies(trials: DataFrame, folder: str) -> LiveTable:
     """Per snapshot and day, the studies first received then (``n_new``) and by then (``n_studies``).
@@ -38,25 +40,14 @@ def live_distinct_studies(trials: DataFrame, folder: str) -> LiveTable:
 def live_type_frequencies(trials: DataFrame, folder: str) -> LiveTable:
     """Distinct records per snapshot and study type. Rows that differ only in ``received_at`` are one record.
 
-    ``dropDuplicates`` would send every copy of a record to one task. Instead the state notes, under the record's
-    SHA-256, the first and last batch that held it. It is new when the two are the same, and only the counts of new
-    records are stored. A batch is known by its timestamp, which Spark logs and reuses in a replay.
+    The state holds each record's SHA-256. Repeats are dropped in two steps, first among the rows of some input
+    partitions and then among all, so that the copies of one record do not all go to one task.
     """
     keys = ["file_year", "study_type"]
-    record = F.unhex(F.sha2(F.to_json(F.struct(*TRIAL_FIELDS)), 256))
-    sightings = (
-        trials.select(*keys, record.alias("record"), F.current_timestamp().alias("batch"))
-        .groupBy(*keys, "record")
-        .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
-    )
-
-    def new_records(seen: DataFrame) -> DataFrame:
-        return group_count(seen.where("first_batch = last_batch"), *keys, "first_batch")
-
-    def per_type(batches: DataFrame) -> DataFrame:
-        return batches.groupBy(*keys).agg(F.sum("n").alias("n"))
-
-    return keep_current(sightings, [*keys, "first_batch"], folder, per_type, condense=new_records)
+    record = F.unhex(F.sha2(F.to_json(F.struct(*TRIAL_FIELDS, "file_year")), 256))
+    salted = trials.select(*keys, record.alias("record"), (F.spark_partition_id() % _N_SALTS).alias("salt"))
+    records = salted.dropDuplicates(["record", "salt"]).dropDuplicates(["record"])
+    return keep_current(group_count(records, *keys), keys, folder)
 
 
 def live_condition_counts(trials: DataFrame, folder: str) -> LiveTable:

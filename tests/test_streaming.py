@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallygrove.datasets import SCHEMAS, read_table, table_location
 from tallygrove.queries import equivalent_sql
+from tallygrove.storage import read_parquet
 from tallygrove.streaming import faults, ingest, registry
 from tallygrove.streaming.live import ROCKSDB, STATE_STORE_SETTING, UpsertLog, read_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, rows, settings, table
+from tests.support import arrow_table, assert_matches_sql, rows, settings, table, zipped
 
 
 @pytest.fixture(autouse=True)
@@ -95,6 +96,21 @@ def test_each_archive_is_loaded_once(spark, awkward_dir, tmp_path, killed_in):
     assert rows(stored) == rows(result.where("n_lines > 0").select("sha256", "n_lines"))
 
 
+def test_a_batch_of_uploads_reads_a_bounded_part_of_the_ledger(spark, tmp_path, monkeypatch):
+    def counted(session, folders, schema):
+        n_folders.append(len(folders))
+        return read_parquet(session, folders, schema)
+
+    store, n_folders = ingest.ArchiveStore(spark, str(tmp_path), compact_every=2), []
+    monkeypatch.setattr(ingest, "read_parquet", counted)
+    for batch_id, study in enumerate("abaca"):
+        upload = (batch_id, "trials.zip", None, zipped(("trials.csv", f"header\n{study}")))
+        store.load(table(spark, [upload], SCHEMAS["zip_uploads"]), batch_id)
+    assert rows(store.archives().select("n_uploads", "n_lines")) == [(1, 1), (1, 1), (3, 1)]
+    assert max(n_folders) == 2
+    assert rows(store.lines().select("line_text")) == [("a",), ("b",), ("c",)]
+
+
 def test_state_is_kept_in_rocksdb_on_a_cluster(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tallygrove.streaming.live.is_local", lambda spark: False)
     session = spark.newSession()
@@ -112,6 +128,7 @@ def test_upsert_log_reads_the_same_across_replays_and_compactions(spark, tmp_pat
         log.write(table(spark, batches[batch_id].items(), schema), batch_id)
         current |= batches[batch_id]
         assert rows(log.read()) == rows(table(spark, current.items(), schema))
+    assert {Path(file).parent.name for file in log.read().inputFiles()} == {"v000003", "batch_id=4"}
 
 
 def test_result_can_be_read_while_the_stream_runs(spark, awkward_dir, tmp_path):
