@@ -31,6 +31,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # A zone with daylight saving, to catch any dependence of zoneless timestamps on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
+            # Tests run many small plans once each, for which optimising compilation costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -48,6 +51,8 @@ def either_plan(request, spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
