@@ -20,7 +20,7 @@ from tallygrove.llm.tables import join_summary
 from tallygrove.llm.warc_files import END_OF_RECORD, INDEX_SUFFIX, normalise_file, read_members
 from tallygrove.operators.joins import lookup_join
 from tallygrove.session import shuffle_partitions
-from tallygrove.storage import find, qualified, stage
+from tallygrove.storage import create_folder, find, stage
 
 MIN_REVISIT_BYTES = 1000
 PAGE_ID_FIELD = "Page-ID"
@@ -95,7 +95,7 @@ def normalise_archives(spark: SparkSession, location: str, folder: str, level: i
 
     # The hash keeps apart files of one name in different folders.
     stem = F.regexp_replace(F.substring_index("path", "/", -1), r"(\.warc|\.txt)?(\.gz)?$", "")
-    target = F.format_string("%s/%s-%016x.warc.gz", F.lit(qualified(spark, folder)), stem, F.xxhash64("path"))
+    target = F.format_string("%s/%s-%016x.warc.gz", F.lit(create_folder(spark, folder)), stem, F.xxhash64("path"))
     files = spark.read.load(location, format="binaryFile").select("path", target.alias("target"))
     return stage(files.mapInArrow(normalise, _REPORT), "normalised-archives")
 

@@ -6,14 +6,12 @@ import gzip
 import io
 import json
 import re
-import shutil
 import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain
-from tempfile import SpooledTemporaryFile
+from itertools import chain, islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -74,19 +72,16 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
 def normalise_file(source: str, target: str, level: int) -> dict:
     """Inflate ``source`` once, and write each record to ``target`` as a gzip member and to its index as a line.
 
-    Damage ends the file after its last whole record and is returned as ``error``. A failure of the storage is raised.
+    Damage is returned as ``error``. Only then is the file read again, to keep the whole records before the damage and
+    no part of the next. A failure of the storage is raised.
     """
-    n_records, n_bytes, error = 0, 0, None
-    with _open(source) as raw, _create(target + INDEX_SUFFIX) as index, _create(target) as archive:
-        is_compressed = raw.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
-        try:
-            for record in parse_records(gzip.GzipFile(fileobj=raw, mode="rb") if is_compressed else raw):
-                length = _write_member(record, archive, level)
-                index.write(json.dumps({"offset": n_bytes, "length": length, **record.identity()}).encode() + b"\n")
-                n_records, n_bytes = n_records + 1, n_bytes + length
-        except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-            error = str(damage)
-    return {"source": source, "archive": target, "n_records": n_records, "n_bytes": n_bytes, "error": error}
+    report = {"source": source, "archive": target, "error": None}
+    try:
+        _rewrite(source, target, level, report)
+    except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        report["error"] = str(damage)
+        _rewrite(source, target, level, report, n_whole=report["n_records"])
+    return report
 
 
 def read_members(archive: str, members: list[dict]) -> Iterator[dict]:
@@ -102,16 +97,17 @@ def read_members(archive: str, members: list[dict]) -> Iterator[dict]:
             yield {"archive": archive, "offset": member["offset"], **record.identity(), **content}
 
 
-def _write_member(record: Record, archive: BinaryIO, level: int) -> int:
-    """The member is held back, on disk if it is large, until the record has proved to be whole."""
-    packer = zlib.compressobj(level, wbits=_GZIP_FORMAT)
-    with SpooledTemporaryFile(16 * _CHUNK_BYTES) as member:
-        for chunk in chain([record.head], record.block, [END_OF_RECORD]):
-            member.write(packer.compress(chunk))
-        member.write(packer.flush())
-        member.seek(0)
-        shutil.copyfileobj(member, archive)
-        return member.tell()
+def _rewrite(source: str, target: str, level: int, progress: dict, n_whole: int | None = None) -> None:
+    """Write the archive and its index, keeping ``n_records`` and ``n_bytes`` up to date in ``progress``."""
+    progress.update(n_records=0, n_bytes=0)
+    with _open(source) as raw, _create(target + INDEX_SUFFIX) as index, _create(target) as archive:
+        is_compressed = raw.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+        for record in islice(parse_records(gzip.GzipFile(fileobj=raw, mode="rb") if is_compressed else raw), n_whole):
+            packer, offset = zlib.compressobj(level, wbits=_GZIP_FORMAT), progress["n_bytes"]
+            chunks = chain([record.head], record.block, [END_OF_RECORD])
+            length = sum(archive.write(packer.compress(chunk)) for chunk in chunks) + archive.write(packer.flush())
+            index.write(json.dumps({"offset": offset, "length": length, **record.identity()}).encode() + b"\n")
+            progress.update(n_records=progress["n_records"] + 1, n_bytes=offset + length)
 
 
 def _chunks(stream: BinaryIO, n_bytes: int) -> Iterator[bytes]:
@@ -132,11 +128,14 @@ def _open(location: str) -> io.BufferedReader:
 def _create(location: str) -> Iterator[BinaryIO]:
     """Write under a hidden name and rename at the end, so that a lost or repeated task leaves no half of a file."""
     file_system, path = _resolve(location)
-    folder = path.rpartition("/")[0]
-    attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(attempt, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
+    attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    stream = file_system.open_output_stream(attempt, compression=None, buffer_size=_CHUNK_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        file_system.delete_file(attempt)
+        raise
     file_system.move(attempt, path)
 
 
