@@ -30,14 +30,16 @@ def assign_shards(
     The shuffle is a function of ``seed`` and the columns ``key``, and not of how the rows are stored.
 
     Null is a source like any other, and key columns may be null, empty or long. Rows that tie in source and key take
-    consecutive ranks, so each still has a slot of its own. With fewer rows than shards some shards stay empty. Other
-    columns pass through, except that ``shard`` and ``slot`` are replaced. An empty table gives an empty result.
+    consecutive ranks, by a hash of the whole row, so each still has a slot of its own. With fewer rows than shards
+    some shards stay empty. Other columns pass through, except that ``shard`` and ``slot`` are replaced. An empty table
+    gives an empty result.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     n_slices = shuffle_partitions(rows.sparkSession)
     drawn = rows.select(whole_row(), F.col(source).alias("source"), _uniform(seed, *key).alias("draw"))
-    shuffled = _rank(drawn, ["draw"], n_slices, by=["source"])
+    tie_break = F.xxhash64(F.col("row").cast("string"))
+    shuffled = _rank(drawn.withColumn("tie_break", tie_break), ["draw", "tie_break"], n_slices, by=["source"])
 
     # Each source starts at a phase of its own. Otherwise all sources of a single row would fall into one shard.
     fraction = (F.col("rank") + _uniform(seed, "source")) / F.col("n_ranked")
