@@ -25,8 +25,9 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL with the same result as the query, over views named after the tables; ``None`` if it has none."""
-    path = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    package = query.__module__.rpartition(".")[0]
+    path = package and resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path and path.is_file() else None
 
 
 def _is_query(member: object) -> bool:
