@@ -7,14 +7,25 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 12 * 2**20
 PIECE_BYTES = 2 * 2**20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of :data:`BATCH_BYTES`, unless the session names a size itself.
+
+    Batches live outside the heap, on both sides, and ten thousand whole texts would not fit a small executor's margin.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def valid_text(text: Column | str) -> Column:
     """The text, with null as empty and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -31,6 +42,7 @@ def map_text_batches(
     rows: DataFrame, compute: Callable[[pa.Array], Sequence[Sequence]], added: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Replace ``text`` by the columns ``added``, which ``compute`` returns for an array of texts without nulls."""
+    bound_batches(rows.sparkSession)
     added_schema = StructType.fromDDL(added)
     fields = list(to_arrow_schema(added_schema))
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallygrove.llm.batches import pieces, valid_text
+from tallygrove.llm.batches import bound_batches, pieces, valid_text
 from tallygrove.llm.word_trie import TrieEncoder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -77,31 +77,32 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _TextEncoder(vocabulary)
-        for texts in batches:
-            for piece in pieces(pc.binary_length(texts), _PIECE_SIZE):
-                yield encoder.encode(texts[piece].to_pylist())
+        return (ids for _, ids in _TextEncoder(vocabulary).encode_in_pieces(batches))
 
     return F.arrow_udf(encode_batches, "array<int>")(valid_text(text))
 
 
+def encode_and_check(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of ``token_ids`` and ``decodes_to_text``. One worker does both, where :func:`decode` would add one."""
+
+    def check_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _Decoder(vocabulary)
+        for texts, ids in _TextEncoder(vocabulary).encode_in_pieces(batches):
+            is_lossless = pc.equal(decoder.decode(ids), texts)
+            yield pa.StructArray.from_arrays([ids, is_lossless], ["token_ids", "decodes_to_text"])
+
+    return F.arrow_udf(check_batches, "token_ids array<int>, decodes_to_text boolean")(valid_text(text))
+
+
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of token ids, special ones included; null for null.
 
     Ids that are null or not in the vocabulary are skipped, and a character that is cut short becomes U+FFFD.
     """
-    tokens = {token_id: token for token, token_id in vocabulary.ids.items()}
-    tokens |= {token_id: token.encode() for token, token_id in vocabulary.special_ids.items()}
-    known_ids, spellings = pa.array(tokens.keys(), pa.int32()), pa.array(tokens.values(), pa.binary())
-
-    def decode_piece(lists: pa.Array) -> pa.Array:
-        spelled = spellings.take(pc.index_in(lists.flatten(), known_ids)).fill_null(b"")
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
-        return pa.array([raw and raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
+    decoder = _Decoder(vocabulary)
 
     def decode_batch(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_piece(lists[at]) for at in pieces(pc.list_value_length(lists), _PIECE_SIZE)])
+        return pa.concat_arrays([decoder.decode(lists[at]) for at in pieces(pc.list_value_length(lists), _PIECE_SIZE)])
 
     return F.arrow_udf(decode_batch, "string")(token_ids)
 
@@ -116,14 +117,32 @@ def pack(token_ids: Column | str) -> Column:
     return F.arrow_udf(pack_batch, "binary")(token_ids)
 
 
-def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row with ``token_ids`` and ``n_tokens`` in place of its ``text``, as :func:`encode` gives them.
+def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary, check: bool = False) -> DataFrame:
+    """Every row with ``token_ids`` and ``n_tokens`` in place of its ``text``, and with ``check`` ``decodes_to_text``.
 
-    Rows are independent, so null or repeated ids and repeated rows all stay as they are. Other columns pass through,
-    except that those two are replaced. An empty table gives an empty result.
+    Texts are treated as :func:`encode` says. Rows are independent, so null or repeated ids and repeated rows all stay.
+    Other columns pass through, unless they have the name of a new one. An empty table gives an empty result.
     """
-    encoded = docs.withColumn("token_ids", encode("text", vocabulary)).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    bound_batches(docs.sparkSession)
+    result = encode_and_check("text", vocabulary) if check else F.struct(encode("text", vocabulary).alias("token_ids"))
+    others = F.struct(*map(identifier, docs.drop("text").columns)).alias("row")
+    encoded = docs.select(others, result.alias("result")).select("row", "result.*")
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return unpack_row(counted, counted.columns[1:])
+
+
+class _Decoder:
+    """The bytes of every id."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.ids = pa.array([*vocabulary.ids.values(), *vocabulary.special_ids.values()], pa.int32())
+        self.spellings = pa.array([*vocabulary.ids, *map(str.encode, vocabulary.special_ids)], pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        spelled = self.spellings.take(pc.index_in(lists.flatten(), self.ids)).fill_null(b"")
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+        return pa.array([raw and raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
 
 class _TextEncoder:
@@ -137,7 +156,12 @@ class _TextEncoder:
         self.special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self.known = dict(self.specials)
 
-    def encode(self, texts: list[str]) -> pa.Array:
+    def encode_in_pieces(self, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        for texts in batches:
+            for piece in pieces(pc.binary_length(texts), _PIECE_SIZE):
+                yield texts[piece], self._encode(texts[piece].to_pylist())
+
+    def _encode(self, texts: list[str]) -> pa.Array:
         if len(self.known) > _MOST_KNOWN_WORDS:
             self.known = dict(self.specials)
         known, words_of_texts = self.known, list(map(self._cut, texts))
