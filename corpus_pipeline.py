@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.llm import bpe
-from tallygrove.llm.batches import valid_text
 from tallygrove.llm.decontamination import drop_contaminated
 from tallygrove.llm.host_quality import drop_low_quality
 from tallygrove.llm.line_dedup import delete_repeated_runs
@@ -55,11 +54,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text is encoded as an empty one, and columns of these three names are replaced.
     """
-    vocabulary = bpe.Vocabulary.read(spark)
-    hashed = docs.select("text", F.xxhash64(valid_text("text")).alias("text_hash"), whole_row())
-    encoded = bpe.tokenize_documents(hashed.withColumn("row", F.col("row").dropFields("text")), vocabulary)
-    is_lossless = F.xxhash64(bpe.decode("token_ids", vocabulary)) == F.col("text_hash")
-    return unpack_row(encoded.withColumn("decodes_to_text", is_lossless), ["token_ids", "n_tokens", "decodes_to_text"])
+    return bpe.tokenize_documents(docs, bpe.Vocabulary.read(spark), check=True)
 
 
 STAGES = [
