@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tallygrove.functions.names import identifier
 from tallygrove.llm.batches import bound_batches, pieces, valid_text
+from tallygrove.llm.tables import unpack_row
 from tallygrove.llm.word_trie import TrieEncoder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
