@@ -60,9 +60,10 @@ def label_sentences(texts: DataFrame) -> DataFrame:
 
 
 def _evidence(sentences: DataFrame) -> DataFrame:
-    """Each word that may be a ``cue``, with the ``evidence`` of its most telling stem as a log-likelihood ratio.
+    """Each word that may be a ``cue``, with its own ``evidence`` or its best stem's, as a log-likelihood ratio.
 
-    Distinct sentences are counted rather than texts, so that copies of one text add nothing.
+    Distinct sentences are counted rather than texts, so that copies of one text add nothing. A stem is judged without
+    its strongest continuation, so that one insult does not taint every word that begins like it.
     """
     counts = [F.count_if(F.col("label") == 1).alias("n_toxic"), F.count_if(F.col("label") == 0).alias("n_clean")]
     words = materialize(sentences.withColumn("cue", _each_word("sentence")).groupBy("cue").agg(*counts))
@@ -70,9 +71,11 @@ def _evidence(sentences: DataFrame) -> DataFrame:
     base_rate = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
     for_toxic = math.log((1 - _LABEL_NOISE * (1 - base_rate)) / base_rate)
     own = words.select("cue", (F.col("n_toxic") * for_toxic + F.col("n_clean") * math.log(_LABEL_NOISE)).alias("own"))
-    stems = own.withColumn("stem", F.explode(_stems(F.col("cue")))).where("stem IS NOT NULL")
-    telling = stems.groupBy("stem").agg(F.sum("own").alias("evidence")).where("evidence > 0")
-    return join_summary(stems.where("own > 0"), telling, "stem").groupBy("cue").agg(F.max("evidence").alias("evidence"))
+    stems = own.select("*", F.inline(_stems(F.col("cue")))).where("continuation <> ''")
+    branches = stems.groupBy("stem", "continuation").agg(F.sum("own").alias("own"))
+    telling = branches.groupBy("stem").agg(F.expr("sum(own) - max(own) AS evidence")).where("evidence > 0")
+    inherited = join_summary(stems.where("own > 0"), telling, "stem").select("cue", "evidence")
+    return inherited.union(own.where("own > 0")).groupBy("cue").agg(F.max("evidence").alias("evidence"))
 
 
 def _cues(evidence: DataFrame, toxic_texts: DataFrame) -> DataFrame:
@@ -86,9 +89,12 @@ def _cues(evidence: DataFrame, toxic_texts: DataFrame) -> DataFrame:
 
 
 def _stems(word: Column) -> Column:
-    """The word followed by a space, and those of its beginnings that it goes beyond."""
-    beginnings = (F.when(F.length(word) > length, F.substring(word, 1, length)) for length in _STEM_LENGTHS)
-    return F.array(F.concat(word, F.lit(" ")), *beginnings)
+    """Each beginning of the word as a ``stem``, with the character after it as its ``continuation``."""
+
+    def cut_after(length: int) -> Column:
+        return F.struct(word.substr(1, length).alias("stem"), word.substr(length + 1, 1).alias("continuation"))
+
+    return F.array(*map(cut_after, _STEM_LENGTHS))
 
 
 def _each_word(text: str) -> Column:
