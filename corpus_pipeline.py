@@ -32,11 +32,11 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that is cut gets its ``n_chars`` anew. Any other stays as it is, even if its text is null or empty.
     """
-    cut = delete_repeated_runs(docs.select("doc_id", "text", whole_row()))
-    is_untouched = F.size("deleted_runs") == 0
-    rewritten = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    left = cut.where(is_untouched | F.col("text").rlike(r"\S"))
-    return unpack_row(left.select(F.when(is_untouched, F.col("row")).otherwise(rewritten).alias("row")))
+    others = whole_row().withField("text", F.lit("")).alias("row")
+    cut, is_untouched = delete_repeated_runs(docs.select("doc_id", "text", others)), F.size("deleted_runs") == 0
+    n_chars = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+    rewritten = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return unpack_row(cut.where(is_untouched | F.col("text").rlike(r"\S")).select(rewritten.alias("row")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
