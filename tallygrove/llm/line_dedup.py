@@ -37,7 +37,9 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
         raise ValueError("A run has at least one character")
     symbols = materialize(_with_tight_runs(_repeated_lines(docs), min_chars))
     longest_tight_run = symbols.agg(F.max("longest")).first()[0]
-    return _merge(_later_copies(build_suffix_array(symbols, longest_tight_run or 1)))
+    runs = _merge(_later_copies(build_suffix_array(symbols.drop("document"), longest_tight_run or 1)))
+    owners = symbols.where("n_left = 1").select("sequence", "document.doc_id", "document.text_hash")
+    return owners.join(runs, "sequence").drop("sequence")
 
 
 def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
@@ -62,10 +64,10 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once: their document as ``sequence``, ``position``, ``n_chars`` and ``symbol``."""
-    texts = keyed(docs, "text").select(document_order().alias("sequence"), "text")
-    lines = texts.select("sequence", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    digests = lines.selectExpr("sequence", "position", "length(line) + 1 AS n_chars", "unhex(md5(line)) AS digest")
+    """The lines that occur more than once: their ``document``, ``position``, ``n_chars`` and id as ``symbol``."""
+    texts = keyed(docs, "text").select(document_order().alias("document"), "text")
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    digests = lines.selectExpr("document", "position", "length(line) + 1 AS n_chars", "unhex(md5(line)) AS digest")
     digests = stage(digests, "line-digests")
     repeated = digests.groupBy("digest").count().where("count > 1")
     line_ids = repeated.select("digest", F.monotonically_increasing_id().alias("symbol"))
@@ -75,12 +77,14 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 def _with_tight_runs(lines: DataFrame, min_chars: int) -> DataFrame:
     """The symbols to sort, with the line counts of the ``shortest`` and ``longest`` tight run that each starts.
 
-    A sequence is now a stretch of consecutive repeated lines. Stretches too short to hold a run are left out.
+    A ``sequence`` is a stretch of consecutive repeated lines that is long enough to hold a run. Sequences are numbered
+    in the order of the corpus, so that the sort need not carry the documents' keys.
     """
-    n_skipped = F.col("position") - F.row_number().over(Window.partitionBy("sequence").orderBy("position"))
-    stretch = Window.partitionBy("sequence", "stretch")
+    n_skipped = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
+    stretch = Window.partitionBy("document", "stretch")
     along = stretch.orderBy("position")
-    placed = lines.withColumn("stretch", n_skipped).withColumns(
+    stretches = lines.repartitionByRange("document").withColumn("stretch", n_skipped)
+    placed = stretches.withColumns(
         {
             "offset": F.sum("n_chars").over(along) - F.col("n_chars"),
             "stretch_chars": F.sum("n_chars").over(stretch),
@@ -94,13 +98,14 @@ def _with_tight_runs(lines: DataFrame, min_chars: int) -> DataFrame:
         placed.where(F.col("stretch_chars") >= min_chars)
         .withColumn("shortest", F.when(starts_run, n_needed))
         .withColumn("longest", F.when(starts_run, longest))
-        .withColumn("sequence", F.struct("sequence.*", "stretch"))
-        .select("sequence", "position", "symbol", "n_left", "shortest", "longest")
+        .sortWithinPartitions("document", "stretch", "position")
+        .withColumn("sequence", F.monotonically_increasing_id() + F.col("n_left"))
+        .select("document", "sequence", "position", "symbol", "n_left", "shortest", "longest")
     )
 
 
 def _later_copies(array: SuffixArray) -> DataFrame:
-    """The tight runs that are not the earliest of their LCP interval: document, ``position`` and ``n_lines``.
+    """The tight runs that are not the earliest of their LCP interval: ``sequence``, ``position`` and ``n_lines``.
 
     Whether a run is tight depends on its lines alone, so an interval is listed with all its entries or not at all.
     """
@@ -115,18 +120,17 @@ def _later_copies(array: SuffixArray) -> DataFrame:
     interval = ["n_lines", "opens_so_far"]
     originals = join_summary(numbered, numbered.groupBy(*interval).agg(F.min("start").alias("original")), interval)
     occurrences = array.suffixes.join(originals.select("place", "n_lines", "original"), "place")
-    copies = occurrences.where(start != F.col("original"))
-    return copies.select("sequence.doc_id", "sequence.text_hash", "position", "n_lines")
+    return occurrences.where(start != F.col("original")).select("sequence", "position", "n_lines")
 
 
 def _merge(copies: DataFrame) -> DataFrame:
-    along = Window.partitionBy(*DOCUMENT).orderBy("position", "n_lines")
+    along = Window.partitionBy("sequence").orderBy("position", "n_lines")
     end = F.col("position") + F.col("n_lines")
     covered_to = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("position") > F.coalesce(covered_to, F.lit(-1))
     opened = copies.withColumn("opens_at", F.when(opens, F.col("position")))
     runs = opened.withColumn("first_line", F.max("opens_at").over(along))
-    return runs.groupBy(*DOCUMENT, "first_line").agg((F.max(end) - F.col("first_line")).alias("n_lines"))
+    return runs.groupBy("sequence", "first_line").agg((F.max(end) - F.col("first_line")).alias("n_lines"))
 
 
 def _without(text: Column, runs: Column) -> Column:

@@ -19,13 +19,16 @@ from tallygrove.storage import materialize
 _ROW_BITS = 33
 _END_OF_SEQUENCE = -1
 
+_START = ["sequence", "position"]
+_HALVES = ["head", "tail"]
+
 
 @dataclass(frozen=True)
 class SuffixArray:
     """Suffixes in sorted order. Equal ones share a place, so any number of copies makes one entry.
 
-    ``suffixes`` are the input rows with their ``place``, from 0. ``entries`` has a row per place: the columns of its
-    earliest suffix, and ``lcp``, the length of the prefix in common with the entry before it.
+    ``suffixes`` has each ``sequence`` and ``position`` with its ``place``, from 0. ``entries`` has a row per place:
+    the input row of its earliest suffix, and ``lcp``, the length of the prefix in common with the entry before it.
     """
 
     suffixes: DataFrame
@@ -41,35 +44,37 @@ def build_suffix_array(symbols: DataFrame, depth: int | None = None) -> SuffixAr
     """
     depth = depth or symbols.agg(F.max("n_left")).first()[0] or 1
     n_rounds = max(1, (depth - 1).bit_length())
-    suffixes = symbols.withColumn("ranks", F.array(F.col("symbol").cast("bigint")))
+    suffixes = symbols.select(*_START, F.array(F.col("symbol").cast("bigint")).alias("ranks"))
     for level in range(n_rounds):
-        suffixes, n_entries = _double(suffixes, level)
-    suffixes = materialize(suffixes.withColumn("place", F.col("ranks")[n_rounds]))
+        paired = materialize(_with_halves(suffixes, level))
+        names = _name_in_order(paired.select(*_HALVES).distinct())
+        suffixes = paired.join(names, _HALVES).select(*_START, F.array_append("ranks", F.col("name")).alias("ranks"))
+    place, n_entries = _without_gaps(F.col("ranks")[n_rounds], names)
+    suffixes = materialize(suffixes.withColumns({"place": place, "ranks": F.slice("ranks", 1, n_rounds)}))
 
-    earliest = F.min_by(F.struct(*symbols.columns, "ranks"), F.struct("sequence", "position"))
-    entries = materialize(suffixes.groupBy("place").agg(earliest.alias("suffix")).select("place", "suffix.*"))
-    measured = _with_common_prefixes(entries, suffixes, n_rounds).select("place", *symbols.columns, "lcp")
-    return SuffixArray(suffixes.drop("ranks"), materialize(measured), n_entries)
+    earliest = suffixes.groupBy("place").agg(F.min(F.struct(*_START, "ranks")).alias("suffix"))
+    measured = _with_common_prefixes(materialize(earliest.select("place", "suffix.*")), suffixes, n_rounds)
+    entries = measured.select("place", *_START, "lcp").join(symbols, _START)
+    return SuffixArray(suffixes.drop("ranks"), materialize(entries), n_entries)
 
 
-def _double(suffixes: DataFrame, level: int) -> tuple[DataFrame, int]:
-    """Extend ``ranks``, whose entry k ranks a suffix's first 2 ** k symbols, and count the distinct new ranks."""
+def _with_halves(suffixes: DataFrame, level: int) -> DataFrame:
+    """Add the ranks of a suffix's first 2 ** level symbols and of the next as many. ``ranks`` has one per level."""
     rank, along = F.col("ranks")[level], Window.partitionBy("sequence").orderBy("position")
-    halves = {"head": rank, "tail": F.lead(rank, 2**level, _END_OF_SEQUENCE).over(along)}
-    paired = materialize(suffixes.withColumns(halves))
-    names, n_names = _number_in_order(paired.select(*halves).distinct())
-    renamed = paired.join(names, list(halves)).withColumn("ranks", F.array_append("ranks", F.col("number")))
-    return renamed.select(*suffixes.columns), n_names
-
-
-def _number_in_order(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Add a gapless ``number`` along the order of all columns, and count the rows. One count per task is collected."""
-    ordered = materialize(rows.orderBy(*rows.columns).withColumn("number", F.monotonically_increasing_id()))
-    partition = F.shiftright("number", _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
+    return suffixes.withColumns({"head": rank, "tail": F.lead(rank, 2**level, _END_OF_SEQUENCE).over(along)})
+
+
+def _name_in_order(rows: DataFrame) -> DataFrame:
+    """Add a ``name`` that increases along the order of all columns."""
+    return materialize(rows.orderBy(*rows.columns).withColumn("name", F.monotonically_increasing_id()))
+
+
+def _without_gaps(name: Column, names: DataFrame) -> tuple[Column, int]:
+    """The place of a name among ``names``, and how many those are. One count per partition is collected."""
+    sizes = dict(names.groupBy(F.shiftright("name", _ROW_BITS)).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})")[partition]
-    return ordered.withColumn("number", start + F.col("number") % 2**_ROW_BITS), starts[-1]
+    start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})")[F.shiftright(name, _ROW_BITS).cast("int")]
+    return start + name % 2**_ROW_BITS, starts[-1]
 
 
 def _with_common_prefixes(entries: DataFrame, suffixes: DataFrame, n_rounds: int) -> DataFrame:
