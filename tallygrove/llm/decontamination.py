@@ -96,7 +96,8 @@ def _item_sketches(items: DataFrame, miss_rate: float) -> DataFrame:
 def _document_sketches(texts: DataFrame, width: int, depth_share: float) -> DataFrame:
     """A row per document and ``minhash``, with its ``rank`` from 0 and the upper bound of the document's partition."""
     sets = keyed(texts, F.sort_array(_shingles(width, F.xxhash64)).alias("hashes"))
-    sized = sets.withColumn("most_shingles", _partition_bound(F.greatest(F.size("hashes"), F.lit(1)), F.ceil))
+    # If the bound could be null, Spark would test that in a filter of its own and shingle every text twice.
+    sized = sets.withColumn("most_shingles", F.coalesce(_partition_bound(F.size("hashes"), F.ceil), F.lit(0.0)))
     sketch = F.slice("hashes", 1, F.ceil(F.col("most_shingles") * depth_share).cast("int"))
     return sized.select(*DOCUMENT, "most_shingles", F.posexplode(sketch).alias("rank", "minhash"))
 
