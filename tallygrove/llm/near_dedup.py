@@ -132,9 +132,11 @@ def _leader_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs. They are stored, or the next aggregate would keep Spark from splitting a hot leader."""
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     n_common = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
-    return both.where(is_similar(n_common, F.size("of_a").cast("bigint") + F.size("of_b"), threshold)).select("a", "b")
+    similar = is_similar(n_common, F.size("of_a").cast("bigint") + F.size("of_b"), threshold)
+    return materialize(both.where(similar).select("a", "b"))
 
 
 def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
