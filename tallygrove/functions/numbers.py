@@ -29,6 +29,11 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_OR_NAN), text.try_cast("double"))
 
 
+def parse_binary(text: Column) -> Column:
+    """A label that is written exactly as ``0`` or ``1``; null for other text."""
+    return F.when(text == "0", 0).when(text == "1", 1)
+
+
 def narrowest_type(text: Column) -> Column:
     """The position in :data:`WIDENING_TYPES` of the first type that holds the text's value."""
     whole = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(2)
@@ -50,6 +55,14 @@ def any_missing(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL OR isnan({name})" for name in map(identifier, columns)))
 
 
+def euclidean_norm(columns: Sequence[str]) -> Column:
+    """The length of the vector of these columns. No square is formed, so none can overflow or vanish."""
+    if len(columns) <= 1:
+        return F.abs(F.col(identifier(columns[0]))) if columns else F.lit(0.0)
+    half = len(columns) // 2
+    return F.hypot(euclidean_norm(columns[:half]), euclidean_norm(columns[half:]))
+
+
 def is_binary(label: Column) -> Column:
     """Whether the label is 0 or 1. Never null."""
     return label.isNotNull() & label.isin(0, 1)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import LABEL, SENSORS, read_table
+from tallygrove.functions.numbers import euclidean_norm
 from tallygrove.functions.text import empty_to_null
 from tallygrove.ml.examples import SPLIT_WEIGHTS, Examples, prepare_examples
 from tallygrove.ml.features import FEATURES, unusable_rows, with_features
@@ -35,11 +36,11 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable reading's label, Euclidean ``norm``, and feature vector of unit length as ``v01`` to ``v12``."""
     prepared = with_features(read_table(spark, data_dir, "fault_readings"), SENSORS, LABEL)
-    return prepared.withColumn("unit", vector_to_array(F.col(FEATURES))).selectExpr(
+    return prepared.withColumn("unit", vector_to_array(F.col(FEATURES))).select(
         "reading_id",
         "label",
-        f"sqrt({' + '.join(f'{name} * {name}' for name in SENSORS)}) AS norm",
-        *[f"unit[{position}] AS v{position + 1:02d}" for position in range(len(SENSORS))],
+        euclidean_norm(SENSORS).alias("norm"),
+        *[F.expr(f"unit[{position}] AS v{position + 1:02d}") for position in range(len(SENSORS))],
     )
 
 
