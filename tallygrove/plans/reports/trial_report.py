@@ -10,7 +10,7 @@ Unpacking and parsing cost far more than counting, so one pass over the delivery
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ from tallygrove.plans.registry.completions import completed_in
 from tallygrove.plans.registry.questions import TOP_CONDITIONS, TOP_SPONSORS
 from tallygrove.sources.archives import read_uploads, unpack_distinct
 from tallygrove.sources.delimited import read_lines, split_lines
+from tallygrove.sources.titled import TitledFiles
 from tallygrove.storage import materialize
 
 QUESTIONS = ("studies", "types", "conditions", "sponsors", "months")
@@ -39,16 +40,15 @@ def report_from_files(
 ) -> dict[str, DataFrame]:
     """The five answers from the trial and company files of one year's snapshot, with the months in calendar order.
 
-    With ``by_header``, columns are found by their titles, so each file may have them in an order of its own.
+    With ``by_header``, columns are found by their titles, so each file may have them in an order of its own. Files
+    that lack a needed title are then left out, and the table ``skipped`` says what each of them ``lacks``.
     """
-    trials = named_fields(read_lines(spark, trial_location), TRIAL_FILE, QUESTION_FIELDS, by_header)
-    completed = (F.col("status") == COMPLETED) & is_month_of(F.col("completion"), year)
-    counts = count_in_one_pass(trials, _occurrences(completed), only_distinct=["studies"])
-    companies = named_fields(read_lines(spark, pharma_location), PHARMA_FILE, ["parent_company"], by_header)
-    parents = materialize(companies.select(F.col("parent_company").alias("item")).distinct())
-
-    months = counts["months"].groupBy(F.month(parse_month(F.col("item"))).alias("place")).agg(F.sum("n").alias("n"))
-    return _answers(counts, parents, months.withColumn("item", month_name(F.col("place"))))
+    inputs = [(trial_location, TRIAL_FILE, QUESTION_FIELDS), (pharma_location, PHARMA_FILE, ["parent_company"])]
+    if not by_header:
+        return _report(*[named_fields(read_lines(spark, at), layout, names) for at, layout, names in inputs], year)
+    trials, companies = (_titled_files(spark, *described) for described in inputs)
+    skipped = trials.skipped().union(companies.skipped())
+    return _report(trials.records(), companies.records(), year) | {"skipped": skipped}
 
 
 def report_from_archives(spark: SparkSession, location: str, year: int) -> dict[str, DataFrame]:
@@ -86,11 +86,32 @@ def trial_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_answers(report_from_files(spark, *locations, REPORT_YEAR))
 
 
+def trial_report_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2021 report from trial and company files that each have their columns in an order of their own."""
+    locations = table_location(data_dir, "trial_lines"), table_location(data_dir, "pharma_lines")
+    return all_answers(report_from_files(spark, *locations, REPORT_YEAR, by_header=True))
+
+
 def trial_report_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2021 report from the uploaded archives."""
     return all_answers(report_from_archives(spark, table_location(data_dir, "zip_uploads"), REPORT_YEAR))
 
 
+def _titled_files(spark: SparkSession, location: str, layout: Layout, names: Sequence[str]) -> TitledFiles:
+    files = TitledFiles(read_lines(spark, location), layout.separator, layout.titles_of(names))
+    files.warn_of_skipped(location)
+    return files
+
+
+def _report(trials: DataFrame, companies: DataFrame, year: int) -> dict[str, DataFrame]:
+    """The five answers from parsed records."""
+    completed = (F.col("status") == COMPLETED) & is_month_of(F.col("completion"), year)
+    counts = count_in_one_pass(trials, _occurrences(completed), only_distinct=["studies"])
+    parents = materialize(companies.select(F.col("parent_company").alias("item")).distinct())
+    months = counts["months"].groupBy(F.month(parse_month(F.col("item"))).alias("place")).agg(F.sum("n").alias("n"))
+    return _answers(counts, parents, months.withColumn("item", month_name(F.col("place"))))
+
+
 def _occurrences(completed: Column) -> dict[str, Column]:
     """What a trial record adds to the count of each question."""
     return {

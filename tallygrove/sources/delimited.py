@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from tallygrove.functions.names import identifier, text_array
 from tallygrove.functions.numbers import WIDENING_TYPES, narrowest_type
 from tallygrove.functions.quoting import csv_options, cut_fields, field_value
-from tallygrove.functions.text import fold, is_blank, split_literal
-from tallygrove.operators.joins import LookupTable, lookup_join
+from tallygrove.functions.text import is_blank, split_literal
+from tallygrove.operators.joins import lookup_join
 from tallygrove.session import use_all_cores
 from tallygrove.storage import is_parquet, qualified, stage
 
@@ -83,9 +83,22 @@ def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def mark_first_lines(lines: DataFrame, some: DataFrame) -> DataFrame:
+    """Add to ``some`` of the lines whether each ``is_first`` in its file.
+
+    Where all files start at the same number this takes no join, and a filter on the mark reaches the scan.
+    """
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    least, greatest = firsts.agg(F.min("line_no"), F.max("line_no")).collect()[0]
+    if least == greatest:
+        return some.withColumn("is_first", F.col("line_no") == F.lit(least))
+    marked = lookup_join(some, firsts.withColumn("is_first", F.lit(True)), ["file_name", "line_no"], "left")
+    return marked.withColumn("is_first", F.col("is_first").isNotNull())
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """The ``line_text`` of each file's first line. The lines are found by their numbers, and only then fetched."""
-    return _by_first_line(lines, lines, "left_semi").select("file_name", "line_text")
+    return mark_first_lines(lines, lines).where("is_first").select("file_name", "line_text")
 
 
 def header_names(lines: DataFrame, separator: str, defaults: Sequence[str]) -> list[str]:
@@ -120,7 +133,8 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 def lines_after_first(lines: DataFrame) -> DataFrame:
     """The lines that a CSV reader takes for records: all but the first and the blank ones, header repeats too."""
-    return _by_first_line(lines, use_all_cores(lines).where(~is_blank("line_text")), "left_anti")
+    marked = mark_first_lines(lines, use_all_cores(lines).where(~is_blank("line_text")))
+    return marked.where(~F.col("is_first")).drop("is_first")
 
 
 def parse_lines(lines: DataFrame, separator: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -129,23 +143,6 @@ def parse_lines(lines: DataFrame, separator: str, names: Sequence[str], keep: Se
     return lines.withColumn("_fields", cut_fields(F.col("line_text"), separator)).select(*keep, *values)
 
 
-def parse_by_header(lines: DataFrame, separator: str, titles: Mapping[str, str]) -> DataFrame:
-    """The records, with a column for each name in ``titles`` from wherever their own file's header has that title.
-
-    Titles match in any case and with any padding. A file whose header lacks one is an error.
-    """
-    found = F.transform(cut_fields(F.col("line_text"), separator), lambda title: fold(field_value(title)))
-    wanted = text_array(title.lower() for title in titles.values())
-    positions = F.transform(wanted, lambda title: F.array_position(found, title).cast("int") - 1)
-    layouts = LookupTable(headers(lines).select("file_name", positions.alias("_positions")), ["file_name"])
-    if lacking := layouts.table.where(F.array_contains("_positions", -1)).first():
-        missing = [title for title, position in zip(titles.values(), lacking[1], strict=True) if position < 0]
-        raise ValueError(f"The header of {lacking.file_name} lacks {', '.join(missing)}")
-    values = [field_value(F.expr(f"get(_fields, _positions[{n}])")).alias(name) for n, name in enumerate(titles)]
-    cut = layouts.join(record_lines(lines)).withColumn("_fields", cut_fields(F.col("line_text"), separator))
-    return cut.select(*values)
-
-
 def split_lines(lines: DataFrame, separator: str, positions: Mapping[str, int], keep: Sequence[str] = ()) -> DataFrame:
     """Cut each line at every separator, ignoring quotes: ``keep``, ``n_fields`` and the named ``positions``.
 
@@ -179,19 +176,6 @@ def infer_file_schemas(lines: DataFrame, separator: str) -> DataFrame:
     )
 
 
-def _by_first_line(lines: DataFrame, some: DataFrame, how: str) -> DataFrame:
-    """Those of ``some`` lines that are (``left_semi``) or are not (``left_anti``) the first of their file.
-
-    Where all files start at the same number, this is a filter that the scan can apply.
-    """
-    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    least, greatest = firsts.agg(F.min("line_no"), F.max("line_no")).collect()[0]
-    if least != greatest:
-        return lookup_join(some, firsts, ["file_name", "line_no"], how)
-    is_first = F.col("line_no") == F.lit(least)
-    return some.where(is_first if how == "left_semi" else ~is_first)
-
-
 def _path_below(location: str) -> Column:
     """``file_name`` from where ``location`` ends or has its first wildcard; the base name if it is the file itself."""
     n_fixed = len(list(takewhile(set("*?[{").isdisjoint, filter(None, location.split("/")))))

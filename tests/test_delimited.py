@@ -2,16 +2,14 @@
 
 import gzip
 
-import pytest
-
 from tallygrove.sources.delimited import (
     drop_headers,
     header_names,
-    parse_by_header,
     read_delimited,
     read_text_lines,
     write_delimited,
 )
+from tallygrove.sources.titled import TitledFiles
 from tests.support import line_table, rows, settings, table
 
 
@@ -45,11 +43,23 @@ def test_files_of_one_name_in_different_folders_have_different_line_ids(spark, t
 
 
 def test_columns_are_found_by_the_header_of_each_file(spark, either_plan):
-    lines = line_table(spark, {"a": ["Id,Name", "1,x", "Id,Name"], "b": ['other,"NAME", id', 'o,"y,z",2', "o"]})
-    titles = {"key": "Id", "name": "Name"}
-    assert rows(parse_by_header(lines, ",", titles)) == [("1", "x"), ("2", "y,z"), (None, None)]
-    with pytest.raises(ValueError, match="a lacks Other"):
-        parse_by_header(lines, ",", titles | {"other": "Other"})
+    delivery = {
+        "a": ["Id,Name", "1,x", "Id,Name", " "],
+        "b": ['other,"NAME",id,Id', 'o,"y,z",2,3', "o", "Id,Name"],
+        "c": ["Id,Name", ",w"],
+        "padded title": ["Name, Id", "v,4"],
+        "no titles": ["", "5,u"],
+    }
+    files = TitledFiles(line_table(spark, delivery), ",", {"key": "Id", "name": "Name"})
+    assert rows(files.records()) == [("1", "x"), ("2", "y,z"), (None, "Name"), (None, "w"), (None, None)]
+    assert rows(files.skipped()) == [("no titles", ["Id", "Name"]), ("padded title", ["Id"])]
+
+
+def test_files_with_the_usual_header_can_be_the_skipped_ones(spark, caplog):
+    files = TitledFiles(line_table(spark, {"a": ["x", "1"], "b": ["x", "2"], "c": ["x,y", "3,4"]}), ",", {"y": "Y"})
+    files.warn_of_skipped("here")
+    assert rows(files.records()) == [("4",)]
+    assert "2 files at here are skipped for lack of a column; a lacks Y" in caplog.text
 
 
 def test_header_of_one_file_is_data_in_another(spark, either_plan):

@@ -57,6 +57,19 @@ def test_reordered_columns_are_found_by_their_titles(spark, tmp_path, report):
     assert as_delivered(answers) == ANSWERS
 
 
+def test_files_of_different_layouts_make_one_report_and_incomplete_ones_are_listed(spark, tmp_path):
+    backwards = ["|".join(line.split("|")[::-1]) for line in [TRIAL_HEADER.upper(), *RECORDS[3:]]]
+    (tmp_path / "trials-1.csv").write_text("\n".join([TRIAL_HEADER, *RECORDS[:3]]))
+    (tmp_path / "trials-2.csv").write_text("\n".join(backwards))
+    (tmp_path / "trials-3.csv").write_text("Id|Sponsor|Status|Completion\nT9|South Clinic|Completed|May 2021")
+    (tmp_path / "pharma-1.csv").write_text(COMPANIES)
+    (tmp_path / "pharma-2.csv").write_text("Company,Owner\ne,North Clinic")
+    report = report_from_files(spark, f"{tmp_path}/trials*", f"{tmp_path}/pharma*", 2021, by_header=True)
+    assert as_delivered(report) == ANSWERS
+    skipped = [(path.rpartition("/")[2], lacks) for path, lacks in rows(report["skipped"])]
+    assert skipped == [("pharma-2.csv", ["Parent_Company"]), ("trials-3.csv", ["Type", "Conditions"])]
+
+
 def test_sensors_are_all_columns_but_the_last(spark, tmp_path):
     lines = [[f"sensor {number}" for number in range(20)] + ["fault"], ["7.5"] * 20 + ["1"], ["8.5"] * 20 + ["0"]]
     (tmp_path / "wide.csv").write_text("\n".join(map(",".join, lines)))
