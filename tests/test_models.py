@@ -205,3 +205,12 @@ def test_workflow_from_files_to_a_saved_model(spark, tmp_path):
     assert rows(predictions.groupBy("scored").count()) == [(False, 1), (True, 902)]
     with pytest.raises(FileExistsError):
         classify_fault_files(spark, str(delivery), model_location)
+
+
+def test_workflow_skips_a_first_line_of_numbers_but_not_its_repeats(spark, tmp_path):
+    lines = [f"{row[3]},{row[4]},{row[-1]}" for row in made_up_readings()[:60]]
+    (tmp_path / "faults.csv").write_text("\n".join([*lines, lines[0]]))
+    grid = {"max_depth": (1,), "n_rounds": (2,)}
+    report = classify_fault_files(spark, f"{tmp_path}/faults.csv", f"{tmp_path}/model", grid=grid, n_folds=2)
+    assert rows(report["lines"]) == [("header", 1), ("usable", 60)]
+    assert {row.n_train + row.n_test + row.n_predict for row in report["comparison"].collect()} == {60}
