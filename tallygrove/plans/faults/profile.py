@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.datasets import LABEL, SENSORS, read_table
+from tallygrove.functions.numbers import is_binary
+from tallygrove.operators.correlation import correlations
 from tallygrove.operators.distributions import histograms, kernel_density
 from tallygrove.operators.frequency import category_shares
 from tallygrove.operators.profiling import describe_columns, missing_profile
@@ -44,6 +46,14 @@ def describe_sensors_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and rank correlation of each two among the sensors and the label, which shows redundant features.
+
+    Only readings that could be trained on take part: those with finite sensors and a label of 0 or 1.
+    """
+    return correlations(read_table(spark, data_dir, "fault_readings").where(is_binary(F.col(LABEL))), MEASURED)
+
+
 def column_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of each sensor and of the label."""
     return box_stats(read_table(spark, data_dir, "fault_readings"), MEASURED)
