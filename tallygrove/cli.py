@@ -14,6 +14,7 @@ from tallygrove.plans.registry.snapshots import merge_snapshots
 from tallygrove.plans.reports.catalog_report import report_from_catalog
 from tallygrove.plans.reports.fault_classification import classify_fault_files, score_fault_files
 from tallygrove.plans.reports.fault_profile import profile_fault_files
+from tallygrove.plans.reports.header_models import score_by_header, train_by_header
 from tallygrove.plans.reports.reconciliation import reconcile
 from tallygrove.plans.reports.table_profile import profile_files
 from tallygrove.plans.reports.trial_report import report_from_archives, report_from_files
@@ -145,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     add("profile-faults", profile_fault_files, "--sensors", location=readings)
     add("classify-faults", classify_fault_files, "--sensors", "--replace", location=readings, model_location=model)
     add("score-faults", score_fault_files, location=readings, model_location=model)
+    titled = "comma-separated sensor values under a header that names them"
+    add("train-by-header", train_by_header, "--replace", location=titled, model_location="folder for both models")
+    add("score-by-header", score_by_header, location=titled, model_location=model)
 
     stream = add("stream", run_stream, "--year", "--model", "--every")
     stream.add_argument("name", choices=STREAMS)

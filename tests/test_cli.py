@@ -23,6 +23,8 @@ from tests.support import rows, zipped
         "profile-faults faults --sensors 20",
         "classify-faults faults model --replace",
         "score-faults faults model",
+        "train-by-header faults models --replace",
+        "score-by-header faults models/forest",
     ],
 )
 def test_arguments_fit_their_job(command):
