@@ -3,13 +3,15 @@
 import gzip
 
 from tallygrove.sources.delimited import (
+    LINE_SCHEMA,
     drop_headers,
     header_names,
+    mark_first_lines,
     read_delimited,
     read_text_lines,
     write_delimited,
 )
-from tallygrove.sources.titled import TitledFiles
+from tallygrove.sources.titled import TitledFiles, leading_titles
 from tests.support import line_table, rows, settings, table
 
 
@@ -62,6 +64,14 @@ def test_files_with_the_usual_header_can_be_the_skipped_ones(spark, caplog):
     assert "2 files at here are skipped for lack of a column; a lacks Y" in caplog.text
 
 
+def test_files_may_start_at_different_line_numbers(spark, either_plan):
+    numbered = [(1, "b", 0, "y,x"), (2, "b", 5, "1,2"), (3, "a", 9, "3,4"), (4, "a", 5, "X,Y"), (5, "a", 11, "X,Y")]
+    lines = table(spark, numbered, LINE_SCHEMA)
+    assert leading_titles(lines, ",") == ["X", "Y"]
+    assert rows(mark_first_lines(lines, lines).where("is_first").select("line_id")) == [(1,), (4,)]
+    assert rows(TitledFiles(lines, ",", {"x": "x"}, quoted=False).records()) == [("2",), ("3",)]
+
+
 def test_header_of_one_file_is_data_in_another(spark, either_plan):
     lines = line_table(spark, {"a": ["A", "x", "A", "B", ""], "b": ["B", "A", "B"]})
     assert rows(drop_headers(lines).select("file_name", "line_text")) == [("a", ""), ("a", "B"), ("a", "x"), ("b", "A")]

@@ -11,6 +11,7 @@ from tallygrove.plans.deliveries import files, uploads
 from tallygrove.plans.faults import preparation, profile
 from tallygrove.plans.registry import conditions, questions, records, sponsors
 from tallygrove.sources.delimited import headers
+from tallygrove.sources.titled import TitledFiles
 
 
 def plan_of(df) -> str:
@@ -56,6 +57,11 @@ def test_line_is_parsed_once_and_shared_headers_need_no_join(spark, sample_dir):
     assert plan.count("split(") == plan.count("regexp_extract_all(") == 1 and "Join" not in plan
 
 
+def test_columns_are_found_by_title_without_a_join_where_files_share_their_header(spark, sample_dir):
+    files = TitledFiles(read_table(spark, sample_dir, "trial_lines"), "|", {"id": "Id", "study_type": "Type"})
+    assert "Join" not in plan_of(files.records())
+
+
 def test_headers_are_fetched_without_sorting_any_text(spark, sample_dir):
     plan = plan_of(headers(read_table(spark, sample_dir, "trial_lines")))
     assert "Sort" not in plan and "EqualTo(line_no" in plan
