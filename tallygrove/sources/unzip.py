@@ -16,7 +16,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
-from itertools import chain
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -66,11 +66,12 @@ def text_parts(archive: zipfile.ZipFile, patterns: Sequence[str], open_quote: st
     members = [info for info in archive.infolist() if any(fnmatchcase(info.filename, glob) for glob in patterns)]
     yield {"n_members": len(members)}
     for info in members:
-        with io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace", newline="\n") as text:
-            header = None
-            for lines in _line_blocks(text, open_quote):
-                header = lines.pop(0) if header is None else header
-                yield {"member_name": info.filename, "header": header, "lines": lines}
+        blocks = _record_blocks(archive, info, re.compile(open_quote)) if open_quote else _line_blocks(archive, info)
+        header = None
+        for block in blocks:
+            lines = [line[:-2] if line.endswith("\r\n") else line.removesuffix("\n") for line in block]
+            header = lines.pop(0) if header is None else header
+            yield {"member_name": info.filename, "header": header, "lines": lines}
 
 
 def extract_members(archive: zipfile.ZipFile, folder_uri: str) -> Iterator[dict]:
@@ -113,23 +114,49 @@ def _open_if_readable(data: bytes, columns: dict) -> zipfile.ZipFile | None:
     return archive
 
 
-def _line_blocks(text: io.TextIOWrapper, open_quote: str | None) -> Iterator[list[str]]:
-    """The lines without their ends, about a megabyte at a time."""
-    while block := text.readlines(_BLOCK_BYTES):
-        lines = _join_open_quotes(iter(block), text, re.compile(open_quote)) if open_quote else block
-        yield [line[:-2] if line.endswith("\r\n") else line.removesuffix("\n") for line in lines]
+def _open_text(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> io.TextIOWrapper:
+    return io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace", newline="\n")
 
 
-def _join_open_quotes(block: Iterator[str], rest: Iterable[str], open_quote: re.Pattern) -> Iterator[str]:
-    """Extend each line that ends inside a quoted field until the field is closed, if need be beyond the block."""
+def _line_blocks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[list[str]]:
+    """The lines of a member, about a megabyte at a time."""
+    with _open_text(archive, info) as text:
+        while block := text.readlines(_BLOCK_BYTES):
+            yield block
+
+
+def _record_blocks(archive: zipfile.ZipFile, info: zipfile.ZipInfo, open_quote: re.Pattern) -> Iterator[list[str]]:
+    """Blocks of lines in which each line that ends inside a quoted field is extended until its record ends.
+
+    A record that never ends is taken line by line. A second reader looks for the end of one that runs past its block
+    and keeps nothing, so a stray quote cannot make a task hold the rest of the member.
+    """
+    with _open_text(archive, info) as text, _open_text(archive, info) as second_reader:
+        ahead, n_read = enumerate(second_reader, 1), 0
+        while block := text.readlines(_BLOCK_BYTES):
+            n_read += len(block)
+            records, unfinished = _join_open_quotes(block, open_quote)
+            ends = (line_no for line_no, line in ahead if line_no > n_read and not open_quote.fullmatch('"' + line))
+            if unfinished and (last_line_no := next(ends, None)):
+                unfinished = ["".join([*unfinished, *islice(text, last_line_no - n_read)])]
+                n_read = last_line_no
+            yield records + unfinished
+
+
+def _join_open_quotes(block: Iterable[str], open_quote: re.Pattern) -> tuple[list[str], list[str]]:
+    """The records that end within the block, and the lines of the one that does not."""
+    records, unfinished = [], []
     for line in block:
-        joined = [line]
-        if '"' in line and open_quote.fullmatch(line):
-            for following in chain(block, rest):
-                joined.append(following)
-                if not open_quote.fullmatch('"' + following):
-                    break
-        yield "".join(joined)
+        if unfinished:
+            unfinished.append(line)
+            if not open_quote.fullmatch('"' + line):
+                records.append("".join(unfinished))
+                unfinished = []
+        elif '"' in line and open_quote.fullmatch(line):
+            unfinished = [line]
+        else:
+            records.append(line)
+    return records, unfinished
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
