@@ -35,7 +35,10 @@ def rotated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document. The labels of a fifth of them are held out, to measure the scores by."""
+    """The toxicity of every document. The labels of a fifth of them are held out, to measure the scores by.
+
+    A document with a null id is scored like any other, but is never learnt from, and its ``held_out`` is null.
+    """
     docs, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct()
     model = train_toxicity_model(lookup_join(docs.select("doc_id", "text"), labels, ["doc_id"]))

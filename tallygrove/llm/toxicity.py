@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.draws import DEFAULT_SEED
@@ -36,6 +36,11 @@ _WEIGHT_OF_VARIANT = 0.1
 _LEAST_EIGENVALUE = 1e-4
 _NEWTON_STEPS = 30
 
+_SAVED_MODEL = (
+    "kernel struct<alphabet: string, decay: double>, landmarks array<string>, coefficients array<double>, "
+    "bias double, calibration array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -64,6 +69,18 @@ class ToxicityModel:
         """The margin of each word, which is positive for a toxic one."""
         return self.kernel.apply(self.kernel.combine(self.landmarks, self.coefficients), words) + self.bias
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        kernel = self.kernel.alphabet, float(self.kernel.decay)
+        row = kernel, list(self.landmarks), self.coefficients.tolist(), self.bias, list(self.calibration)
+        spark.createDataFrame([row], _SAVED_MODEL).repartition(1).write.parquet(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> ToxicityModel:
+        """The model that :meth:`save` wrote, which gives the very same scores."""
+        kernel, landmarks, coefficients, bias, calibration = spark.read.parquet(location).first()
+        return cls(SubsequenceKernel(*kernel), landmarks, np.array(coefficients), bias, tuple(calibration))
+
 
 def train_toxicity_model(labelled: DataFrame, label: str = "toxic", training: Training = Training()) -> ToxicityModel:
     """Train on a bounded sample of rows with a ``text``, be it a sentence or a document, and a ``label`` of 0 or 1.

@@ -13,7 +13,7 @@ import pytest
 from tallygrove.llm.queries import toxicity_scores
 from tallygrove.llm.sentence_labels import label_sentences, sample_texts
 from tallygrove.llm.string_kernel import SubsequenceKernel
-from tallygrove.llm.toxicity import Training, fit_on_sentences, score_toxicity, train_toxicity_model
+from tallygrove.llm.toxicity import ToxicityModel, Training, fit_on_sentences, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_DOCUMENTS, document_rows, documents, prose, with_clashing_columns, write_corpus
 from tests.support import in_order, rows, stored_rows, table
 
@@ -108,3 +108,11 @@ def test_odd_and_empty_tables(spark, odd_corpus, empty_corpus):
     assert [row[:1] for row in scored] == in_order(row[:1] for row in ODD_DOCUMENTS)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, _, score, predicted, _ in scored)
     assert rows(toxicity_scores(spark, empty_corpus)) == []
+
+
+def test_a_saved_model_gives_the_same_scores_even_if_it_has_no_landmarks(spark, model, tmp_path):
+    docs = documents(spark, ["you nitxwit", prose(1, 30), "é 😀", "", None])
+    for name, original in {"trained": model, "blank": ToxicityModel(model.kernel, [], np.empty(0), -1.0)}.items():
+        original.save(spark, f"{tmp_path}/{name}")
+        loaded = ToxicityModel.load(spark, f"{tmp_path}/{name}")
+        assert rows(score_toxicity(docs, loaded)) == rows(score_toxicity(docs, original))
