@@ -157,6 +157,17 @@ def test_tuning_agrees_with_fitting_every_setting(spark, examples):
     assert_same_rows(tuning.table(spark).where("is_best"), [best])
 
 
+def test_tuning_runs_no_job_per_setting_fold_and_tree_level(spark, examples):
+    context, grid = spark.sparkContext, {"max_depth": (3, 6), "max_bins": (15, 30), "n_rounds": (1, 2)}
+    context.setLocalProperty("spark.jobGroup.id", "counted tuning")
+    try:
+        assert len(cross_validate(examples, grid=grid).candidates) == 8
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # The twenty fits have 180 tree levels between them.
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("counted tuning")) < 45
+
+
 def test_any_classifier_can_be_tuned(examples):
     tuning = cross_validate(examples, random_forest, {"n_trees": (20,), "max_depth": (0, 4)}, n_folds=2)
     assert tuning.best.settings == {"n_trees": 20, "max_depth": 4}
