@@ -18,7 +18,8 @@ from tallygrove.ml.boosting import staged_metrics
 from tallygrove.ml.classifiers import boosted_trees, load_model, random_forest, save_model, score, train
 from tallygrove.ml.examples import PARTITIONS_SETTING, prepare_examples
 from tallygrove.ml.features import with_features
-from tallygrove.ml.tuning import accuracy, cross_validate, fold_of
+from tallygrove.ml.tuning import BOOSTING_GRID, accuracy, cross_validate, fold_of
+from tallygrove.plans.faults.models import tune_boosted_trees
 from tallygrove.plans.faults.preparation import reading_examples
 from tallygrove.plans.reports.fault_classification import classify_fault_files, score_fault_files
 from tallygrove.streaming.faults import live_predictions
@@ -168,6 +169,21 @@ def test_tuning_runs_no_job_per_setting_fold_and_tree_level(spark, examples):
     assert 0 < len(context.statusTracker().getJobIdsForGroup("counted tuning")) < 45
 
 
+def test_tuning_query_measures_every_depth_and_bin_count_in_few_jobs(spark, tmp_path, monkeypatch):
+    pq.write_table(arrow_table(made_up_readings(), SCHEMA), tmp_path / "fault_readings.parquet")
+    monkeypatch.setitem(BOOSTING_GRID, "n_rounds", (1, 2, 3))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted tuning query")
+    try:
+        measured = tune_boosted_trees(spark, str(tmp_path)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len({row[:3] for row in measured}) == 27
+    assert all(row.mean_accuracy > 0.65 for row in measured)
+    # The 45 fits have 135 trees between them.
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("counted tuning query")) < 135
+
+
 def test_any_classifier_can_be_tuned(examples):
     tuning = cross_validate(examples, random_forest, {"n_trees": (20,), "max_depth": (0, 4)}, n_folds=2)
     assert tuning.best.settings == {"n_trees": 20, "max_depth": 4}
